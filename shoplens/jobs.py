@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import traffic
+from shoplens.plans import experiments, funnels, pages, products, traffic
 from shoplens.sources import ShopTables
 
 
@@ -111,3 +111,165 @@ def period_session_report(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_monthly_visitors(spark: SparkSession, root: str) -> DataFrame:
     return traffic.approx_monthly_visitors(_tables(spark, root).sessions)
+
+
+# Pages, landings and bounces.
+
+
+def top_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.top_pages(_tables(spark, root).pageviews)
+
+
+def session_first_pageview(spark: SparkSession, root: str) -> DataFrame:
+    return pages.session_first_pageview(_tables(spark, root).pageviews)
+
+
+def session_landing_page(spark: SparkSession, root: str) -> DataFrame:
+    return pages.session_landing_page(_tables(spark, root).pageviews)
+
+
+def top_entry_pages(spark: SparkSession, root: str) -> DataFrame:
+    return pages.top_entry_pages(_tables(spark, root).pageviews)
+
+
+def session_depth(spark: SparkSession, root: str) -> DataFrame:
+    return pages.session_depth(_tables(spark, root).pageviews)
+
+
+def bounce_rate(spark: SparkSession, root: str) -> DataFrame:
+    return pages.bounce_rate(_tables(spark, root).pageviews)
+
+
+def landing_bounce_test(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return pages.landing_bounce_test(t.sessions, t.pageviews)
+
+
+def weekly_landing_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return pages.weekly_landing_trend(t.sessions, t.pageviews)
+
+
+def monthly_landing_bounce(spark: SparkSession, root: str) -> DataFrame:
+    return pages.monthly_landing_bounce(_tables(spark, root).pageviews)
+
+
+def approx_page_sessions_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return pages.approx_page_sessions_monthly(_tables(spark, root).pageviews)
+
+
+def session_journey(spark: SparkSession, root: str) -> DataFrame:
+    return pages.session_journey(_tables(spark, root).pageviews)
+
+
+# Funnels.
+
+
+def pageview_step_flags(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return funnels.pageview_step_flags(t.sessions, t.pageviews)
+
+
+def session_step_flags(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return funnels.session_step_flags(t.sessions, t.pageviews)
+
+
+def funnel_clickthrough(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return funnels.funnel_clickthrough(t.sessions, t.pageviews)
+
+
+def funnel_counts_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return funnels.funnel_counts_by_segment(t.sessions, t.pageviews)
+
+
+def funnel_rates_by_segment(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return funnels.funnel_rates_by_segment(t.sessions, t.pageviews)
+
+
+def product_page_clickthrough(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return funnels.product_page_clickthrough(t.pageviews, t.orders)
+
+
+def funnel_by_landing_page(spark: SparkSession, root: str) -> DataFrame:
+    return funnels.funnel_by_landing_page(_tables(spark, root).pageviews)
+
+
+# Page tests.
+
+
+def page_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    return experiments.page_first_seen(_tables(spark, root).pageviews)
+
+
+def landing_session_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return experiments.landing_session_orders(t.sessions, t.pageviews, t.orders)
+
+
+def landing_conversion_test(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return experiments.landing_conversion_test(t.sessions, t.pageviews, t.orders)
+
+
+def last_session_on_page(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return experiments.last_session_on_page(t.sessions, t.pageviews)
+
+
+def sessions_since(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return experiments.sessions_since(t.sessions, t.pageviews)
+
+
+def incremental_orders(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return experiments.incremental_orders(t.sessions, t.pageviews, t.orders)
+
+
+def billing_pageview_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return experiments.billing_pageview_pairs(_tables(spark, root).pageviews)
+
+
+def billing_conversion_test(spark: SparkSession, root: str) -> DataFrame:
+    return experiments.billing_conversion_test(_tables(spark, root).pageviews)
+
+
+def billing_revenue_test(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return experiments.billing_revenue_test(t.pageviews, t.orders)
+
+
+def billing_views_in_window(spark: SparkSession, root: str) -> DataFrame:
+    return experiments.billing_views_in_window(_tables(spark, root).pageviews)
+
+
+def billing_test_value(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return experiments.billing_test_value(t.pageviews, t.orders)
+
+
+# Products and cross-selling.
+
+
+def monthly_product_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return products.monthly_product_revenue(_tables(spark, root).items)
+
+
+def cross_sell_pairs(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return products.cross_sell_pairs(t.orders, t.items)
+
+
+def cross_sell_matrix(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return products.cross_sell_matrix(t.orders, t.items)
+
+
+def cross_sell_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return products.cross_sell_trend(t.orders, t.items)

@@ -56,6 +56,7 @@ def session_rollup(
     *,
     landing_where: Column | None = None,
     last_id: bool = False,
+    landing_time: bool = False,
     view_count: bool = False,
     url_count: bool = False,
     flags: Mapping[str, str | Iterable[str]] | None = None,
@@ -63,7 +64,8 @@ def session_rollup(
     """One row per session seen in ``pageviews``, in a single aggregation.
 
     Columns: ``website_session_id, first_pageview_id, landing_page`` and on
-    request ``last_pageview_id``, ``pageviews`` (distinct view ids),
+    request ``landing_at`` (the landing view's ``created_at``),
+    ``last_pageview_id``, ``pageviews`` (distinct view ids),
     ``distinct_urls`` and one 0/1 column per entry of ``flags`` (whether any
     view hit one of its URLs, in any order).
 
@@ -77,6 +79,8 @@ def session_rollup(
         F.min(order_key).alias("first_pageview_id"),
         F.min_by(URL, order_key).alias("landing_page"),
     ]
+    if landing_time:
+        aggs.append(F.min_by("created_at", order_key).alias("landing_at"))
     if last_id:
         aggs.append(F.max(VID).alias("last_pageview_id"))
     if view_count:
