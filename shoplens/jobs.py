@@ -13,14 +13,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import experiments, funnels, pages, products, traffic
+from shoplens.plans import experiments, facts, funnels, pages, products, studies, traffic
 from shoplens.sources import ShopTables
+from shoplens.sources.clean import load_clickstream_tables as load_tables
+from shoplens.sources.sinks import ResultStore, shared_root
 
 
 def _tables(spark: SparkSession, root: str) -> ShopTables:
     return ShopTables.read(spark, root)
 
 
+def _store(spark: SparkSession, area: str) -> ResultStore:
+    """Result tables of one run, under the cluster's shared folder."""
+    return ResultStore(spark, f"{shared_root(spark)}/shoplens/{area}")
+
+
 # Traffic sources and channels.
 
 
@@ -273,3 +280,33 @@ def cross_sell_matrix(spark: SparkSession, root: str) -> DataFrame:
 def cross_sell_trend(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return products.cross_sell_trend(t.orders, t.items)
+
+
+# Jobs that write tables.
+
+
+def load_clickstream_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Validate and de-duplicate the raw tables into clean tables; returns the load report."""
+    return load_tables(spark, root, _store(spark, "clean"))
+
+
+def build_session_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the session facts table; returns the written table."""
+    t = _tables(spark, root)
+    return _store(spark, "facts").write(facts.session_facts(t.sessions, t.pageviews, t.orders), "session_facts")
+
+
+def traffic_source_study(spark: SparkSession, root: str) -> DataFrame:
+    return studies.run_study(studies.traffic_source_results, _tables(spark, root), _store(spark, "results"))
+
+
+def page_funnel_study(spark: SparkSession, root: str) -> DataFrame:
+    return studies.run_study(studies.page_funnel_results, _tables(spark, root), _store(spark, "results"))
+
+
+def monthly_growth_review(spark: SparkSession, root: str) -> DataFrame:
+    return studies.run_study(studies.monthly_growth_results, _tables(spark, root), _store(spark, "results"))
+
+
+def quarterly_growth_review(spark: SparkSession, root: str) -> DataFrame:
+    return studies.run_study(studies.quarterly_growth_results, _tables(spark, root), _store(spark, "results"))
