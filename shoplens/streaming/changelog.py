@@ -1,0 +1,49 @@
+"""Append-only change logs used as streaming sinks.
+
+``foreachBatch`` may run a micro-batch again after a failure, so sinks never
+rewrite in place: every batch appends its rows tagged with the batch id, and
+readers take, per key, the row of the highest batch (``latest_per_key``) or
+all rows of the highest batch (``latest_snapshot``, for results written whole
+each batch). A replayed batch only appends identical rows under the same id,
+which readers collapse, so the visible table is exactly-once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+BATCH = "_batch"
+
+
+def _tagged_schema(schema: StructType) -> StructType:
+    return StructType([*schema.fields, StructField(BATCH, LongType())])
+
+
+def create_log(spark: SparkSession, path: str, schema: StructType) -> None:
+    """Make sure the log exists (an empty append), so readers work before the first batch."""
+    spark.createDataFrame([], _tagged_schema(schema)).write.mode("append").parquet(path)
+
+
+def append_batch(batch: DataFrame, path: str, batch_id: int) -> None:
+    batch.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("append").parquet(path)
+
+
+def read_log(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(_tagged_schema(schema)).parquet(path)
+
+
+def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per key, the values written by the highest batch."""
+    values = [c for c in log.columns if c not in keys and c != BATCH]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
+    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+
+
+def latest_snapshot(log: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All rows of the highest batch, each key once (a replayed batch repeats identical rows)."""
+    last = log.agg(F.max(BATCH)).scalar()
+    return log.where(F.col(BATCH) == last).drop(BATCH).dropDuplicates(list(keys))
