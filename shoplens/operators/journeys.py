@@ -83,13 +83,20 @@ def session_rollup(
         aggs.append(F.min_by("created_at", order_key).alias("landing_at"))
     if last_id:
         aggs.append(F.max(VID).alias("last_pageview_id"))
-    if view_count:
+    source = pageviews
+    if view_count and url_count:
+        # Two exact distinct counts would make Spark copy every row once per
+        # count (Expand). Dropping repeated view rows first (a shuffle by view
+        # id, which no session can skew) leaves one distinct count.
+        source = distinct_views(pageviews)
+        aggs += [F.count(F.lit(1)).alias("pageviews"), F.count_distinct(URL).alias("distinct_urls")]
+    elif view_count:
         aggs.append(F.count_distinct(VID).alias("pageviews"))
-    if url_count:
+    elif url_count:
         aggs.append(F.count_distinct(URL).alias("distinct_urls"))
     for name, urls in (flags or {}).items():
         aggs.append(F.max(step_flag(urls)).cast("int").alias(name))
-    return pageviews.groupBy(SID).agg(*aggs)
+    return source.groupBy(SID).agg(*aggs)
 
 
 def session_step_flags(pageviews: DataFrame, flags: Mapping[str, str | Iterable[str]]) -> DataFrame:

@@ -26,7 +26,7 @@ from shoplens.functions import (
     sunday_week,
     url_in,
 )
-from shoplens.operators import first_view_id, landings, session_rollup
+from shoplens.operators import distinct_views, first_view_id, landings, session_rollup
 
 SID = "website_session_id"
 VID = "website_pageview_id"
@@ -183,12 +183,15 @@ def approx_page_sessions_monthly(pageviews: DataFrame, *, relative_sd: float = 0
     """Exact distinct views and estimated distinct sessions per (year, month, URL).
 
     Session counts use mergeable HyperLogLog++ sketches, so no session ids
-    are shuffled for them; the exact view count is the only distinct.
+    are shuffled for them. Repeated view rows are dropped first (a shuffle by
+    view id) so the exact view count is a plain count: an exact distinct in
+    the same aggregation would make Spark keep one sketch per view id.
     """
     return (
-        pageviews.groupBy(calendar_year().alias("yr"), calendar_month().alias("mo"), URL)
+        distinct_views(pageviews)
+        .groupBy(calendar_year().alias("yr"), calendar_month().alias("mo"), URL)
         .agg(
-            F.count_distinct(VID).alias("pageviews"),
+            F.count(F.lit(1)).alias("pageviews"),
             F.approx_count_distinct(SID, relative_sd).cast("double").alias("sessions"),
         )
         .orderBy("yr", "mo", URL)

@@ -92,8 +92,7 @@ STUDIES: dict[str, Study] = {
 def run_study(study: Study, tables: ShopTables, store: ResultStore) -> DataFrame:
     """Write every result of ``study`` and return the manifest ``result_name, rows``."""
     results = study(tables)
-    for name, df in results.items():
-        store.write(df, name)
+    store.write_all(results)
     return store.manifest(list(results))
 
 

@@ -64,20 +64,21 @@ def load_clickstream_tables(spark: SparkSession, root: str, store: ResultStore)
     Report columns: ``table_name, rows_read, rejected_rows, duplicate_rows,
     orphan_rows, rows_written``.
     """
-    clean: dict[str, DataFrame] = {}
     raw_inputs: dict[str, DataFrame] = {}
-    quarantined: dict[str, DataFrame] = {}
+    outputs: dict[str, DataFrame] = {}
     for name in LOAD_ORDER:
         raw = spark.read.parquet(table_path(root, name))
         checked = check_rows(raw, name)
         raw_inputs[name] = raw
-        quarantined[name] = store.write(checked.where(F.col(REJECTED)).drop(REJECTED), f"{name}_rejected")
-        kept = checked.where(~F.col(REJECTED)).drop(REJECTED).dropDuplicates([KEYS[name]])
-        clean[name] = store.write(kept, name)
+        outputs[f"{name}_rejected"] = checked.where(F.col(REJECTED)).drop(REJECTED)
+        outputs[name] = checked.where(~F.col(REJECTED)).drop(REJECTED).dropDuplicates([KEYS[name]])
+    written = store.write_all(outputs)
+    clean = {name: written[name] for name in LOAD_ORDER}
+    quarantined = {name: written[f"{name}_rejected"] for name in LOAD_ORDER}
 
     rows = []
     for name in LOAD_ORDER:
-        read, rejected, written = _count(raw_inputs[name]), _count(quarantined[name]), _count(clean[name])
+        read, rejected, kept = _count(raw_inputs[name]), _count(quarantined[name]), _count(clean[name])
         if name in PARENTS:
             column, parent = PARENTS[name]
             parent_keys = clean[parent].select(F.col(KEYS[parent]).alias(column))
@@ -89,9 +90,9 @@ def load_clickstream_tables(spark: SparkSession, root: str, store: ResultStore)
                 F.lit(name).alias("table_name"),
                 read.alias("rows_read"),
                 rejected.alias("rejected_rows"),
-                (read - rejected - written).alias("duplicate_rows"),
+                (read - rejected - kept).alias("duplicate_rows"),
                 orphans.alias("orphan_rows"),
-                written.alias("rows_written"),
+                kept.alias("rows_written"),
             )
         )
     report = rows[0]

@@ -15,7 +15,8 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,6 +61,16 @@ class ResultStore:
             self.spark.sql(f"MSCK REPAIR TABLE {table}")
         return self.spark.table(table)
 
+    def write_all(self, results: Mapping[str, DataFrame], *, parallel_jobs: int = 4) -> dict[str, DataFrame]:
+        """Write several independent results, submitting up to ``parallel_jobs`` Spark jobs at once.
+
+        Small results would otherwise leave most of the cluster idle while
+        they run one after another.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
+            futures = {name: pool.submit(self.write, df, name) for name, df in results.items()}
+            return {name: future.result() for name, future in futures.items()}
+
     def manifest(self, names: Sequence[str]) -> DataFrame:
         """``result_name, rows`` for results written in this run, counted from the written tables."""
         parts = [
