@@ -6,6 +6,7 @@ from shoplens.operators.journeys import (
     session_rollup,
     session_step_flags,
     step_flag,
+    views_of,
 )
 from shoplens.operators.lift import first_view_id, lift_report, one_row
 from shoplens.operators.sessions import (
@@ -27,5 +28,6 @@ __all__ = [
     "session_rollup",
     "session_step_flags",
     "step_flag",
+    "views_of",
     "with_orders",
 ]

@@ -31,6 +31,18 @@ def distinct_views(pageviews: DataFrame) -> DataFrame:
     return pageviews.dropDuplicates([VID])
 
 
+def views_of(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The views of the given sessions (all of them, whatever their time).
+
+    Cutting the pageviews down to a cohort *before* rolling them up keeps
+    the per-session aggregation to the cohort's views. Spark broadcasts the
+    session ids only when their measured size is below the broadcast
+    threshold; otherwise it is a shuffle join whose skewed partitions
+    adaptive execution splits.
+    """
+    return pageviews.join(sessions.select(SID), SID, "left_semi")
+
+
 def landings(pageviews: DataFrame, where: Column | None = None) -> DataFrame:
     """``website_session_id, first_pageview_id, landing_page`` among views passing ``where``.
 

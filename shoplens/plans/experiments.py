@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import LANDING_TEST_PAGES, at, gsearch_nonbrand, safe_ratio, url_in
-from shoplens.operators import first_view_id, landings, lift_report, orders_per_session
+from shoplens.operators import first_view_id, landings, lift_report, orders_per_session, views_of
 
 SID = "website_session_id"
 VID = "website_pageview_id"
@@ -60,9 +60,9 @@ def landing_test_sessions(
     ``test_page``; only landings on one of ``pages`` are kept.
     """
     cutoff = first_view_id(pageviews, test_page)
-    landed = landings(pageviews, F.col(VID) >= cutoff).where(url_in("landing_page", pages))
     members = _gn_before(sessions, before, cohort).select(SID)
-    return landed.join(members, SID, "left_semi").select(SID, "landing_page")
+    landed = landings(views_of(pageviews, members), F.col(VID) >= cutoff)
+    return landed.where(url_in("landing_page", pages)).select(SID, "landing_page")
 
 
 def landing_session_orders(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, **test) -> DataFrame:

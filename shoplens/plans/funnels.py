@@ -3,9 +3,9 @@
 Steps are independent "ever saw" flags: the order of views does not matter
 and a later step may be seen without an earlier one, so counts need not
 shrink along the funnel and a rate may exceed 1. Flags are taken per session
-with a ``max`` aggregate over the session's views (one partial-aggregation
-shuffle of the pageviews), then joined to the session cohort, so the cohort
-join moves one narrow row per session.
+with a ``max`` aggregate over the views of the cohort's sessions only (the
+pageviews are first cut down to the cohort with a semi-join), then joined
+back to the cohort so sessions without views keep all-zero flags.
 """
 
 from __future__ import annotations
@@ -24,7 +24,7 @@ from shoplens.functions import (
     gsearch_nonbrand,
     safe_ratio,
 )
-from shoplens.operators import orders_per_session, session_rollup, step_flag
+from shoplens.operators import distinct_views, orders_per_session, session_rollup, step_flag, views_of
 from shoplens.operators import session_step_flags as per_session_flags
 
 SID = "website_session_id"
@@ -92,11 +92,7 @@ def pageview_step_flags(
     session is split by adaptive execution), then de-duplicated by view id.
     """
     members = _window_cohort(sessions, after, before, cohort)
-    views = (
-        pageviews.join(members, SID, "left_semi")
-        .dropDuplicates([VID])
-        .select(SID, VID, URL)
-    )
+    views = distinct_views(views_of(pageviews, members)).select(SID, VID, URL)
     return members.join(views, SID, "left").select(
         SID, VID, URL, *[step_flag(urls).alias(name) for name, urls in flags.items()]
     )
@@ -118,7 +114,7 @@ def session_step_flags(
 
 def _flags_for(members: DataFrame, pageviews: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     """Cohort sessions with their flags; sessions without views get all zeros."""
-    joined = members.join(per_session_flags(pageviews, flags), SID, "left")
+    joined = members.join(per_session_flags(views_of(pageviews, members), flags), SID, "left")
     return joined.select(SID, *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in flags])
 
 
@@ -140,7 +136,7 @@ def funnel_clickthrough(
 ) -> DataFrame:
     """One row of step-to-step clickthrough rates for cohort sessions that have views."""
     members = _window_cohort(sessions, after, before, cohort)
-    seen = per_session_flags(pageviews, _STEP_FLAGS).join(members, SID, "left_semi")
+    seen = per_session_flags(views_of(pageviews, members), _STEP_FLAGS)
     counts = seen.agg(F.count(F.lit(1)).alias("n0"), *[F.sum(n).alias(n) for n in STEP_COUNTS])
     return counts.select(*_rates({n: n for n in STEP_COUNTS}, "n0"))
 

@@ -26,7 +26,7 @@ from shoplens.functions import (
     sunday_week,
     url_in,
 )
-from shoplens.operators import distinct_views, first_view_id, landings, session_rollup
+from shoplens.operators import distinct_views, first_view_id, landings, session_rollup, views_of
 
 SID = "website_session_id"
 VID = "website_pageview_id"
@@ -117,8 +117,8 @@ def landing_bounce_test(
     """
     cutoff = first_view_id(pageviews, test_page)
     members = sessions.where(_before(before) & (gsearch_nonbrand() if cohort is None else cohort)).select(SID)
-    rolled = session_rollup(pageviews, landing_where=F.col(VID) > cutoff, view_count=True)
-    landed = rolled.where(url_in("landing_page", pages)).join(members, SID, "left_semi")
+    rolled = session_rollup(views_of(pageviews, members), landing_where=F.col(VID) > cutoff, view_count=True)
+    landed = rolled.where(url_in("landing_page", pages))
     return (
         landed.groupBy("landing_page")
         .agg(
@@ -147,10 +147,8 @@ def weekly_landing_trend(
     control, variant = pages
     window = (F.col("created_at") >= at(start)) & (F.col("created_at") < at(end))
     members = sessions.where(window & (gsearch_nonbrand() if cohort is None else cohort)).select(SID)
-    landed = (
-        session_rollup(pageviews, landing_time=True, view_count=True)
-        .where(url_in("landing_page", pages))
-        .join(members, SID, "left_semi")
+    landed = session_rollup(views_of(pageviews, members), landing_time=True, view_count=True).where(
+        url_in("landing_page", pages)
     )
     return (
         landed.groupBy(calendar_year("landing_at").alias("yr"), sunday_week("landing_at").alias("wk"))
