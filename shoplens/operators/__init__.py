@@ -13,6 +13,7 @@ from shoplens.operators.sessions import (
     count_orders,
     count_sessions,
     orders_per_session,
+    session_orders,
     with_orders,
 )
 
@@ -25,6 +26,7 @@ __all__ = [
     "lift_report",
     "one_row",
     "orders_per_session",
+    "session_orders",
     "session_rollup",
     "session_step_flags",
     "step_flag",

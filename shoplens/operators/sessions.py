@@ -8,6 +8,8 @@ session with many orders cannot skew the join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,18 +24,31 @@ def orders_per_session(orders: DataFrame) -> DataFrame:
     )
 
 
-def with_orders(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    """Sessions with their order count (0 if none) and revenue (NULL if none).
+def with_orders(sessions: DataFrame, orders: DataFrame | None, columns: Sequence[str] | None = None) -> DataFrame:
+    """Sessions (``columns`` of them) with their order count (0 if none) and revenue (NULL if none).
 
     Orders of sessions missing from ``sessions`` drop out; a session with two
-    orders counts two.
+    orders counts two. With ``orders=None`` the sessions already carry
+    ``n_orders`` and ``revenue`` (a table written by :func:`session_orders`),
+    so no join is planned at all.
     """
-    joined = sessions.join(orders_per_session(orders), SID, "left")
+    if orders is None:
+        return sessions if columns is None else sessions.select(*columns, "n_orders", "revenue")
+    base = sessions if columns is None else sessions.select(*columns)
+    joined = base.join(orders_per_session(orders), SID, "left")
     return joined.withColumn("n_orders", F.coalesce(F.col("n_orders"), F.lit(0).cast("bigint")))
 
 
-def session_cohort(sessions: DataFrame, *, predicate: Column | None = None) -> DataFrame:
-    return sessions if predicate is None else sessions.where(predicate)
+SESSION_TAGS = ("website_session_id", "created_at", "utm_source", "utm_campaign", "http_referer", "device_type")
+
+
+def session_orders(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Every session's tags with its order count and revenue: the base of all session-grain reports.
+
+    Written once and read by many reports (``with_orders(table, None)``),
+    it turns each report into one scan and one aggregation.
+    """
+    return with_orders(sessions, orders, SESSION_TAGS)
 
 
 def count_orders(predicate: Column, name: str) -> Column:

@@ -4,7 +4,8 @@ Each study is one entry point. Results are written under their analysis
 names through a :class:`~shoplens.sources.sinks.ResultStore`; a rerun points
 the tables at the new run's output, so results are replaced, not appended.
 Cut-offs that one step feeds to the next (first test view, last control
-session) are computed inside each plan, never typed in. The returned manifest
+session) are computed inside each plan, never typed in. Session-grain
+reports share one written ``session_orders`` table. The returned manifest
 has one row per written result with its row count, read back from the
 written tables.
 """
@@ -15,24 +16,26 @@ from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame
 
+from shoplens.operators import session_orders
 from shoplens.plans import experiments, funnels, pages, products, traffic
 from shoplens.sources import ShopTables
 from shoplens.sources.sinks import ResultStore
 
-Study = Callable[[ShopTables], Mapping[str, DataFrame]]
+Study = Callable[[ShopTables, Callable[[], DataFrame]], Mapping[str, DataFrame]]
 
 
-def traffic_source_results(t: ShopTables) -> dict[str, DataFrame]:
+def traffic_source_results(t: ShopTables, base: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    facts = base()
     return {
-        "top_traffic_sources": traffic.top_traffic_sources(t.sessions),
-        "session_conversion": traffic.session_conversion(t.sessions, t.orders),
-        "weekly_sessions": traffic.weekly_sessions(t.sessions),
-        "conversion_by_device": traffic.conversion_by_device(t.sessions, t.orders),
-        "weekly_sessions_by_device": traffic.weekly_sessions_by_device(t.sessions),
+        "top_traffic_sources": traffic.top_traffic_sources(facts),
+        "session_conversion": traffic.session_conversion(facts, None),
+        "weekly_sessions": traffic.weekly_sessions(facts),
+        "conversion_by_device": traffic.conversion_by_device(facts, None),
+        "weekly_sessions_by_device": traffic.weekly_sessions_by_device(facts),
     }
 
 
-def page_funnel_results(t: ShopTables) -> dict[str, DataFrame]:
+def page_funnel_results(t: ShopTables, base: Callable[[], DataFrame]) -> dict[str, DataFrame]:
     return {
         "top_pages": pages.top_pages(t.pageviews),
         "top_entry_pages": pages.top_entry_pages(t.pageviews),
@@ -47,15 +50,16 @@ def page_funnel_results(t: ShopTables) -> dict[str, DataFrame]:
     }
 
 
-def monthly_growth_results(t: ShopTables) -> dict[str, DataFrame]:
+def monthly_growth_results(t: ShopTables, base: Callable[[], DataFrame]) -> dict[str, DataFrame]:
     s, p, o = t.sessions, t.pageviews, t.orders
+    facts = base()
     return {
-        "monthly_source_conversion": traffic.monthly_source_conversion(s, o),
-        "monthly_campaign_split": traffic.monthly_campaign_split(s, o),
-        "monthly_device_split": traffic.monthly_device_split(s, o),
-        "traffic_source_catalog": traffic.traffic_source_catalog(s),
-        "monthly_channel_sessions": traffic.monthly_channel_sessions(s),
-        "monthly_conversion": traffic.monthly_conversion(s, o),
+        "monthly_source_conversion": traffic.monthly_source_conversion(facts, None),
+        "monthly_campaign_split": traffic.monthly_campaign_split(facts, None),
+        "monthly_device_split": traffic.monthly_device_split(facts, None),
+        "traffic_source_catalog": traffic.traffic_source_catalog(facts),
+        "monthly_channel_sessions": traffic.monthly_channel_sessions(facts),
+        "monthly_conversion": traffic.monthly_conversion(facts, None),
         "landing_session_orders": experiments.landing_session_orders(s, p, o),
         "landing_conversion_test": experiments.landing_conversion_test(s, p, o),
         "incremental_orders": experiments.incremental_orders(s, p, o),
@@ -67,13 +71,14 @@ def monthly_growth_results(t: ShopTables) -> dict[str, DataFrame]:
     }
 
 
-def quarterly_growth_results(t: ShopTables) -> dict[str, DataFrame]:
-    s, p, o, i = t.sessions, t.pageviews, t.orders, t.items
+def quarterly_growth_results(t: ShopTables, base: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    p, o, i = t.pageviews, t.orders, t.items
+    facts = base()
     return {
-        "quarterly_volume": traffic.quarterly_volume(s, o),
-        "quarterly_efficiency": traffic.quarterly_efficiency(s, o),
-        "quarterly_channel_orders": traffic.quarterly_channel_orders(s, o),
-        "quarterly_channel_conversion": traffic.quarterly_channel_conversion(s, o),
+        "quarterly_volume": traffic.quarterly_volume(facts, None),
+        "quarterly_efficiency": traffic.quarterly_efficiency(facts, None),
+        "quarterly_channel_orders": traffic.quarterly_channel_orders(facts, None),
+        "quarterly_channel_conversion": traffic.quarterly_channel_conversion(facts, None),
         "monthly_product_revenue": products.monthly_product_revenue(i),
         "product_page_clickthrough": funnels.product_page_clickthrough(p, o),
         "cross_sell_pairs": products.cross_sell_pairs(o, i),
@@ -88,10 +93,25 @@ STUDIES: dict[str, Study] = {
     "quarterly_growth_review": quarterly_growth_results,
 }
 
+BASE_TABLE = "session_orders"
+
 
 def run_study(study: Study, tables: ShopTables, store: ResultStore) -> DataFrame:
-    """Write every result of ``study`` and return the manifest ``result_name, rows``."""
-    results = study(tables)
+    """Write every result of ``study`` and return the manifest ``result_name, rows``.
+
+    Session-grain reports read a ``session_orders`` table (sessions with
+    their order count and revenue) that the run writes once, on first use:
+    the session/order join runs once instead of once per report, and the
+    written table cuts the lineage, so a lost executor never recomputes it.
+    """
+    written: list[DataFrame] = []
+
+    def base() -> DataFrame:
+        if not written:
+            written.append(store.write(session_orders(tables.sessions, tables.orders), BASE_TABLE))
+        return written[0]
+
+    results = study(tables, base)
     store.write_all(results)
     return store.manifest(list(results))
 

@@ -9,6 +9,10 @@ own time, and orders of sessions missing from ``website_sessions`` drop out.
 
 Campaign tags are dirty (case and surrounding spaces vary), so tag tests and
 tag reports go through ``tag_is`` / ``clean_tag``; referers are used as given.
+
+Every report taking ``orders`` also accepts ``orders=None`` when
+``sessions`` is a table that already carries ``n_orders`` and ``revenue``
+(``operators.session_orders``), as the end-to-end studies do.
 """
 
 from __future__ import annotations
@@ -79,10 +83,10 @@ def traffic_source_catalog(sessions: DataFrame, *, before: str = "2012-11-27") -
 
 
 def session_conversion(
-    sessions: DataFrame, orders: DataFrame, *, before: str = "2012-04-14", cohort: Column | None = None
+    sessions: DataFrame, orders: DataFrame | None, *, before: str = "2012-04-14", cohort: Column | None = None
 ) -> DataFrame:
     """One row: cohort sessions, their orders and orders per session (default cohort gsearch nonbrand)."""
-    facts = with_orders(_cohort(sessions, before, cohort).select("website_session_id"), orders)
+    facts = with_orders(_cohort(sessions, before, cohort), orders, ["website_session_id"])
     totals = facts.agg(
         F.count(F.lit(1)).alias("sessions"),
         F.coalesce(F.sum("n_orders"), F.lit(0)).cast("bigint").alias("orders"),
@@ -106,10 +110,10 @@ def weekly_sessions(
 
 
 def conversion_by_device(
-    sessions: DataFrame, orders: DataFrame, *, before: str = "2012-05-11", cohort: Column | None = None
+    sessions: DataFrame, orders: DataFrame | None, *, before: str = "2012-05-11", cohort: Column | None = None
 ) -> DataFrame:
     """Cohort sessions, orders and conversion per device type."""
-    facts = with_orders(_cohort(sessions, before, cohort).select("website_session_id", "device_type"), orders)
+    facts = with_orders(_cohort(sessions, before, cohort), orders, ["website_session_id", "device_type"])
     return (
         facts.groupBy("device_type")
         .agg(F.count(F.lit(1)).alias("sessions"), F.sum("n_orders").cast("bigint").alias("orders"))
@@ -154,11 +158,11 @@ def _monthly(facts: DataFrame, *aggs: Column) -> DataFrame:
 
 
 def monthly_source_conversion(
-    sessions: DataFrame, orders: DataFrame, *, source: str = "gsearch", before: str = "2012-11-27"
+    sessions: DataFrame, orders: DataFrame | None, *, source: str = "gsearch", before: str = "2012-11-27"
 ) -> DataFrame:
     """Monthly sessions, orders and conversion of one paid source (any campaign)."""
     cohort = sessions.where(_before(before) & tag_is("utm_source", source))
-    facts = with_orders(cohort.select("website_session_id", "created_at"), orders)
+    facts = with_orders(cohort, orders, ["website_session_id", "created_at"])
     return _monthly(
         facts, F.count(F.lit(1)).alias("sessions"), F.sum("n_orders").cast("bigint").alias("orders")
     ).withColumn("conv_rate", safe_ratio("orders", "sessions"))
@@ -166,7 +170,7 @@ def monthly_source_conversion(
 
 def monthly_campaign_split(
     sessions: DataFrame,
-    orders: DataFrame,
+    orders: DataFrame | None,
     *,
     source: str = "gsearch",
     campaigns: Sequence[str] = ("nonbrand", "brand"),
@@ -174,7 +178,7 @@ def monthly_campaign_split(
 ) -> DataFrame:
     """Monthly sessions and orders of one source, split into a column pair per campaign."""
     cohort = sessions.where(_before(before) & tag_is("utm_source", source))
-    facts = with_orders(cohort.select("website_session_id", "created_at", "utm_campaign"), orders)
+    facts = with_orders(cohort, orders, ["website_session_id", "created_at", "utm_campaign"])
     cells: list[Column] = []
     for campaign in campaigns:
         hit = tag_is("utm_campaign", campaign)
@@ -184,16 +188,14 @@ def monthly_campaign_split(
 
 def monthly_device_split(
     sessions: DataFrame,
-    orders: DataFrame,
+    orders: DataFrame | None,
     *,
     devices: Sequence[str] = ("desktop", "mobile"),
     before: str = "2012-11-27",
     cohort: Column | None = None,
 ) -> DataFrame:
     """Monthly cohort sessions and orders, a column pair per device type."""
-    facts = with_orders(
-        _cohort(sessions, before, cohort).select("website_session_id", "created_at", "device_type"), orders
-    )
+    facts = with_orders(_cohort(sessions, before, cohort), orders, ["website_session_id", "created_at", "device_type"])
     cells: list[Column] = []
     for device in devices:
         hit = F.col("device_type") == device
@@ -213,9 +215,9 @@ def monthly_channel_sessions(sessions: DataFrame, *, before: str = "2012-11-27")
     )
 
 
-def monthly_conversion(sessions: DataFrame, orders: DataFrame, *, before: str = "2012-11-27") -> DataFrame:
+def monthly_conversion(sessions: DataFrame, orders: DataFrame | None, *, before: str = "2012-11-27") -> DataFrame:
     """Site-wide monthly sessions, orders and conversion rate."""
-    facts = with_orders(sessions.where(_before(before)).select("website_session_id", "created_at"), orders)
+    facts = with_orders(sessions.where(_before(before)), orders, ["website_session_id", "created_at"])
     return _monthly(
         facts, F.count(F.lit(1)).alias("sessions"), F.sum("n_orders").cast("bigint").alias("orders")
     ).withColumn("conversion_rate", safe_ratio("orders", "sessions"))
@@ -232,11 +234,11 @@ def _quarterly(facts: DataFrame, *aggs: Column) -> DataFrame:
 _SESSION_COLUMNS = ("website_session_id", "created_at", "utm_source", "utm_campaign", "http_referer", "device_type")
 
 
-def _all_facts(sessions: DataFrame, orders: DataFrame) -> DataFrame:
-    return with_orders(sessions.select(*_SESSION_COLUMNS), orders)
+def _all_facts(sessions: DataFrame, orders: DataFrame | None) -> DataFrame:
+    return with_orders(sessions, orders, _SESSION_COLUMNS)
 
 
-def quarterly_volume(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+def quarterly_volume(sessions: DataFrame, orders: DataFrame | None) -> DataFrame:
     """Sessions and orders per calendar quarter over the whole history, incomplete last quarter included."""
     return _quarterly(
         _all_facts(sessions, orders),
@@ -245,7 +247,7 @@ def quarterly_volume(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def quarterly_efficiency(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+def quarterly_efficiency(sessions: DataFrame, orders: DataFrame | None) -> DataFrame:
     """Quarterly conversion, revenue per order and revenue per session (revenue NULL without orders)."""
     totals = _quarterly(
         _all_facts(sessions, orders),
@@ -262,7 +264,7 @@ def quarterly_efficiency(sessions: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def quarterly_channel_orders(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+def quarterly_channel_orders(sessions: DataFrame, orders: DataFrame | None) -> DataFrame:
     """Orders per quarter from each of the five channels; channels are independent tests."""
     tests = channel_tests(FIVE_CHANNELS)
     return _quarterly(
@@ -270,7 +272,7 @@ def quarterly_channel_orders(sessions: DataFrame, orders: DataFrame) -> DataFram
     )
 
 
-def quarterly_channel_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+def quarterly_channel_conversion(sessions: DataFrame, orders: DataFrame | None) -> DataFrame:
     """Quarterly conversion per channel; NULL for a channel without sessions that quarter."""
     tests = channel_tests(FIVE_CHANNELS)
     return _quarterly(
@@ -295,7 +297,7 @@ def _long_form(wide: DataFrame, keys: Sequence[str], measures: Sequence[str], ch
     return wide.select(*keys, F.inline(rows)).where(F.col("sessions") > 0)
 
 
-def monthly_channel_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+def monthly_channel_conversion(sessions: DataFrame, orders: DataFrame | None) -> DataFrame:
     """Monthly sessions, orders and conversion per five-channel test, one row per month and channel.
 
     The month is aggregated wide first (a few conditional sums per month) and
@@ -313,7 +315,7 @@ def monthly_channel_conversion(sessions: DataFrame, orders: DataFrame) -> DataFr
     )
 
 
-def channel_device_conversion(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+def channel_device_conversion(sessions: DataFrame, orders: DataFrame | None) -> DataFrame:
     """Conversion and revenue per session for every (channel, device) over the whole history."""
     tests = channel_tests(FIVE_CHANNELS)
     cells: list[Column] = []
@@ -341,7 +343,7 @@ def channel_device_conversion(sessions: DataFrame, orders: DataFrame) -> DataFra
 _GRAINS = {"week": sunday_week, "month": calendar_month, "quarter": calendar_quarter}
 
 
-def period_session_report(sessions: DataFrame, orders: DataFrame, *, grain: str = "quarter") -> DataFrame:
+def period_session_report(sessions: DataFrame, orders: DataFrame | None, *, grain: str = "quarter") -> DataFrame:
     """Sessions, orders, revenue and their ratios per (year, period, device) for a week, month or quarter grain."""
     if grain not in _GRAINS:
         raise ValueError(f"grain must be one of {sorted(_GRAINS)}, not {grain!r}")
