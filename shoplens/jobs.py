@@ -116,6 +116,11 @@ def period_session_report(spark: SparkSession, root: str) -> DataFrame:
     return traffic.period_session_report(t.sessions, t.orders)
 
 
+def repeat_visitor_conversion(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return traffic.repeat_visitor_conversion(t.sessions, t.orders)
+
+
 def approx_monthly_visitors(spark: SparkSession, root: str) -> DataFrame:
     return traffic.approx_monthly_visitors(_tables(spark, root).sessions)
 
@@ -277,6 +282,11 @@ def cross_sell_matrix(spark: SparkSession, root: str) -> DataFrame:
     return products.cross_sell_matrix(t.orders, t.items)
 
 
+def product_launch_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return products.product_launch_sales(t.items, t.products)
+
+
 def cross_sell_trend(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return products.cross_sell_trend(t.orders, t.items)

@@ -111,3 +111,38 @@ def cross_sell_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
         "items",
         "revenue",
     ).orderBy("yr", "mo", "primary_product_id")
+
+
+def product_launch_sales(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Items, revenue and margin of each listed product by whole months since its launch.
+
+    Month 0 is the calendar month of the product's ``created_at``. Repeated
+    item rows count once; items of products missing from ``products`` are
+    left out. The product list is tiny, so Spark broadcasts it by its measured
+    size; the items are aggregated per (product, month) first.
+    """
+    unique = items.dropDuplicates(["order_item_id"])
+    monthly = unique.groupBy(
+        "product_id", (F.year("created_at") * 12 + F.month("created_at")).alias("month_no")
+    ).agg(
+        F.count(F.lit(1)).alias("items"),
+        F.sum("price_usd").cast(MONEY_SUM).alias("revenue"),
+        F.sum(F.col("price_usd") - F.col("cogs_usd")).cast(MONEY_SUM).alias("margin"),
+    )
+    launches = products.select(
+        "product_id",
+        "product_name",
+        (F.year("created_at") * 12 + F.month("created_at")).alias("launch_month_no"),
+    )
+    return (
+        monthly.join(launches, "product_id")
+        .select(
+            "product_id",
+            "product_name",
+            (F.col("month_no") - F.col("launch_month_no")).cast("int").alias("months_since_launch"),
+            "items",
+            "revenue",
+            "margin",
+        )
+        .orderBy("product_id", "months_since_launch")
+    )

@@ -384,3 +384,30 @@ def approx_monthly_visitors(sessions: DataFrame, *, relative_sd: float = 0.01) -
         )
         .orderBy("yr", "mo", "device_type")
     )
+
+
+def repeat_visitor_conversion(sessions: DataFrame, orders: DataFrame | None) -> DataFrame:
+    """Monthly sessions, orders, conversion and revenue per session for new versus repeat visitors.
+
+    ``is_repeat_session`` is 1 when the visitor was seen before. Orders fall
+    in their session's month; revenue is NULL in a group without orders.
+    """
+    totals = (
+        with_orders(sessions, orders, ["website_session_id", "created_at", "is_repeat_session"])
+        .groupBy(calendar_year().alias("yr"), calendar_month().alias("mo"), "is_repeat_session")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.sum("n_orders").cast("bigint").alias("orders"),
+            F.sum("revenue").cast(REVENUE).alias("revenue"),
+        )
+    )
+    return totals.select(
+        "yr",
+        "mo",
+        "is_repeat_session",
+        "sessions",
+        "orders",
+        safe_ratio("orders", "sessions").alias("conv_rate"),
+        "revenue",
+        safe_ratio("revenue", "sessions").alias("revenue_per_session"),
+    ).orderBy("yr", "mo", "is_repeat_session")
