@@ -127,3 +127,16 @@ def test_results_survive_repartitioning(spark, data_dir):
     a = sorted(tuple(r) for r in pages.monthly_landing_bounce(t.pageviews).collect())
     b = sorted(tuple(r) for r in pages.monthly_landing_bounce(shuffled).collect())
     assert a == b
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    before = sorted(tuple(r) for r in jobs.weekly_sessions_by_device(spark, root).collect())
+    quarters = sorted(tuple(r) for r in jobs.quarterly_efficiency(spark, root).collect())
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        assert sorted(tuple(r) for r in jobs.weekly_sessions_by_device(spark, root).collect()) == before
+        assert sorted(tuple(r) for r in jobs.quarterly_efficiency(spark, root).collect()) == quarters
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
