@@ -109,7 +109,7 @@ def landing_bounce(spark: SparkSession, root: str, **read) -> Pipeline:
 
 
 def _tagged(df: DataFrame, kind: str, key: str) -> DataFrame:
-    return df.withColumn("kind", F.lit(kind)).withColumn("rec_key", F.col(key).cast("string"))
+    return df.withColumn("kind", F.lit(kind)).withColumn("rec_key", F.col(key).cast("bigint"))
 
 
 def monthly_conversion(spark: SparkSession, root: str, **read) -> Pipeline:
