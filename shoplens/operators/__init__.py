@@ -8,7 +8,7 @@ from shoplens.operators.journeys import (
     step_flag,
     views_of,
 )
-from shoplens.operators.lift import first_view_id, lift_report, one_row
+from shoplens.operators.lift import first_view_id, lift_report
 from shoplens.operators.sessions import (
     count_orders,
     count_sessions,
@@ -24,7 +24,6 @@ __all__ = [
     "first_view_id",
     "landings",
     "lift_report",
-    "one_row",
     "orders_per_session",
     "session_orders",
     "session_rollup",

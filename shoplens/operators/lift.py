@@ -20,11 +20,6 @@ def first_view_id(pageviews: DataFrame, page: str) -> Column:
     return pageviews.where(F.col("pageview_url") == page).agg(F.min(VID)).scalar()
 
 
-def one_row(df: DataFrame, *aggs: Column) -> DataFrame:
-    """A global aggregate: exactly one row, even over an empty input."""
-    return df.agg(*aggs)
-
-
 def lift_report(
     by_variant: DataFrame,
     *,

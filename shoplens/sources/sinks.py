@@ -8,7 +8,8 @@ off mid-read, and a failed run leaves the previous table intact. Old run
 folders are left for the storage's retention policy.
 
 The default root is the folder the cluster names in ``spark.checkpoint.dir``,
-the shared storage every executor can reach.
+the shared storage every executor can reach (the SQL warehouse folder if that
+is unset).
 """
 
 from __future__ import annotations
@@ -23,8 +24,12 @@ from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder (``spark.checkpoint.dir``); raises if none is configured."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    """The cluster's shared folder: ``spark.checkpoint.dir``, else the SQL warehouse folder."""
+    folder = (
+        spark.conf.get("spark.checkpoint.dir", None)
+        or spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.sql.warehouse.dir", None)
+    )
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set: name a folder shared by the cluster")
     return folder.rstrip("/")
