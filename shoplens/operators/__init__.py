@@ -12,6 +12,7 @@ from shoplens.operators.lift import first_view_id, lift_report
 from shoplens.operators.sessions import (
     count_orders,
     count_sessions,
+    left_join_skew_safe,
     orders_per_session,
     session_orders,
     with_orders,
@@ -23,6 +24,7 @@ __all__ = [
     "distinct_views",
     "first_view_id",
     "landings",
+    "left_join_skew_safe",
     "lift_report",
     "orders_per_session",
     "session_orders",

@@ -58,3 +58,19 @@ def count_orders(predicate: Column, name: str) -> Column:
 
 def count_sessions(predicate: Column, name: str) -> Column:
     return F.count_if(F.coalesce(predicate, F.lit(False))).alias(name)
+
+
+def left_join_skew_safe(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """``left.join(right, key, "left")`` planned so that no single key can overload one task.
+
+    Adaptive execution splits a skewed key only on the preserved side of an
+    outer join, so a left join cannot split a hot key on its right side. Here
+    the matches come from an inner join (skewed partitions of either side can
+    be split) and the unmatched left rows from an anti join against the
+    right side's distinct keys (reduced map-side first). The rows are the
+    same as the left join's.
+    """
+    matched = left.join(right, key, "inner")
+    unmatched = left.join(right.select(key).distinct(), key, "left_anti")
+    fill = [F.lit(None).cast(field.dataType).alias(field.name) for field in right.schema.fields if field.name != key]
+    return matched.unionByName(unmatched.select(*left.columns, *fill))

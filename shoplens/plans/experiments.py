@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import LANDING_TEST_PAGES, at, gsearch_nonbrand, safe_ratio, url_in
-from shoplens.operators import first_view_id, landings, lift_report, orders_per_session, views_of
+from shoplens.operators import first_view_id, landings, left_join_skew_safe, lift_report, orders_per_session, views_of
 
 SID = "website_session_id"
 VID = "website_pageview_id"
@@ -68,7 +68,7 @@ def landing_test_sessions(
 def landing_session_orders(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, **test) -> DataFrame:
     """Each test session with its landing page and each of its orders (NULL ``order_id`` without one)."""
     tested = landing_test_sessions(sessions, pageviews, **test)
-    return tested.join(orders.select(SID, "order_id"), SID, "left").select(SID, "landing_page", "order_id")
+    return left_join_skew_safe(tested, orders.select(SID, "order_id"), SID).select(SID, "landing_page", "order_id")
 
 
 def landing_conversion_test(sessions: DataFrame, pageviews: DataFrame, orders: DataFrame, **test) -> DataFrame:

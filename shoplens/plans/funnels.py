@@ -24,7 +24,14 @@ from shoplens.functions import (
     gsearch_nonbrand,
     safe_ratio,
 )
-from shoplens.operators import distinct_views, orders_per_session, session_rollup, step_flag, views_of
+from shoplens.operators import (
+    distinct_views,
+    left_join_skew_safe,
+    orders_per_session,
+    session_rollup,
+    step_flag,
+    views_of,
+)
 from shoplens.operators import session_step_flags as per_session_flags
 
 SID = "website_session_id"
@@ -93,7 +100,7 @@ def pageview_step_flags(
     """
     members = _window_cohort(sessions, after, before, cohort)
     views = distinct_views(views_of(pageviews, members)).select(SID, VID, URL)
-    return members.join(views, SID, "left").select(
+    return left_join_skew_safe(members, views, SID).select(
         SID, VID, URL, *[step_flag(urls).alias(name) for name, urls in flags.items()]
     )
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import at, calendar_month, calendar_year, safe_ratio
+from shoplens.operators import left_join_skew_safe
 
 MONEY_SUM = "decimal(22,2)"
 
@@ -55,7 +56,7 @@ def cross_sell_pairs(orders: DataFrame, items: DataFrame, *, after: str = "2014-
         )
     )
     recent = _recent(orders, after).select("order_id", "primary_product_id", F.col("created_at").alias("ordered_at"))
-    return recent.join(cross, "order_id", "left")
+    return left_join_skew_safe(recent, cross, "order_id")
 
 
 def cross_sell_matrix(
