@@ -14,7 +14,7 @@ never earliest ``created_at``: some views are recorded late.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,9 +26,17 @@ VID = "website_pageview_id"
 URL = "pageview_url"
 
 
-def distinct_views(pageviews: DataFrame) -> DataFrame:
-    """One row per view id; repeated rows of a view are identical copies."""
-    return pageviews.dropDuplicates([VID])
+def distinct_views(pageviews: DataFrame, columns: Sequence[str | Column] = (SID, URL)) -> DataFrame:
+    """One row per view id, with ``website_pageview_id`` and ``columns``.
+
+    Rows that share a view id are identical copies, so a distinct over the id
+    and the columns a report needs keeps exactly one row per view. With every
+    column a grouping key this is a hash aggregation, run map-side first, so a
+    view copied many times leaves each map task as one row. (``dropDuplicates``
+    on the id alone would carry the string columns through ``first()`` and
+    sort every partition instead.)
+    """
+    return pageviews.select(VID, *columns).distinct()
 
 
 def views_of(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
@@ -86,6 +94,17 @@ def session_rollup(
     the session; sessions without a passing view get a NULL
     ``first_pageview_id``, for the caller to drop.
     """
+    source = pageviews
+    if view_count and url_count:
+        # Two exact distinct counts would make Spark copy every row once per
+        # count (Expand). Dropping repeated view rows first (a shuffle by view
+        # id, which no session can skew) leaves one distinct count. The landing
+        # filter is evaluated before, so only the columns used are kept.
+        kept = [SID, URL, *(["created_at"] if landing_time else [])]
+        if landing_where is not None:
+            kept.append(landing_where.alias("_passes"))
+            landing_where = F.col("_passes")
+        source = distinct_views(pageviews, kept)
     order_key = F.col(VID) if landing_where is None else F.when(landing_where, F.col(VID))
     aggs = [
         F.min(order_key).alias("first_pageview_id"),
@@ -95,12 +114,7 @@ def session_rollup(
         aggs.append(F.min_by("created_at", order_key).alias("landing_at"))
     if last_id:
         aggs.append(F.max(VID).alias("last_pageview_id"))
-    source = pageviews
     if view_count and url_count:
-        # Two exact distinct counts would make Spark copy every row once per
-        # count (Expand). Dropping repeated view rows first (a shuffle by view
-        # id, which no session can skew) leaves one distinct count.
-        source = distinct_views(pageviews)
         aggs += [F.count(F.lit(1)).alias("pageviews"), F.count_distinct(URL).alias("distinct_urls")]
     elif view_count:
         aggs.append(F.count_distinct(VID).alias("pageviews"))

@@ -99,7 +99,7 @@ def pageview_step_flags(
     session is split by adaptive execution), then de-duplicated by view id.
     """
     members = _window_cohort(sessions, after, before, cohort)
-    views = distinct_views(views_of(pageviews, members)).select(SID, VID, URL)
+    views = distinct_views(views_of(pageviews, members), (SID, URL))
     return left_join_skew_safe(members, views, SID).select(
         SID, VID, URL, *[step_flag(urls).alias(name) for name, urls in flags.items()]
     )

@@ -186,7 +186,7 @@ def approx_page_sessions_monthly(pageviews: DataFrame, *, relative_sd: float = 0
     the same aggregation would make Spark keep one sketch per view id.
     """
     return (
-        distinct_views(pageviews)
+        distinct_views(pageviews, (SID, URL, "created_at"))
         .groupBy(calendar_year().alias("yr"), calendar_month().alias("mo"), URL)
         .agg(
             F.count(F.lit(1)).alias("pageviews"),
