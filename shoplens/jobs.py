@@ -3,8 +3,8 @@
 Every function takes ``(spark, root)``, where ``root`` is the folder holding
 ``website_sessions.parquet``, ``website_pageviews.parquet``,
 ``shop_orders.parquet``, ``order_items.parquet`` and ``products.parquet``,
-and returns a lazy DataFrame with the analysis' default parameters (those of
-the original study). Jobs that write tables (the clean loader, the session
+and returns a lazy DataFrame with the analysis' default parameters (the
+dates and pages of the shop's 2012-2015 tests and reviews). Jobs that write tables (the clean loader, the session
 facts and the end-to-end studies) write them under the cluster's shared
 folder and return the written table, the load report or the study's manifest.
 The streaming jobs are in ``shoplens.streaming.jobs``.

@@ -6,7 +6,7 @@ subqueries, never typed in. The reports compare raw rates and turn the
 difference into a value (extra orders, extra revenue) by multiplying with a
 volume; no significance test is made.
 
-Billing reports reproduce the original counting: a session viewing a billing
+Billing reports count per billing view: a session viewing a billing
 page twice counts its thank-you view (or its revenue) twice, and a session
 that saw both versions counts under both. They do that by multiplying
 per-session counts, so the pairs themselves are only built by

@@ -42,7 +42,7 @@ def _before(before: str) -> Column:
 def top_pages(pageviews: DataFrame, *, before: str = "2012-06-09") -> DataFrame:
     """Views per exact URL before ``before``, most viewed first.
 
-    The count column keeps the name ``sessions`` of the original report
+    The count column is named ``sessions``, as existing dashboards expect,
     although it counts distinct view ids, not sessions.
     """
     return (

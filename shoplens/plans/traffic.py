@@ -134,7 +134,8 @@ def weekly_sessions_by_device(
 
     ``end`` is a midnight, so only that instant of the last day counts. With
     ``as_written`` each cell is the 0/1 value that counting distinct values of
-    a constant gives, as a literal reading of the original report does.
+    a constant gives (a week with any such session shows 1), for comparison
+    with reports that were computed that way.
     """
     predicate = F.col(CREATED).between(at(start), at(end)) & (gsearch_nonbrand() if cohort is None else cohort)
 
