@@ -15,6 +15,7 @@ from shoplens.functions.columns import (
     calendar_month,
     calendar_quarter,
     calendar_year,
+    channel_label,
     channel_tests,
     clean_tag,
     gsearch_nonbrand,
@@ -34,6 +35,7 @@ __all__ = [
     "calendar_month",
     "calendar_quarter",
     "calendar_year",
+    "channel_label",
     "channel_tests",
     "clean_tag",
     "gsearch_nonbrand",

@@ -104,6 +104,25 @@ def channel_tests(kind: str = FIVE_CHANNELS) -> dict[str, Column]:
     raise ValueError(f"unknown channel set {kind!r}")
 
 
+def channel_label() -> Column:
+    """One channel name per session, the first rule that holds winning.
+
+    Unlike :func:`channel_tests`, whose channels overlap, this gives every
+    session exactly one of ``paid_nonbrand``, ``paid_brand``, ``paid_other``
+    (a tagged source with another or no campaign), ``organic_search`` (no
+    source, a referer) and ``direct_type_in`` (neither), for reports that
+    follow a visitor from one channel to another.
+    """
+    source, referer = F.col("utm_source"), F.col("http_referer")
+    return (
+        F.when(tag_is("utm_campaign", "nonbrand"), F.lit("paid_nonbrand"))
+        .when(tag_is("utm_campaign", "brand"), F.lit("paid_brand"))
+        .when(source.isNotNull(), F.lit("paid_other"))
+        .when(referer.isNotNull(), F.lit("organic_search"))
+        .otherwise(F.lit("direct_type_in"))
+    )
+
+
 def calendar_year(c: str | Column = "created_at") -> Column:
     return F.year(col_of(c))
 

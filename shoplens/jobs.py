@@ -122,6 +122,10 @@ def repeat_visitor_conversion(spark: SparkSession, root: str) -> DataFrame:
     return traffic.repeat_visitor_conversion(t.sessions, t.orders)
 
 
+def repeat_visit_gap(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.repeat_visit_gap(_tables(spark, root).sessions)
+
+
 def approx_monthly_visitors(spark: SparkSession, root: str) -> DataFrame:
     return traffic.approx_monthly_visitors(_tables(spark, root).sessions)
 
@@ -167,6 +171,16 @@ def monthly_landing_bounce(spark: SparkSession, root: str) -> DataFrame:
     return pages.monthly_landing_bounce(_tables(spark, root).pageviews)
 
 
+def landing_bounce_by_device(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return pages.landing_bounce_by_device(t.sessions, t.pageviews)
+
+
+def landing_bounce_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return pages.landing_bounce_by_channel(t.sessions, t.pageviews)
+
+
 def approx_page_sessions_monthly(spark: SparkSession, root: str) -> DataFrame:
     return pages.approx_page_sessions_monthly(_tables(spark, root).pageviews)
 
@@ -288,6 +302,11 @@ def product_launch_sales(spark: SparkSession, root: str) -> DataFrame:
     return products.product_launch_sales(t.items, t.products)
 
 
+def cross_sell_margin(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return products.cross_sell_margin(t.orders, t.items)
+
+
 def cross_sell_trend(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return products.cross_sell_trend(t.orders, t.items)

@@ -21,6 +21,7 @@ from shoplens.functions import (
     at,
     calendar_month,
     calendar_year,
+    channel_label,
     gsearch_nonbrand,
     safe_ratio,
     sunday_week,
@@ -177,6 +178,39 @@ def monthly_landing_bounce(pageviews: DataFrame) -> DataFrame:
     )
 
 
+def _landing_bounce_by(sessions: DataFrame, pageviews: DataFrame, segment: Column) -> DataFrame:
+    """Landings and one-pageview bounce rate per landing URL and a session-level ``segment``.
+
+    Pageviews are rolled up to one row per session before the session's
+    segment is joined on, so the join moves one narrow row per session on each
+    side. Views of a session missing from ``website_sessions`` keep a NULL
+    segment, so the landings add up to those of ``monthly_landing_bounce``.
+    """
+    landed = session_rollup(pageviews, view_count=True)
+    segments = sessions.select(SID, segment)
+    key = segments.columns[1]
+    return (
+        landed.join(segments, SID, "left")
+        .groupBy("landing_page", key)
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.count_if(F.col("pageviews") == 1).alias("bounced_sessions"),
+        )
+        .withColumn("bounce_rate", safe_ratio("bounced_sessions", "sessions"))
+        .orderBy("landing_page", key)
+    )
+
+
+def landing_bounce_by_device(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Landings and one-pageview bounce rate per landing URL and device type, over all views."""
+    return _landing_bounce_by(sessions, pageviews, F.col("device_type"))
+
+
+def landing_bounce_by_channel(sessions: DataFrame, pageviews: DataFrame) -> DataFrame:
+    """Landings and one-pageview bounce rate per landing URL and channel (``channel_label``), over all views."""
+    return _landing_bounce_by(sessions, pageviews, channel_label().alias("channel"))
+
+
 def approx_page_sessions_monthly(pageviews: DataFrame, *, relative_sd: float = 0.01) -> DataFrame:
     """Exact distinct views and estimated distinct sessions per (year, month, URL).
 

@@ -114,6 +114,36 @@ def cross_sell_trend(orders: DataFrame, items: DataFrame) -> DataFrame:
     ).orderBy("yr", "mo", "primary_product_id")
 
 
+def cross_sell_margin(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Monthly orders per primary product with the items, revenue and margin their cross-sells add.
+
+    Margin is price minus cost of the non-primary items; repeated item rows
+    count once. Orders fall in the month of the order. Items are reduced to
+    one row per order before they meet the orders, so an order with very
+    many items is summed map-side and moves as one row.
+    """
+    unique = (
+        items.where(F.col("is_primary_item") == 0)
+        .select("order_item_id", "order_id", "price_usd", "cogs_usd")
+        .distinct()
+    )
+    per_order = unique.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("n_items"),
+        F.sum("price_usd").alias("item_revenue"),
+        F.sum(F.col("price_usd") - F.col("cogs_usd")).alias("item_margin"),
+    )
+    joined = orders.select("order_id", "created_at", "primary_product_id").join(per_order, "order_id", "left")
+    sums = joined.groupBy(calendar_year().alias("yr"), calendar_month().alias("mo"), "primary_product_id").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.coalesce(F.sum("n_items"), F.lit(0)).cast("bigint").alias("cross_sold_items"),
+        F.coalesce(F.sum("item_revenue"), F.lit(0)).cast(MONEY_SUM).alias("cross_sell_revenue"),
+        F.coalesce(F.sum("item_margin"), F.lit(0)).cast(MONEY_SUM).alias("cross_sell_margin"),
+    )
+    return sums.withColumn(
+        "cross_sell_margin_per_order", safe_ratio("cross_sell_margin", "orders")
+    ).orderBy("yr", "mo", "primary_product_id")
+
+
 def product_launch_sales(items: DataFrame, products: DataFrame) -> DataFrame:
     """Items, revenue and margin of each listed product by whole months since its launch.
 

@@ -29,6 +29,7 @@ from shoplens.functions import (
     calendar_month,
     calendar_quarter,
     calendar_year,
+    channel_label,
     channel_tests,
     clean_tag,
     gsearch_nonbrand,
@@ -38,6 +39,7 @@ from shoplens.functions import (
 )
 from shoplens.operators import count_orders, count_sessions, with_orders
 
+SID = "website_session_id"
 CREATED = "created_at"
 REVENUE = "decimal(22,2)"
 
@@ -412,3 +414,40 @@ def repeat_visitor_conversion(sessions: DataFrame, orders: DataFrame | None) ->
         "revenue",
         safe_ratio("revenue", "sessions").alias("revenue_per_session"),
     ).orderBy("yr", "mo", "is_repeat_session")
+
+
+def repeat_visit_gap(sessions: DataFrame) -> DataFrame:
+    """Visitors by the channel of their first and second session, with the days between the two.
+
+    A visitor's first session is their lowest session id and the second the
+    next one; ``second_channel`` is NULL for visitors who never came back (and
+    their day columns are NULL). Days are calendar days between the sessions'
+    dates. Channels are :func:`channel_label`.
+
+    Both sessions come from per-visitor aggregations (``min`` and ``min_by``),
+    which Spark reduces map-side before shuffling, and the second one from the
+    visitor's sessions after the first, found with an inner join on the
+    visitor. No visitor's sessions are ever gathered in one task, so one
+    visitor owning a large share of the sessions cannot stall the job
+    (adaptive execution splits a skewed join partition).
+    """
+    tagged = sessions.select(SID, "user_id", F.to_date(CREATED).alias("day"), channel_label().alias("channel"))
+    visit = F.struct("day", "channel")
+    first = tagged.groupBy("user_id").agg(F.min(SID).alias("first_id"), F.min_by(visit, SID).alias("first"))
+    later = tagged.join(first.select("user_id", "first_id"), "user_id").where(F.col(SID) > F.col("first_id"))
+    second = later.groupBy("user_id").agg(F.min_by(visit, SID).alias("second"))
+    gaps = first.join(second, "user_id", "left").select(
+        F.col("first.channel").alias("first_channel"),
+        F.col("second.channel").alias("second_channel"),
+        F.datediff("second.day", "first.day").alias("days"),
+    )
+    return (
+        gaps.groupBy("first_channel", "second_channel")
+        .agg(
+            F.count(F.lit(1)).alias("visitors"),
+            F.avg("days").alias("avg_days_to_return"),
+            F.min("days").alias("min_days_to_return"),
+            F.max("days").alias("max_days_to_return"),
+        )
+        .orderBy("first_channel", "second_channel")
+    )

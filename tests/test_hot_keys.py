@@ -1,8 +1,8 @@
-"""Results stay exact when one session holds a third of the views and one order a third of the items.
+"""Results stay exact when one session, order or visitor holds a third of its table's rows.
 
 The test builds its own tables from the smallest scale: every third view is
-moved to one session (with some of its rows repeated), and every third item
-to one order. Broadcasts are switched off and the skew thresholds lowered, so
+moved to one session (with some of its rows repeated), every third item to
+one order, and every third session to one visitor. Broadcasts are switched off and the skew thresholds lowered, so
 the shuffle joins and adaptive skew splitting are the paths that run.
 """
 
@@ -34,6 +34,10 @@ def hot_root(spark, data_dir, scratch):
     root = os.path.join(scratch, "hot")
     sessions = read_table(spark, source, SESSIONS)
     hot_session = sessions.agg(F.min("website_session_id")).first()[0]
+    hot_user = sessions.agg(F.min("user_id")).first()[0]
+    sessions = sessions.withColumn(
+        "user_id", F.when(F.col("website_session_id") % 3 == 0, F.lit(hot_user)).otherwise(F.col("user_id"))
+    )
     views = read_table(spark, source, PAGEVIEWS)
     moved = views.withColumn(
         "website_session_id",
@@ -85,6 +89,10 @@ HOT_QUERIES = [
     "cross_sell_matrix",
     "cross_sell_trend",
     "monthly_product_revenue",
+    "repeat_visit_gap",
+    "landing_bounce_by_device",
+    "landing_bounce_by_channel",
+    "cross_sell_margin",
 ]
 
 
