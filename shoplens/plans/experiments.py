@@ -86,6 +86,25 @@ def landing_conversion_test(sessions: DataFrame, pageviews: DataFrame, orders: D
     )
 
 
+def conversion_by_landing_page(session_orders: DataFrame) -> DataFrame:
+    """``landing_conversion_test``'s rows from ``landing_session_orders`` rows (a DataFrame or a written table).
+
+    Each session has one landing page and one row per order (or one row with
+    a NULL ``order_id``), so orders are counted per session first and the
+    sessions then per page; both levels aggregate map-side.
+    """
+    per_session = session_orders.groupBy(SID, "landing_page").agg(F.count("order_id").alias("n_orders"))
+    return (
+        per_session.groupBy("landing_page")
+        .agg(
+            F.count(F.lit(1)).alias("sessions"),
+            F.coalesce(F.sum("n_orders"), F.lit(0)).cast("bigint").alias("orders"),
+        )
+        .withColumn("conv_rate", safe_ratio("orders", "sessions"))
+        .orderBy("landing_page")
+    )
+
+
 def last_session_on_page(
     sessions: DataFrame,
     pageviews: DataFrame,
@@ -127,10 +146,16 @@ def incremental_orders(
     pages: Sequence[str] = LANDING_TEST_PAGES,
     test_before: str = "2012-07-28",
     since_before: str = "2012-11-27",
+    rates: DataFrame | None = None,
 ) -> DataFrame:
-    """One row: control and variant conversion, the lift, sessions since the test and the extra orders."""
+    """One row: control and variant conversion, the lift, sessions since the test and the extra orders.
+
+    ``rates`` may be ``landing_conversion_test``'s result computed (or
+    written) already; otherwise it is computed here.
+    """
     control, variant = pages
-    rates = landing_conversion_test(sessions, pageviews, orders, before=test_before, pages=pages, test_page=variant)
+    if rates is None:
+        rates = landing_conversion_test(sessions, pageviews, orders, before=test_before, pages=pages, test_page=variant)
     volume = sessions_since(sessions, pageviews, page=control, before=since_before).scalar()
     return lift_report(
         rates,
@@ -262,10 +287,16 @@ def billing_test_value(
     before: str = "2012-11-10",
     volume_start: str = "2012-10-27",
     volume_end: str = "2012-11-27",
+    revenue: DataFrame | None = None,
 ) -> DataFrame:
-    """One row: revenue per billing session of each version, the lift, next month's billing views and the value."""
+    """One row: revenue per billing session of each version, the lift, next month's billing views and the value.
+
+    ``revenue`` may be ``billing_revenue_test``'s result computed (or written)
+    already; otherwise it is computed here.
+    """
     control, variant = pages
-    revenue = billing_revenue_test(pageviews, orders, after=after, before=before, pages=pages)
+    if revenue is None:
+        revenue = billing_revenue_test(pageviews, orders, after=after, before=before, pages=pages)
     volume = billing_views_in_window(pageviews, start=volume_start, end=volume_end, pages=pages).scalar()
     return lift_report(
         revenue,

@@ -185,8 +185,12 @@ def funnel_rates_by_segment(
     cohort: Column | None = None,
 ) -> DataFrame:
     """The clickthrough rates of each segment, derived from its step counts."""
-    counts = funnel_counts_by_segment(sessions, pageviews, after=after, before=before, cohort=cohort)
-    return counts.select("segment", *_rates({n: n for n in STEP_COUNTS}, "sessions"))
+    return segment_rates(funnel_counts_by_segment(sessions, pageviews, after=after, before=before, cohort=cohort))
+
+
+def segment_rates(counts: DataFrame) -> DataFrame:
+    """Step-to-step clickthrough rates from ``funnel_counts_by_segment`` rows (a DataFrame or a written table)."""
+    return counts.select("segment", *_rates({n: n for n in STEP_COUNTS}, "sessions")).orderBy("segment")
 
 
 def product_page_clickthrough(pageviews: DataFrame, orders: DataFrame, *, page: str = "/products") -> DataFrame:

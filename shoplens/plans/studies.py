@@ -5,7 +5,10 @@ names through a :class:`~shoplens.sources.sinks.ResultStore`; a rerun points
 the tables at the new run's output, so results are replaced, not appended.
 Cut-offs that one step feeds to the next (first test view, last control
 session) are computed inside each plan, never typed in. Session-grain
-reports share one written ``session_orders`` table. The returned manifest
+reports share one written ``session_orders`` table, and results that only
+summarise another result (conversion per landing page, funnel rates, the
+value of a test) are computed from that result's written table rather than
+from the pageviews again. The returned manifest
 has one row per written result with its row count, read back from the
 written tables.
 """
@@ -13,6 +16,7 @@ written tables.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -21,7 +25,18 @@ from shoplens.plans import experiments, funnels, pages, products, traffic
 from shoplens.sources import ShopTables
 from shoplens.sources.sinks import ResultStore
 
-Study = Callable[[ShopTables, Callable[[], DataFrame]], Mapping[str, DataFrame]]
+
+
+@dataclass(frozen=True)
+class Derived:
+    """A result computed from other results of the same study, once their tables are written."""
+
+    inputs: tuple[str, ...]
+    build: Callable[..., DataFrame]
+
+
+Result = DataFrame | Derived
+Study = Callable[[ShopTables, Callable[[], DataFrame]], Mapping[str, Result]]
 
 
 def traffic_source_results(t: ShopTables, base: Callable[[], DataFrame]) -> dict[str, DataFrame]:
@@ -50,7 +65,7 @@ def page_funnel_results(t: ShopTables, base: Callable[[], DataFrame]) -> dict[st
     }
 
 
-def monthly_growth_results(t: ShopTables, base: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+def monthly_growth_results(t: ShopTables, base: Callable[[], DataFrame]) -> dict[str, Result]:
     s, p, o = t.sessions, t.pageviews, t.orders
     facts = base()
     return {
@@ -61,13 +76,20 @@ def monthly_growth_results(t: ShopTables, base: Callable[[], DataFrame]) -> dict
         "monthly_channel_sessions": traffic.monthly_channel_sessions(facts),
         "monthly_conversion": traffic.monthly_conversion(facts, None),
         "landing_session_orders": experiments.landing_session_orders(s, p, o),
-        "landing_conversion_test": experiments.landing_conversion_test(s, p, o),
-        "incremental_orders": experiments.incremental_orders(s, p, o),
+        "landing_conversion_test": Derived(("landing_session_orders",), experiments.conversion_by_landing_page),
+        "incremental_orders": Derived(
+            ("landing_session_orders",),
+            lambda tested: experiments.incremental_orders(
+                s, p, o, rates=experiments.conversion_by_landing_page(tested)
+            ),
+        ),
         "pageview_step_flags": funnels.pageview_step_flags(s, p),
         "funnel_counts_by_segment": funnels.funnel_counts_by_segment(s, p),
-        "funnel_rates_by_segment": funnels.funnel_rates_by_segment(s, p),
+        "funnel_rates_by_segment": Derived(("funnel_counts_by_segment",), funnels.segment_rates),
         "billing_revenue_test": experiments.billing_revenue_test(p, o),
-        "billing_test_value": experiments.billing_test_value(p, o),
+        "billing_test_value": Derived(
+            ("billing_revenue_test",), lambda revenue: experiments.billing_test_value(p, o, revenue=revenue)
+        ),
     }
 
 
@@ -104,15 +126,23 @@ def run_study(study: Study, tables: ShopTables, store: ResultStore) -> DataFrame
     the session/order join runs once instead of once per report, and the
     written table cuts the lineage, so a lost executor never recomputes it.
     """
-    written: list[DataFrame] = []
+    base_table: list[DataFrame] = []
 
     def base() -> DataFrame:
-        if not written:
-            written.append(store.write(session_orders(tables.sessions, tables.orders), BASE_TABLE))
-        return written[0]
+        if not base_table:
+            base_table.append(store.write(session_orders(tables.sessions, tables.orders), BASE_TABLE))
+        return base_table[0]
 
     results = study(tables, base)
-    store.write_all(results)
+    written = store.write_all({n: r for n, r in results.items() if isinstance(r, DataFrame)})
+    pending = {n: r for n, r in results.items() if isinstance(r, Derived)}
+    while pending:
+        # Each wave writes the derived results whose inputs are all written.
+        ready = {n: r for n, r in pending.items() if all(i in written for i in r.inputs)}
+        if not ready:
+            raise ValueError(f"results {sorted(pending)} depend on results that are never written")
+        written.update(store.write_all({n: r.build(*[written[i] for i in r.inputs]) for n, r in ready.items()}))
+        pending = {n: r for n, r in pending.items() if n not in ready}
     return store.manifest(list(results))
 
 

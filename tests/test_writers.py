@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from shoplens import jobs
 from shoplens.plans import facts, studies
 from shoplens.sources import ShopTables
 from shoplens.sources.clean import load_clickstream_tables
@@ -48,3 +49,19 @@ def test_session_facts_has_one_row_per_session(spark, data_dir):
     assert table.count() == t.sessions.count()
     no_views = table.where(F.col("first_pageview_id").isNull())
     assert no_views.where((F.col("pageviews") != 0) | (F.col("distinct_urls") != 0)).count() == 0
+
+
+def _sorted_rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_results_derived_from_written_tables_equal_the_standalone_reports(spark, data_dir, scratch):
+    source = f"{data_dir}/odd"
+    tables = ShopTables.read(spark, source)
+    store = ResultStore(spark, os.path.join(scratch, "derived-results"), database="derived")
+    studies.run_study(studies.monthly_growth_results, tables, store)
+    for name in ("landing_conversion_test", "incremental_orders", "funnel_rates_by_segment", "billing_test_value"):
+        standalone = getattr(jobs, name)(spark, source)
+        written = spark.table(f"derived.{name}")
+        assert written.columns == standalone.columns, name
+        assert _sorted_rows(written) == _sorted_rows(standalone), name
