@@ -323,7 +323,8 @@ def load_clickstream_tables(spark: SparkSession, root: str) -> DataFrame:
 def build_session_facts(spark: SparkSession, root: str) -> DataFrame:
     """Write the session facts table; returns the written table."""
     t = _tables(spark, root)
-    return _store(spark, "facts").write(facts.session_facts(t.sessions, t.pageviews, t.orders), "session_facts")
+    table = facts.session_facts(t.sessions, t.pageviews, t.orders)
+    return _store(spark, "facts").write(table, "session_facts", sort_within=["created_at"])
 
 
 def traffic_source_study(spark: SparkSession, root: str) -> DataFrame:

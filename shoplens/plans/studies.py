@@ -130,7 +130,8 @@ def run_study(study: Study, tables: ShopTables, store: ResultStore) -> DataFrame
 
     def base() -> DataFrame:
         if not base_table:
-            base_table.append(store.write(session_orders(tables.sessions, tables.orders), BASE_TABLE))
+            table = session_orders(tables.sessions, tables.orders)
+            base_table.append(store.write(table, BASE_TABLE, sort_within=["created_at"]))
         return base_table[0]
 
     results = study(tables, base)

@@ -52,9 +52,18 @@ class ResultStore:
     def location(self, name: str) -> str:
         return f"{self.root}/{name}/run={self.run_id}"
 
-    def write(self, df: DataFrame, name: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as result ``name`` of this run and point the table ``<database>.<name>`` at it."""
+    def write(
+        self, df: DataFrame, name: str, *, partition_by: Sequence[str] = (), sort_within: Sequence[str] = ()
+    ) -> DataFrame:
+        """Write ``df`` as result ``name`` of this run and point the table ``<database>.<name>`` at it.
+
+        ``sort_within`` sorts each file's rows (no shuffle), so the Parquet
+        row groups cover narrow ranges of those columns and readers filtering
+        on them skip whole row groups.
+        """
         location = self.location(name)
+        if sort_within:
+            df = df.sortWithinPartitions(*sort_within)
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
