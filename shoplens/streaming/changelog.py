@@ -2,10 +2,9 @@
 
 ``foreachBatch`` may run a micro-batch again after a failure, so sinks never
 rewrite in place: every batch appends its rows tagged with the batch id, and
-readers take, per key, the row of the highest batch (``latest_per_key``) or
-all rows of the highest batch (``latest_snapshot``, for results written whole
-each batch). A replayed batch only appends identical rows under the same id,
-which readers collapse, so the visible table is exactly-once.
+readers take, per key, the row of the highest batch (``latest_per_key``). A
+replayed batch only appends identical rows under the same id, which readers
+collapse, so the visible table is exactly-once.
 """
 
 from __future__ import annotations
@@ -41,9 +40,3 @@ def latest_per_key(log: DataFrame, keys: Sequence[str]) -> DataFrame:
     values = [c for c in log.columns if c not in keys and c != BATCH]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH)).alias("_v"))
     return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
-
-
-def latest_snapshot(log: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """All rows of the highest batch, each key once (a replayed batch repeats identical rows)."""
-    last = log.agg(F.max(BATCH)).scalar()
-    return log.where(F.col(BATCH) == last).drop(BATCH).dropDuplicates(list(keys))

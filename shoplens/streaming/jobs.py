@@ -1,9 +1,11 @@
 """Streaming jobs: process every file available under ``root`` and return the kept table.
 
 Each job keeps its checkpoint and change log under the cluster's shared folder
-(``spark.checkpoint.dir``), in a folder named after the job and the input
-root. Running a job again on the same root resumes from its checkpoint: new
-files are processed, already processed ones are not counted again.
+(``spark.checkpoint.dir``), in a folder named after the job, the input root
+and the layout of the stream's rows. Running a job again on the same root
+resumes from its checkpoint: new files are processed, already processed ones
+are not counted again. A version of the job whose rows have another layout
+starts its own checkpoint instead of resuming one it cannot read.
 """
 
 from __future__ import annotations
@@ -19,8 +21,9 @@ from shoplens.streaming import pipelines
 Builder = Callable[..., pipelines.Pipeline]
 
 
-def state_folder(spark: SparkSession, name: str, root: str) -> str:
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:16]
+def state_folder(spark: SparkSession, name: str, root: str, pipeline: pipelines.Pipeline) -> str:
+    layout = f"{root.rstrip('/')}|{pipeline.stream.schema.json()}|{','.join(pipeline.result.keys)}"
+    digest = hashlib.sha1(layout.encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/shoplens/streams/{name}/{digest}"
 
 
@@ -28,8 +31,8 @@ def run_until_caught_up(
     spark: SparkSession, name: str, build: Builder, root: str, *, folder: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Run the pipeline over all available input, then return its current table."""
-    folder = folder or state_folder(spark, name, root)
     pipeline = build(spark, root, max_files_per_trigger=max_files_per_trigger)
+    folder = folder or state_folder(spark, name, root, pipeline)
     sink = f"{folder}/changes"
     query = pipelines.start(pipeline, sink=sink, checkpoint=f"{folder}/checkpoint")
     query.awaitTermination()

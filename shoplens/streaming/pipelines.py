@@ -9,15 +9,13 @@ provider for large state). Results go to an append-only change log (see
 ``changelog``); a restart resumes from the checkpoint without losing or
 double-counting rows.
 
-Two result shapes:
-
-* one aggregation level (top pages, product revenue, session facts): the
-  aggregate runs in *update* mode and each batch appends only the changed
-  keys; the table is the latest row per key.
-* two levels (landing bounce, monthly conversion): the per-session aggregate
-  lives in the state store and the small per-page or per-month result is
-  recomputed from it and appended whole each batch (*complete* mode), since a
-  late row can move a session from one landing page or month to another.
+Every aggregate runs in *update* mode: each batch appends only the keys it
+changed, so a batch costs what arrived in it, not the size of the state. The
+kept table is the latest row per key. Reports with a second level (landing
+bounce per page, conversion per month) keep the per-session aggregate this
+way and summarise it when the table is read, since a late row can move a
+session from one landing page or month to another: the summary of the
+latest per-session rows is always exact.
 
 Every streaming aggregation is planned with partial aggregation before its
 shuffle, so a hot session is reduced map-side in each micro-batch.
@@ -51,18 +49,15 @@ def read_stream(spark: SparkSession, root: str, name: str, *, max_files_per_trig
 
 @dataclass(frozen=True)
 class StreamResult:
-    """How a pipeline's change log becomes the visible table."""
+    """How a pipeline's change log becomes the visible table: latest row per ``keys``, then ``finish``."""
 
     keys: tuple[str, ...]
-    snapshot: bool
     finish: Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
 class Pipeline:
     stream: DataFrame
-    mode: str
-    per_batch: Callable[[DataFrame], DataFrame] | None
     result: StreamResult
 
 
@@ -74,7 +69,7 @@ def top_pages(spark: SparkSession, root: str, **read) -> Pipeline:
     """Distinct views per exact URL over the whole pageview stream."""
     views = read_stream(spark, root, PAGEVIEWS, **read).dropDuplicates([VID])
     counts = views.groupBy(URL).agg(F.count(F.lit(1)).alias("pageviews"))
-    return Pipeline(counts, "update", None, StreamResult((URL,), False, _identity))
+    return Pipeline(counts, StreamResult((URL,), _identity))
 
 
 def product_revenue(spark: SparkSession, root: str, **read) -> Pipeline:
@@ -85,11 +80,15 @@ def product_revenue(spark: SparkSession, root: str, **read) -> Pipeline:
         F.sum("price_usd").cast("decimal(22,2)").alias("revenue"),
         F.sum(F.col("price_usd") - F.col("cogs_usd")).cast("decimal(22,2)").alias("margin"),
     )
-    return Pipeline(sums, "update", None, StreamResult(("yr", "mo", "product_id"), False, _identity))
+    return Pipeline(sums, StreamResult(("yr", "mo", "product_id"), _identity))
 
 
 def landing_bounce(spark: SparkSession, root: str, **read) -> Pipeline:
-    """Landings per landing URL and the one-view bounce rate, revised as late views arrive."""
+    """Landings per landing URL and the one-view bounce rate, revised as late views arrive.
+
+    The stream keeps each session's landing page and view count; the
+    per-page figures are summed from the latest per-session rows on read.
+    """
     views = read_stream(spark, root, PAGEVIEWS, **read).dropDuplicates([VID])
     per_session = views.groupBy(SID).agg(
         F.min_by(URL, VID).alias("landing_page"),
@@ -97,15 +96,16 @@ def landing_bounce(spark: SparkSession, root: str, **read) -> Pipeline:
     )
 
     def per_page(sessions: DataFrame) -> DataFrame:
-        return sessions.groupBy("landing_page").agg(
-            F.count(F.lit(1)).alias("sessions"),
-            F.count_if(F.col("n_views") == 1).alias("bounced_sessions"),
+        return (
+            sessions.groupBy("landing_page")
+            .agg(
+                F.count(F.lit(1)).alias("sessions"),
+                F.count_if(F.col("n_views") == 1).alias("bounced_sessions"),
+            )
+            .withColumn("bounce_rate", safe_ratio("bounced_sessions", "sessions"))
         )
 
-    def finish(df: DataFrame) -> DataFrame:
-        return df.withColumn("bounce_rate", safe_ratio("bounced_sessions", "sessions"))
-
-    return Pipeline(per_session, "complete", per_page, StreamResult(("landing_page",), True, finish))
+    return Pipeline(per_session, StreamResult((SID,), per_page))
 
 
 def _tagged(df: DataFrame, kind: str, key: str) -> DataFrame:
@@ -113,7 +113,12 @@ def _tagged(df: DataFrame, kind: str, key: str) -> DataFrame:
 
 
 def monthly_conversion(spark: SparkSession, root: str, **read) -> Pipeline:
-    """Monthly sessions, orders and conversion; an order may arrive before its session."""
+    """Monthly sessions, orders and conversion; an order may arrive before its session.
+
+    The stream keeps each session's start time and order count; the monthly
+    figures are summed from the latest per-session rows on read, leaving out
+    sessions whose session row has not arrived yet.
+    """
     sessions = _tagged(read_stream(spark, root, SESSIONS, **read), "s", SID).select(
         SID, "kind", "rec_key", F.col("created_at").alias("session_at")
     )
@@ -128,15 +133,16 @@ def monthly_conversion(spark: SparkSession, root: str, **read) -> Pipeline:
 
     def per_month(state: DataFrame) -> DataFrame:
         known = state.where(F.col("session_at").isNotNull())
-        return known.groupBy(calendar_year("session_at").alias("yr"), calendar_month("session_at").alias("mo")).agg(
-            F.count(F.lit(1)).alias("sessions"),
-            F.sum("n_orders").cast("bigint").alias("orders"),
+        return (
+            known.groupBy(calendar_year("session_at").alias("yr"), calendar_month("session_at").alias("mo"))
+            .agg(
+                F.count(F.lit(1)).alias("sessions"),
+                F.sum("n_orders").cast("bigint").alias("orders"),
+            )
+            .withColumn("conversion_rate", safe_ratio("orders", "sessions"))
         )
 
-    def finish(df: DataFrame) -> DataFrame:
-        return df.withColumn("conversion_rate", safe_ratio("orders", "sessions"))
-
-    return Pipeline(per_session, "complete", per_month, StreamResult(("yr", "mo"), True, finish))
+    return Pipeline(per_session, StreamResult((SID,), per_month))
 
 
 _SESSION_TAGS = ("created_at", "device_type", "utm_source", "utm_campaign", "http_referer")
@@ -200,7 +206,7 @@ def session_facts(spark: SparkSession, root: str, **read) -> Pipeline:
     def finish(df: DataFrame) -> DataFrame:
         return df.where(F.col("has_session")).select(*FACT_COLUMNS)
 
-    return Pipeline(facts, "update", None, StreamResult((SID,), False, finish))
+    return Pipeline(facts, StreamResult((SID,), finish))
 
 
 def start(pipeline: Pipeline, *, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -210,16 +216,13 @@ def start(pipeline: Pipeline, *, sink: str, checkpoint: str, trigger: dict | Non
     processes everything available and stops.
     """
     stream = pipeline.stream
-    spark = stream.sparkSession
-    per_batch = pipeline.per_batch or _identity
-    out_schema = per_batch(spark.createDataFrame([], stream.schema)).schema
-    changelog.create_log(spark, sink, out_schema)
+    changelog.create_log(stream.sparkSession, sink, stream.schema)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        changelog.append_batch(per_batch(batch), sink, batch_id)
+        changelog.append_batch(batch, sink, batch_id)
 
     return (
-        stream.writeStream.outputMode(pipeline.mode)
+        stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
         .trigger(**(trigger or {"availableNow": True}))
@@ -229,9 +232,6 @@ def start(pipeline: Pipeline, *, sink: str, checkpoint: str, trigger: dict | Non
 
 def current_table(spark: SparkSession, pipeline: Pipeline, sink: str) -> DataFrame:
     """The visible result table read from the change log at ``sink``."""
-    per_batch = pipeline.per_batch or _identity
-    schema = per_batch(spark.createDataFrame([], pipeline.stream.schema)).schema
-    log = changelog.read_log(spark, sink, schema)
+    log = changelog.read_log(spark, sink, pipeline.stream.schema)
     keys: Sequence[str] = pipeline.result.keys
-    current = changelog.latest_snapshot(log, keys) if pipeline.result.snapshot else changelog.latest_per_key(log, keys)
-    return pipeline.result.finish(current)
+    return pipeline.result.finish(changelog.latest_per_key(log, keys))
