@@ -211,10 +211,11 @@ def landing_bounce_by_channel(sessions: DataFrame, pageviews: DataFrame) -> Data
     return _landing_bounce_by(sessions, pageviews, channel_label().alias("channel"))
 
 
-def approx_page_sessions_monthly(pageviews: DataFrame, *, relative_sd: float = 0.01) -> DataFrame:
+def approx_page_sessions_monthly(pageviews: DataFrame, *, lg_config_k: int = 14) -> DataFrame:
     """Exact distinct views and estimated distinct sessions per (year, month, URL).
 
-    Session counts use mergeable HyperLogLog++ sketches, so no session ids
+    Session counts use mergeable HLL sketches (``hll_sketch_agg``; ``lg_config_k``
+    14 gives about 0.8% relative standard error), so no session ids
     are shuffled for them. Repeated view rows are dropped first (a shuffle by
     view id) so the exact view count is a plain count: an exact distinct in
     the same aggregation would make Spark keep one sketch per view id.
@@ -224,7 +225,7 @@ def approx_page_sessions_monthly(pageviews: DataFrame, *, relative_sd: float = 0
         .groupBy(calendar_year().alias("yr"), calendar_month().alias("mo"), URL)
         .agg(
             F.count(F.lit(1)).alias("pageviews"),
-            F.approx_count_distinct(SID, relative_sd).cast("double").alias("sessions"),
+            F.hll_sketch_estimate(F.hll_sketch_agg(SID, lg_config_k)).cast("double").alias("sessions"),
         )
         .orderBy("yr", "mo", URL)
     )

@@ -372,18 +372,21 @@ def period_session_report(sessions: DataFrame, orders: DataFrame | None, *, grai
     ).orderBy("yr", "period", "device_type")
 
 
-def approx_monthly_visitors(sessions: DataFrame, *, relative_sd: float = 0.01) -> DataFrame:
+def approx_monthly_visitors(sessions: DataFrame, *, lg_config_k: int = 14) -> DataFrame:
     """Exact sessions and estimated distinct visitors per (year, month, device).
 
-    The estimate is a HyperLogLog++ sketch merged across partitions, so the
-    distinct-visitor count never needs a shuffle of visitor ids; with the
-    default 1% relative standard deviation, estimates stay well within 5%.
+    The estimate is an HLL sketch (``hll_sketch_agg``) merged across
+    partitions, so the distinct-visitor count never needs a shuffle of visitor
+    ids. With ``lg_config_k`` 14 the relative standard error is about 0.8%.
+    A task's partial sketch stays sparse (small) while it has seen few
+    visitors of a group, so the shuffle carries little more than the ids
+    seen; a dense fixed-size buffer per group and task would not.
     """
     return (
         sessions.groupBy(calendar_year().alias("yr"), calendar_month().alias("mo"), "device_type")
         .agg(
             F.count(F.lit(1)).alias("sessions"),
-            F.approx_count_distinct("user_id", relative_sd).cast("double").alias("visitors"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("user_id", lg_config_k)).cast("double").alias("visitors"),
         )
         .orderBy("yr", "mo", "device_type")
     )
