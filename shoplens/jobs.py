@@ -122,6 +122,10 @@ def repeat_visitor_conversion(spark: SparkSession, root: str) -> DataFrame:
     return traffic.repeat_visitor_conversion(t.sessions, t.orders)
 
 
+def weekly_search_portfolio(spark: SparkSession, root: str) -> DataFrame:
+    return traffic.weekly_search_portfolio(_tables(spark, root).sessions)
+
+
 def repeat_visit_gap(spark: SparkSession, root: str) -> DataFrame:
     return traffic.repeat_visit_gap(_tables(spark, root).sessions)
 

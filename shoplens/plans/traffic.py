@@ -156,6 +156,42 @@ def weekly_sessions_by_device(
     )
 
 
+def weekly_search_portfolio(
+    sessions: DataFrame, *, sources: Sequence[str] = ("gsearch", "bsearch"), devices: Sequence[str] = ("desktop", "mobile")
+) -> DataFrame:
+    """Weekly nonbrand paid-search sessions per source and device, with the second source's share of the first.
+
+    For each Sunday-first week over the whole history: one session count per
+    (source, device), e.g. ``gsearch_desktop_sessions``, and per device
+    ``bsearch_pct_of_gsearch_desktop``, the second source's sessions over
+    the first's (NULL in a week without sessions of the first). A week is
+    labelled with the earliest date of its nonbrand sessions from either
+    source. It shows whether the second engine keeps pace with the first on
+    each device, which bid changes for one engine should be judged against.
+    One aggregation over the sessions, no join.
+    """
+    first, second = sources
+    nonbrand = tag_is("utm_campaign", "nonbrand") & (tag_is("utm_source", first) | tag_is("utm_source", second))
+    cells: list[Column] = []
+    shares: list[Column] = []
+    for device in devices:
+        on_device = F.col("device_type") == device
+        for source in sources:
+            cells.append(count_sessions(tag_is("utm_source", source) & on_device, f"{source}_{device}_sessions"))
+        shares.append(
+            safe_ratio(f"{second}_{device}_sessions", f"{first}_{device}_sessions").alias(
+                f"{second}_pct_of_{first}_{device}"
+            )
+        )
+    weekly = (
+        sessions.where(nonbrand)
+        .groupBy(calendar_year().alias("yr"), sunday_week().alias("wk"))
+        .agg(F.min(F.to_date(CREATED)).alias("week_start_date"), *cells)
+    )
+    ordered = [c for device in devices for c in (f"{first}_{device}_sessions", f"{second}_{device}_sessions")]
+    return weekly.select("yr", "wk", "week_start_date", *ordered, *shares).orderBy("yr", "wk").drop("yr", "wk")
+
+
 def _monthly(facts: DataFrame, *aggs: Column) -> DataFrame:
     return facts.groupBy(calendar_year().alias("yr"), calendar_month().alias("mo")).agg(*aggs).orderBy("yr", "mo")
 
