@@ -126,6 +126,11 @@ def weekly_search_portfolio(spark: SparkSession, root: str) -> DataFrame:
     return traffic.weekly_search_portfolio(_tables(spark, root).sessions)
 
 
+def first_order_lag(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return traffic.first_order_lag(t.sessions, t.orders)
+
+
 def repeat_visit_gap(spark: SparkSession, root: str) -> DataFrame:
     return traffic.repeat_visit_gap(_tables(spark, root).sessions)
 

@@ -490,3 +490,44 @@ def repeat_visit_gap(sessions: DataFrame) -> DataFrame:
         )
         .orderBy("first_channel", "second_channel")
     )
+
+
+def first_order_lag(sessions: DataFrame, orders: DataFrame) -> DataFrame:
+    """Visitors by the channel of their first session: how many ever order, and how many days it takes.
+
+    A visitor's first session is their lowest session id and their first
+    order their lowest order id. Days are calendar days from the first
+    session's date to the first order's date; they are NULL for visitors who
+    never ordered, so the day columns describe buyers only. Visitors known
+    only from orders are left out. Both sides are per-visitor aggregations,
+    reduced map-side before their shuffle, joined one row to one row.
+    """
+    first_visit = sessions.groupBy("user_id").agg(
+        F.min_by(F.struct(F.to_date(CREATED).alias("day"), channel_label().alias("channel")), SID).alias("first")
+    )
+    first_order = orders.groupBy("user_id").agg(F.min_by(F.to_date(CREATED), "order_id").alias("order_day"))
+    lags = first_visit.join(first_order, "user_id", "left").select(
+        F.col("first.channel").alias("first_channel"),
+        F.col("order_day").isNotNull().alias("bought"),
+        F.datediff("order_day", "first.day").alias("days"),
+    )
+    return (
+        lags.groupBy("first_channel")
+        .agg(
+            F.count(F.lit(1)).alias("visitors"),
+            F.count_if("bought").alias("buyers"),
+            F.avg("days").alias("avg_days_to_first_order"),
+            F.min("days").alias("min_days_to_first_order"),
+            F.max("days").alias("max_days_to_first_order"),
+        )
+        .select(
+            "first_channel",
+            "visitors",
+            "buyers",
+            safe_ratio("buyers", "visitors").alias("buyer_rate"),
+            "avg_days_to_first_order",
+            "min_days_to_first_order",
+            "max_days_to_first_order",
+        )
+        .orderBy("first_channel")
+    )

@@ -90,6 +90,7 @@ HOT_QUERIES = [
     "cross_sell_trend",
     "monthly_product_revenue",
     "repeat_visit_gap",
+    "first_order_lag",
     "landing_bounce_by_device",
     "landing_bounce_by_channel",
     "cross_sell_margin",
