@@ -125,7 +125,8 @@ def monthly_conversion(spark: SparkSession, root: str, **read) -> Pipeline:
     orders = _tagged(read_stream(spark, root, ORDERS, **read), "o", "order_id").select(
         SID, "kind", "rec_key", F.lit(None).cast("timestamp_ntz").alias("session_at")
     )
-    rows = sessions.unionByName(orders).dropDuplicates(["kind", "rec_key"])
+    # A repeated session row cannot change a maximum, so only orders need de-duplication state.
+    rows = sessions.unionByName(orders.dropDuplicates(["kind", "rec_key"]))
     per_session = rows.groupBy(SID).agg(
         F.max("session_at").alias("session_at"),
         F.count_if(F.col("kind") == "o").alias("n_orders"),
@@ -173,8 +174,10 @@ FACT_COLUMNS = (
 def session_facts(spark: SparkSession, root: str, **read) -> Pipeline:
     """The session facts table, upserted per changed session from the three streams.
 
-    Sessions, views and orders are tagged and unioned, de-duplicated by
-    (kind, key), and aggregated per session in one stateful aggregation.
+    Sessions, views and orders are tagged and unioned and aggregated per
+    session in one stateful aggregation. Views and orders are de-duplicated
+    by (kind, key) first; session rows feed only maxima, which a repeated row
+    cannot change, so they need no de-duplication state.
     Distinct URLs are a set per session (a session views few distinct pages),
     so no per-(session, URL) de-duplication state is needed.
     """
@@ -189,7 +192,7 @@ def session_facts(spark: SparkSession, root: str, **read) -> Pipeline:
     sessions = tagged_rows(read_stream(spark, root, SESSIONS, **read), "s", SID, **{c: c for c in _SESSION_TAGS})
     views = tagged_rows(read_stream(spark, root, PAGEVIEWS, **read), "v", VID, view_id=VID, pageview_url=URL)
     orders = tagged_rows(read_stream(spark, root, ORDERS, **read), "o", "order_id", price_usd="price_usd")
-    rows = sessions.unionByName(views).unionByName(orders).dropDuplicates(["kind", "rec_key"])
+    rows = sessions.unionByName(views.unionByName(orders).dropDuplicates(["kind", "rec_key"]))
     is_view, is_order = F.col("kind") == "v", F.col("kind") == "o"
     facts = rows.groupBy(SID).agg(
         F.max(F.col("kind") == "s").alias("has_session"),
