@@ -94,6 +94,8 @@ def session_rollup(
     the session; sessions without a passing view get a NULL
     ``first_pageview_id``, for the caller to drop.
     """
+    if url_count:
+        return _rollup_by_url(pageviews, landing_where, last_id, landing_time, view_count, flags or {})
     source = pageviews
     if view_count and url_count:
         # Two exact distinct counts would make Spark copy every row once per
@@ -125,6 +127,51 @@ def session_rollup(
     return source.groupBy(SID).agg(*aggs)
 
 
+def _rollup_by_url(
+    pageviews: DataFrame,
+    landing_where: Column | None,
+    last_id: bool,
+    landing_time: bool,
+    view_count: bool,
+    flags: Mapping[str, str | Iterable[str]],
+) -> DataFrame:
+    """``session_rollup`` when distinct URLs are counted: first per (session, URL), then per session.
+
+    The first level holds only fixed-width values (ids, counts, a time), so
+    it is a hash aggregation over every view, reduced map-side; the landing
+    URL (a string ``min_by``) is chosen in the second level, over one row
+    per distinct URL of a session. A session's first view is the first view
+    of one of its URLs, so the results equal a one-level roll-up.
+    """
+    source = pageviews
+    if view_count:
+        kept = [SID, URL, *(["created_at"] if landing_time else [])]
+        if landing_where is not None:
+            kept.append(landing_where.alias("_passes"))
+            landing_where = F.col("_passes")
+        source = distinct_views(pageviews, kept)
+    order_key = F.col(VID) if landing_where is None else F.when(landing_where, F.col(VID))
+    per_url = [F.min(order_key).alias("_first")]
+    if landing_time:
+        per_url.append(F.min_by("created_at", order_key).alias("_first_at"))
+    if last_id:
+        per_url.append(F.max(VID).alias("_last"))
+    if view_count:
+        per_url.append(F.count(F.lit(1)).alias("_views"))
+    by_url = source.groupBy(SID, URL).agg(*per_url)
+    aggs = [F.min("_first").alias("first_pageview_id"), F.min_by(URL, "_first").alias("landing_page")]
+    if landing_time:
+        aggs.append(F.min_by("_first_at", "_first").alias("landing_at"))
+    if last_id:
+        aggs.append(F.max("_last").alias("last_pageview_id"))
+    if view_count:
+        aggs.append(F.sum("_views").alias("pageviews"))
+    aggs.append(F.count(URL).alias("distinct_urls"))
+    for name, urls in flags.items():
+        aggs.append(F.max(step_flag(urls)).cast("int").alias(name))
+    return by_url.groupBy(SID).agg(*aggs)
+
+
 def session_step_flags(pageviews: DataFrame, flags: Mapping[str, str | Iterable[str]]) -> DataFrame:
     """``website_session_id`` and one 0/1 "ever saw" column per flag."""
     return pageviews.groupBy(SID).agg(
