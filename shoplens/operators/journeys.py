@@ -81,7 +81,13 @@ def session_rollup(
     url_count: bool = False,
     flags: Mapping[str, str | Iterable[str]] | None = None,
 ) -> DataFrame:
-    """One row per session seen in ``pageviews``, in a single aggregation.
+    """One row per session seen in ``pageviews``.
+
+    Without counts this is a single aggregation per session. Counting
+    distinct URLs or views adds a first level per (session, URL) or per view
+    that holds only ids, counts and times, so the level over every view is a
+    hash aggregation; repeated view rows are dropped first when both are
+    counted, so no two exact distinct counts (an ``Expand``) are planned.
 
     Columns: ``website_session_id, first_pageview_id, landing_page`` and on
     request ``landing_at`` (the landing view's ``created_at``),
@@ -96,17 +102,8 @@ def session_rollup(
     """
     if url_count:
         return _rollup_by_url(pageviews, landing_where, last_id, landing_time, view_count, flags or {})
-    source = pageviews
-    if view_count and url_count:
-        # Two exact distinct counts would make Spark copy every row once per
-        # count (Expand). Dropping repeated view rows first (a shuffle by view
-        # id, which no session can skew) leaves one distinct count. The landing
-        # filter is evaluated before, so only the columns used are kept.
-        kept = [SID, URL, *(["created_at"] if landing_time else [])]
-        if landing_where is not None:
-            kept.append(landing_where.alias("_passes"))
-            landing_where = F.col("_passes")
-        source = distinct_views(pageviews, kept)
+    if view_count:
+        return _rollup_by_view(pageviews, landing_where, last_id, landing_time, flags or {})
     order_key = F.col(VID) if landing_where is None else F.when(landing_where, F.col(VID))
     aggs = [
         F.min(order_key).alias("first_pageview_id"),
@@ -116,15 +113,9 @@ def session_rollup(
         aggs.append(F.min_by("created_at", order_key).alias("landing_at"))
     if last_id:
         aggs.append(F.max(VID).alias("last_pageview_id"))
-    if view_count and url_count:
-        aggs += [F.count(F.lit(1)).alias("pageviews"), F.count_distinct(URL).alias("distinct_urls")]
-    elif view_count:
-        aggs.append(F.count_distinct(VID).alias("pageviews"))
-    elif url_count:
-        aggs.append(F.count_distinct(URL).alias("distinct_urls"))
     for name, urls in (flags or {}).items():
         aggs.append(F.max(step_flag(urls)).cast("int").alias(name))
-    return source.groupBy(SID).agg(*aggs)
+    return pageviews.groupBy(SID).agg(*aggs)
 
 
 def _rollup_by_url(
@@ -145,6 +136,9 @@ def _rollup_by_url(
     """
     source = pageviews
     if view_count:
+        # Repeated view rows are dropped first (a shuffle by view id, which no
+        # session can skew); the landing filter is evaluated before, so only
+        # the columns used are kept.
         kept = [SID, URL, *(["created_at"] if landing_time else [])]
         if landing_where is not None:
             kept.append(landing_where.alias("_passes"))
@@ -172,6 +166,37 @@ def _rollup_by_url(
     return by_url.groupBy(SID).agg(*aggs)
 
 
+def _rollup_by_view(
+    pageviews: DataFrame,
+    landing_where: Column | None,
+    last_id: bool,
+    landing_time: bool,
+    flags: Mapping[str, str | Iterable[str]],
+) -> DataFrame:
+    """``session_rollup`` when distinct views are counted: first per view, then per session.
+
+    Grouping by (session, view id, URL) keeps one row per view (repeated rows
+    are copies) with fixed-width values only, so this level is a hash
+    aggregation; the landing URL (a string ``min_by``) is chosen in the
+    per-session level. This is the same two shuffles that an exact distinct
+    count plans, with one sort-based level instead of two.
+    """
+    order_key = F.col(VID) if landing_where is None else F.when(landing_where, F.col(VID))
+    per_view = [F.min(order_key).alias("_first")]
+    if landing_time:
+        per_view.append(F.min_by("created_at", order_key).alias("_first_at"))
+    views = pageviews.groupBy(SID, VID, URL).agg(*per_view)
+    aggs = [F.min("_first").alias("first_pageview_id"), F.min_by(URL, "_first").alias("landing_page")]
+    if landing_time:
+        aggs.append(F.min_by("_first_at", "_first").alias("landing_at"))
+    if last_id:
+        aggs.append(F.max(VID).alias("last_pageview_id"))
+    aggs.append(F.count(VID).alias("pageviews"))
+    for name, urls in flags.items():
+        aggs.append(F.max(step_flag(urls)).cast("int").alias(name))
+    return views.groupBy(SID).agg(*aggs)
+
+
 def session_step_flags(pageviews: DataFrame, flags: Mapping[str, str | Iterable[str]]) -> DataFrame:
     """``website_session_id`` and one 0/1 "ever saw" column per flag."""
     return pageviews.groupBy(SID).agg(
