@@ -152,3 +152,28 @@ def test_empty_inputs_still_give_one_row(spark):
     assert rows(experiments.page_first_seen(shop.pageviews)) == [(None, None, None)]
     assert rows(experiments.incremental_orders(shop.sessions, shop.pageviews, shop.orders)) == [(None, None, None, 0, None)]
     assert rows(experiments.billing_test_value(shop.pageviews, shop.orders)) == [(None, None, None, 0, None)]
+
+
+def test_search_portfolio_share_is_null_without_first_engine_sessions(spark):
+    schema = "website_session_id long, created_at timestamp_ntz, utm_source string, utm_campaign string, device_type string"
+    rows = [
+        # Week of Sunday 2013-01-06: gsearch and bsearch on desktop, tags padded and in mixed case.
+        (1, dt.datetime(2013, 1, 7, 9), "gsearch", "nonbrand", "desktop"),
+        (2, dt.datetime(2013, 1, 8, 9), " GSearch", "NonBrand ", "desktop"),
+        (3, dt.datetime(2013, 1, 9, 9), "bsearch", "nonbrand", "desktop"),
+        (4, dt.datetime(2013, 1, 9, 10), "bsearch", "brand", "desktop"),
+        (5, dt.datetime(2013, 1, 10, 9), "socialbook", "nonbrand", "mobile"),
+        # Week of Sunday 2013-01-13: only bsearch on mobile.
+        (6, dt.datetime(2013, 1, 14, 9), "bsearch", "nonbrand", "mobile"),
+        # New Year splits the week of Sunday 2012-12-30 in two.
+        (7, dt.datetime(2012, 12, 31, 9), "gsearch", "nonbrand", "mobile"),
+        (8, dt.datetime(2013, 1, 1, 9), "gsearch", "nonbrand", "mobile"),
+    ]
+    sessions = spark.createDataFrame(rows, schema)
+    got = [tuple(r) for r in traffic.weekly_search_portfolio(sessions).collect()]
+    assert got == [
+        (dt.date(2012, 12, 31), 0, 0, 1, 0, None, 0.0),
+        (dt.date(2013, 1, 1), 0, 0, 1, 0, None, 0.0),
+        (dt.date(2013, 1, 7), 2, 1, 0, 0, 0.5, None),
+        (dt.date(2013, 1, 14), 0, 0, 0, 1, None, None),
+    ]
