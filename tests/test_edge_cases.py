@@ -177,3 +177,40 @@ def test_search_portfolio_share_is_null_without_first_engine_sessions(spark):
         (dt.date(2013, 1, 7), 2, 1, 0, 0, 0.5, None),
         (dt.date(2013, 1, 14), 0, 0, 0, 1, None, None),
     ]
+
+
+def test_visitor_reports_follow_lowest_ids(spark):
+    schema = (
+        "website_session_id long, created_at timestamp_ntz, user_id long, "
+        "utm_source string, utm_campaign string, http_referer string"
+    )
+    sessions = spark.createDataFrame(
+        [
+            # Visitor 1: nonbrand, then organic late on the next calendar day (1 day).
+            (10, dt.datetime(2013, 3, 1, 23, 50), 1, "gsearch", "nonbrand", "https://www.gsearch.com"),
+            (11, dt.datetime(2013, 3, 2, 0, 10), 1, None, None, "https://www.gsearch.com"),
+            (12, dt.datetime(2013, 3, 20), 1, None, None, None),
+            # Visitor 2: one direct session, never back.
+            (20, dt.datetime(2013, 3, 5), 2, None, None, None),
+            # Visitor 3: nonbrand, back 9 days later by direct type-in.
+            (30, dt.datetime(2013, 3, 1), 3, "bsearch", "NONBRAND", None),
+            (31, dt.datetime(2013, 3, 10), 3, None, None, None),
+        ],
+        schema,
+    )
+    gaps = [tuple(r) for r in traffic.repeat_visit_gap(sessions).collect()]
+    assert gaps == [
+        ("direct_type_in", None, 1, None, None, None),
+        ("paid_nonbrand", "direct_type_in", 1, 9.0, 9, 9),
+        ("paid_nonbrand", "organic_search", 1, 1.0, 1, 1),
+    ]
+    orders = spark.createDataFrame(
+        [(100, dt.datetime(2013, 3, 4), 1), (101, dt.datetime(2013, 3, 3), 1), (300, dt.datetime(2013, 3, 1, 8), 3)],
+        "order_id long, created_at timestamp_ntz, user_id long",
+    )
+    lags = [tuple(r) for r in traffic.first_order_lag(sessions, orders).collect()]
+    # Visitor 1's first order is the lowest id (100, 3 days after the first session), not the earliest time.
+    assert lags == [
+        ("direct_type_in", 1, 0, 0.0, None, None, None),
+        ("paid_nonbrand", 2, 2, 1.0, 1.5, 0, 3),
+    ]
