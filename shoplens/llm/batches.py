@@ -22,7 +22,11 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
     Python objects made from a slice then stay small however long the texts are.
     """
     for batch in batches:
-        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+        values = batch.column(column)
+        if pa.types.is_integer(values.type):
+            sizes = np.full(len(values), 8)
+        else:
+            sizes = pc.fill_null(pc.binary_length(values), 0).to_numpy(zero_copy_only=False)
         part = np.cumsum(sizes, dtype=np.int64) // size
         starts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), batch.num_rows]
         for start, end in zip(starts, starts[1:]):

@@ -2,8 +2,8 @@
 
 Texts repeat their words, so the ``tokenizers`` library encodes each piece of
 white space plus word once and a bounded cache answers the rest. The byte-level
-split never joins a word to the white space after it, so the ids of the pieces
-in a row are the ids of the text.
+split never joins a word to the white space or punctuation after it, so the ids
+of the pieces in a row are the ids of the text.
 """
 
 from __future__ import annotations
@@ -17,7 +17,10 @@ from tokenizers import Tokenizer
 
 #: Unicode's white space, as the tokenizer's own split pattern takes it.
 WHITE_SPACE = r" \t\n\v\f\r\x85\xa0  -     　"
-PIECE = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+#: A plain word, else all up to the next white space: neither shares a token with what follows.
+PIECE = re.compile(
+    rf"[{WHITE_SPACE}]*[A-Za-zÀ-ÖØ-öø-ÿ]++(?!\w)|[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+"
+)
 
 
 class ByteBpe:
@@ -34,15 +37,16 @@ class ByteBpe:
         self.bytes_of = np.zeros(max(sizes) + 1, np.int64)
         self.bytes_of[list(sizes)] = list(sizes.values())
 
-    def encode(self, text: str) -> bytes:
-        pieces = PIECE.findall(text)
-        try:
-            return b"".join([self.cache[piece] for piece in pieces])
-        except KeyError:
-            new = self._encode_pieces({piece for piece in pieces if piece not in self.cache})
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text. What the cache lacks goes to the library in one call."""
+        cut = [PIECE.findall(text) for text in texts]
+        lacking = set().union(*cut).difference(self.cache)
+        new = self._encode_pieces(lacking) if lacking else {}
         if len(self.cache) < self.cache_size:
             self.cache.update(new)
-        return b"".join([new[piece] if piece in new else self.cache[piece] for piece in pieces])
+            new = {}
+        find = self.cache.__getitem__ if not new else lambda piece: self.cache.get(piece) or new[piece]
+        return [b"".join(map(find, pieces)) for pieces in cut]
 
     def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         """Words after a space are encoded as one text, and its ids dealt out by their bytes."""

@@ -2,17 +2,18 @@
 
 Every 23-bit word is within three bits of exactly one of the code's 4,096
 codewords. A fingerprint is cut into three segments, each a word of the code
-with a leading 0 or two. Of ``d`` differing bits, some two segments hold at most
-``2 d / 3``. Halfway between the two fingerprints, on those segments, lies a word
-that both reach by flipping half of these bits; it decodes to one pair of
-codeword indices. So a fingerprint's keys are the indices that its segments and
-their near neighbours decode to: fingerprints in reach share one for certain.
+with a leading 0 or two. Halfway between two fingerprints that differ in up to
+four bits lies a third that both reach by flipping up to two. Two flips leave at
+least one of three segments as it is, so few combinations of neighbours arise:
+a fingerprint's keys are the triples of codeword indices that its segments decode
+to with no, one or two bits flipped. Fingerprints in reach of each other share
+such a triple for certain, others hardly ever: a triple has 36 bits.
 """
 
 from __future__ import annotations
 
 from functools import lru_cache
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -37,18 +38,19 @@ def keys(fingerprints: np.ndarray, distance: int = 4) -> tuple[np.ndarray, np.nd
     """``(row, key)`` arrays: fingerprints at most ``distance`` bits apart (up to 4) share a key."""
     if not 0 <= distance <= 4:
         raise ValueError("the keys cover distances from 0 to 4")
-    values = fingerprints.astype("<i8").view("<u8")
-    flips = (2 * distance // 3 + 1) // 2
-    rows, found = [], []
-    decoded = []  # of each segment: the index of the word itself, then of its one-bit neighbours
+    values, flips = fingerprints.astype("<i8").view("<u8"), (distance + 1) // 2
+    indices: list[list[np.ndarray]] = []  # of each segment, by the number of flipped bits
     for first, width in SEGMENTS:
         word = (values >> np.uint64(first) & np.uint64((1 << width) - 1)).astype(np.int64)
-        near = [word, *(word ^ (1 << bit) for bit in range(width if flips else 0))]
-        decoded.append(np.stack([nearest_codeword()[w] for w in near], axis=1).astype(np.int64))
-    for pair, (a, b) in enumerate(combinations(range(3), 2)):
-        both = np.concatenate([decoded[a] << 12 | decoded[b][:, :1], decoded[a][:, :1] << 12 | decoded[b][:, 1:]], axis=1)
-        both = np.sort(both, axis=1)
-        new = np.concatenate([np.ones((len(both), 1), bool), both[:, 1:] != both[:, :-1]], axis=1)
-        rows.append(np.nonzero(new)[0])
-        found.append(both[new] | pair << 24)
-    return np.concatenate(rows), np.concatenate(found)
+        masks = [[sum(1 << bit for bit in bits) for bits in combinations(range(width), n)] for n in range(flips + 1)]
+        indices.append([nearest_codeword()[word[:, None] ^ np.array(mask)].astype(np.int64) for mask in masks])
+    triples = []
+    for i, j, k in product(range(flips + 1), repeat=3):
+        if i + j + k <= flips:
+            a, b, c = indices[0][i], indices[1][j], indices[2][k]
+            both = a[:, :, None] << 24 | b[:, None, :] << 12
+            triples.append((both[:, :, :, None] | c[:, None, None, :]).reshape(len(values), -1))
+    found = np.sort(np.concatenate(triples, axis=1), axis=1)
+    new = np.ones(found.shape, bool)
+    new[:, 1:] = found[:, 1:] != found[:, :-1]
+    return np.nonzero(new)[0], found[new]

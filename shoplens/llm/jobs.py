@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from shoplens.llm.exact_duplicates import exact_duplicates
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.packing import pack
+from shoplens.llm.sentence_pieces import encode_and_decode
+from shoplens.llm.storage import new_folder
+from shoplens.llm.token_files import read_tokens, write_tokens
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -44,3 +47,23 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """Which document stays for each document, how many share its text, and the text's digest."""
     return exact_duplicates(_documents(spark, root)).withColumnRenamed("digest", "text_sha256")
+
+
+def token_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """Write all documents as token files, read them back and list where each document lies."""
+    path = new_folder(spark, "token_files")
+    write_tokens(_documents(spark, root), _tokenizer("byte_bpe_50k.json"), path, end_id=0)
+    size = (F.octet_length("ids") / 4).cast("long")
+    return read_tokens(spark, path).select("doc_id", "start", size.alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def sentence_piece_digests(spark: SparkSession, root: str) -> DataFrame:
+    """Encode and decode all documents with a SentencePiece vocabulary and sum up ids and texts."""
+    encoded = encode_and_decode(_documents(spark, root), _tokenizer("piece_bpe_32k.model"))
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "corrected",
+    )

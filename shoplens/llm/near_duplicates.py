@@ -1,7 +1,7 @@
 """Groups of near duplicates: documents whose SimHash fingerprints differ in a few bits.
 
 Equal fingerprints are one node, so copies cost nothing. Each distinct
-fingerprint gets some 29 keys from the Golay code (:mod:`shoplens.llm.golay`);
+fingerprint gets some 120 keys from the Golay code (:mod:`shoplens.llm.golay`);
 fingerprints in reach of each other share one. Rows that share a key are
 compared, and only links that connect something new are kept, so a crowd of
 similar texts adds about one link for each member instead of every pair. A key
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.llm import golay
-from shoplens.llm.batches import id_and_text
+from shoplens.llm.batches import id_and_text, slices
 from shoplens.llm.components import connected_components
 from shoplens.llm.fingerprints import add_fingerprints
 from shoplens.llm.storage import stored
@@ -35,7 +35,7 @@ BLOCK = 1024
 
 
 def _add_keys(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in slices(batches, "fingerprint", 1 << 15):
         prints = batch.column("fingerprint").to_numpy()
         rows, keys = golay.keys(prints, distance)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(prints[rows])], ["key", "fingerprint"])
@@ -95,10 +95,10 @@ def links_between(prints: DataFrame, distance: int, block: int = BLOCK) -> DataF
     blocks = F.ceil(F.col("size") / block).cast("long")
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
     others = F.filter(F.sequence(F.lit(0).cast("long"), blocks - 1), lambda other: (other != own) | (blocks == 1))
-    # A group is a key of 26 bits and two of its blocks, the smaller first, with 18 bits each.
+    # A group is a key of 36 bits and two of its blocks, the smaller first, with 14 bits each.
     groups = F.transform(
         others,
-        lambda other: F.shiftleft("key", 36) + F.shiftleft(F.least(own, other), 18) + F.greatest(own, other),
+        lambda other: F.shiftleft("key", 28) + F.shiftleft(F.least(own, other), 14) + F.greatest(own, other),
     )
     return (
         keyed.join(sizes, "key")

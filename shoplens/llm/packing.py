@@ -50,7 +50,7 @@ def tokenised(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> Data
         part, end = TaskContext.get().partitionId(), np.array([end_id], "<u4").tobytes()
         bpe, fulls, tails = byte_bpe(tokenizer), 0, [0] * length
         for batch in slices(batches):
-            ids = [bpe.encode(text) + end for text in texts(batch)]
+            ids = [ids + end for ids in bpe.encode(texts(batch))]
             places = []
             for raw in ids:
                 full, tail = divmod(len(raw) // 4, length)
