@@ -9,15 +9,20 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm import quality, toxicity
 from shoplens.llm.exact_duplicates import exact_duplicates
+from shoplens.llm.labelled import held_out
+from shoplens.llm.licences import licences_of
 from shoplens.llm.near_duplicates import near_duplicates
 from shoplens.llm.packing import pack
+from shoplens.llm.secrets import secrets_of
 from shoplens.llm.sentence_pieces import encode_and_decode
 from shoplens.llm.storage import new_folder
 from shoplens.llm.token_files import read_tokens, write_tokens
+from shoplens.llm.vector_search import nearest_vectors, quantised
 
 
 def _documents(spark: SparkSession, root: str) -> DataFrame:
@@ -67,3 +72,52 @@ def sentence_piece_digests(spark: SparkSession, root: str) -> DataFrame:
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "corrected",
     )
+
+
+def quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """How good each document is by the votes of similar labelled ones; good from 0.3 on."""
+    docs = _documents(spark, root)
+    scores = quality.quality_scores(docs, quality.learn(docs, spark.read.parquet(f"{root}/labels.parquet")))
+    return _decided(scores, 0.3)
+
+
+def toxicity_report(spark: SparkSession, root: str) -> DataFrame:
+    """How toxic each document is; toxic from 0.5 on."""
+    docs = _documents(spark, root)
+    scores = toxicity.toxicity_scores(docs, toxicity.learn(docs, spark.read.parquet(f"{root}/labels.parquet")))
+    return _decided(scores, 0.5)
+
+
+def _decided(scores: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scores.select("doc_id", held_out("doc_id").alias("held_out"), "score", predicted)
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five embeddings with the highest inner product for every 50th embedding, exactly."""
+    vectors = quantised(spark.read.parquet(f"{root}/embeddings.parquet"), scale=256)
+    return nearest_vectors(vectors, lambda vec_id: vec_id % 50 == 0, k=5)
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where each document holds secrets, and how many of each pattern."""
+    found = secrets_of(_documents(spark, root))
+    by_pattern = [_count_of(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")]
+    patterns = F.filter("spans", lambda span: span["kind"].isin("assign", "access", "hex"))
+    return found.select(
+        "doc_id", *by_pattern, F.sha2(_listed(patterns), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans")
+    )
+
+
+def _count_of(kind: str) -> Column:
+    return F.size(F.filter("spans", lambda span: span["kind"] == kind)).cast("long")
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+
+
+def licence_statements(spark: SparkSession, root: str) -> DataFrame:
+    """The licence families that each document names, with the place and the evidence of each statement."""
+    found = licences_of(_documents(spark, root))
+    return found.select("doc_id", F.array_sort(F.array_distinct("licences.family")).alias("families"), "licences")

@@ -31,7 +31,7 @@ from shoplens.llm.components import connected_components
 from shoplens.llm.fingerprints import add_fingerprints
 from shoplens.llm.storage import stored
 
-BLOCK = 1024
+BLOCK = 1024  # fingerprints
 
 
 def _add_keys(batches: Iterator[pa.RecordBatch], distance: int) -> Iterator[pa.RecordBatch]:
@@ -132,3 +132,13 @@ def components_of(prints: DataFrame, distance: int) -> DataFrame:
     )
     smallest = groups.groupBy("root").agg(F.min("lead").alias("component_id"))
     return groups.join(smallest, "root").select("fingerprint", "component_id")
+
+
+def one_of_each_group(docs: DataFrame, *, words: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
+    """The rows of ``docs``, with all columns, whose id is the smallest of their group.
+
+    Rows that share that id all stay, and so does a row without an id if no other in its group has one.
+    """
+    groups = stored(near_duplicates(docs, words=words, distance=distance, seed=seed), "near_duplicates")
+    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("dropped"))
+    return docs.join(others.distinct(), docs["doc_id"].eqNullSafe(others["dropped"]), "left_anti")
