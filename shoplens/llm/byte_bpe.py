@@ -23,22 +23,30 @@ PIECE = re.compile(
 )
 
 
+#: A word that the tokenizer's split pattern leaves whole.
+PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+
+
+def byte_characters() -> dict[int, int]:
+    """The character by which a byte-level vocabulary writes each byte: printable ones as they are, others from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [byte for byte in range(256) if byte not in printable]
+    return {byte: byte for byte in printable} | {byte: 256 + i for i, byte in enumerate(others)}
+
+
 class ByteBpe:
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens around them."""
 
-    def __init__(self, path: str, cache_size: int = 500_000):
+    def __init__(self, path: str, cache_size: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
         self.tokenizer = Tokenizer.from_file(path)
+        self.merge = self.tokenizer.model.tokenize
+        self.characters = byte_characters()
         self.cache_size = cache_size
         self.cache: dict[str, bytes] = {}
-        added = {i: len(token.content.encode()) for i, token in self.tokenizer.get_added_tokens_decoder().items()}
-        # A token of the vocabulary is written with one character for each byte.
-        sizes = {i: len(token) for token, i in self.tokenizer.get_vocab().items()} | added
-        self.bytes_of = np.zeros(max(sizes) + 1, np.int64)
-        self.bytes_of[list(sizes)] = list(sizes.values())
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text. What the cache lacks goes to the library in one call."""
+        """The ids of each text. What the cache lacks goes to the library, each piece once."""
         cut = [PIECE.findall(text) for text in texts]
         lacking = set().union(*cut).difference(self.cache)
         new = self._encode_pieces(lacking) if lacking else {}
@@ -49,18 +57,16 @@ class ByteBpe:
         return [b"".join(map(find, pieces)) for pieces in cut]
 
     def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
-        """Words after a space are encoded as one text, and its ids dealt out by their bytes."""
-        words = [piece for piece in pieces if piece[0] == " " and not piece.isspace()]
-        others = list(pieces.difference(words))
+        """Plain words need no splitting and go straight to the tokenizer's merges."""
+        out, others = {}, []
+        for piece in pieces:
+            if PLAIN_WORD.fullmatch(piece):
+                tokens = self.merge(piece.encode().decode("latin-1").translate(self.characters))
+                out[piece] = np.array([token.id for token in tokens], "<u4").tobytes()
+            else:
+                others.append(piece)
         encoded = self.tokenizer.encode_batch(others, add_special_tokens=False)
-        out = {piece: np.array(e.ids, "<u4").tobytes() for piece, e in zip(others, encoded)}
-        ids = np.array(self.tokenizer.encode("".join(words), add_special_tokens=False).ids, "<u4")
-        raw, start = ids.tobytes(), 0
-        ends = np.cumsum([len(word.encode()) for word in words])
-        for word, end in zip(words, (4 * np.searchsorted(np.cumsum(self.bytes_of[ids]), ends) + 4).tolist()):
-            out[word] = raw[start:end]
-            start = end
-        return out
+        return out | {piece: np.array(e.ids, "<u4").tobytes() for piece, e in zip(others, encoded)}
 
 
 @lru_cache(maxsize=1)
