@@ -33,7 +33,7 @@ FOUND_ARROW = pa.struct([(name, pa.int64()) for name in ("query_id", "vec_id", "
 def quantised(vectors: DataFrame, vector: str = "embedding", scale: int = 256) -> DataFrame:
     """``vec_id, vector``: each component times ``scale``, rounded down; faulty vectors are left out."""
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
-    rows = vectors.where(F.col("vec_id").isNotNull() & sound).select(
+    rows = vectors.where(F.col("vec_id").isNotNull() & (F.size(vector) > 0) & sound).select(
         "vec_id", F.transform(vector, lambda x: F.floor(F.lit(scale) * x.cast("double"))).alias("vector")
     )
     usual = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
@@ -41,7 +41,8 @@ def quantised(vectors: DataFrame, vector: str = "embedding", scale: int = 256) -
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
-    return np.array(column.to_pylist(), np.int64).reshape(len(column), -1)
+    rows = np.array(column.to_pylist(), np.int64)
+    return rows.reshape(len(rows), -1) if len(rows) else rows.reshape(0, 0)
 
 
 def _top(scores: np.ndarray, ids: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
