@@ -44,8 +44,8 @@ def at(moment: str) -> Column:
 
 
 def clean_tag(c: str | Column) -> Column:
-    """A campaign tag as reported: trimmed of surrounding spaces and lower-cased."""
-    return F.lower(F.trim(col_of(c)))
+    """A campaign tag as reported: trimmed of surrounding white space (tabs and line breaks too) and lower-cased."""
+    return F.lower(F.trim(col_of(c), F.lit(" \t\n\v\f\r")))
 
 
 def tag_is(c: str | Column, value: str) -> Column:
@@ -109,14 +109,15 @@ def channel_label() -> Column:
 
     Unlike :func:`channel_tests`, whose channels overlap, this gives every
     session exactly one of ``paid_nonbrand``, ``paid_brand``, ``paid_other``
-    (a tagged source with another or no campaign), ``organic_search`` (no
+    (a tagged source with another or no campaign; a campaign without a source
+    was not paid for), ``organic_search`` (no
     source, a referer) and ``direct_type_in`` (neither), for reports that
     follow a visitor from one channel to another.
     """
     source, referer = F.col("utm_source"), F.col("http_referer")
     return (
-        F.when(tag_is("utm_campaign", "nonbrand"), F.lit("paid_nonbrand"))
-        .when(tag_is("utm_campaign", "brand"), F.lit("paid_brand"))
+        F.when(source.isNotNull() & tag_is("utm_campaign", "nonbrand"), F.lit("paid_nonbrand"))
+        .when(source.isNotNull() & tag_is("utm_campaign", "brand"), F.lit("paid_brand"))
         .when(source.isNotNull(), F.lit("paid_other"))
         .when(referer.isNotNull(), F.lit("organic_search"))
         .otherwise(F.lit("direct_type_in"))

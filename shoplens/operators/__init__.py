@@ -6,7 +6,7 @@ from shoplens.operators.journeys import (
     session_rollup,
     session_step_flags,
     step_flag,
-    views_of,
+    of_sessions,
 )
 from shoplens.operators.lift import first_view_id, lift_report
 from shoplens.operators.sessions import (
@@ -31,6 +31,6 @@ __all__ = [
     "session_rollup",
     "session_step_flags",
     "step_flag",
-    "views_of",
+    "of_sessions",
     "with_orders",
 ]

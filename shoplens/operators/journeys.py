@@ -39,16 +39,16 @@ def distinct_views(pageviews: DataFrame, columns: Sequence[str | Column] = (SID,
     return pageviews.select(VID, *columns).distinct()
 
 
-def views_of(pageviews: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The views of the given sessions (all of them, whatever their time).
-
-    Cutting the pageviews down to a cohort *before* rolling them up keeps
-    the per-session aggregation to the cohort's views. Spark broadcasts the
-    session ids only when their measured size is below the broadcast
-    threshold; otherwise it is a shuffle join whose skewed partitions
-    adaptive execution splits.
+def of_sessions(rolled: DataFrame, sessions: DataFrame) -> DataFrame:
+    """The rows of ``rolled`` that belong to the given sessions.
+
+    Meant for views that are already rolled up per session: a hot session then
+    reaches the join as one row. Joining the views first and rolling them up
+    after would bring all views of a session to one task, because adaptive
+    execution splits no join whose partitioning a later aggregation needs. The
+    price is a roll-up of all sessions even for a small cohort.
     """
-    return pageviews.join(sessions.select(SID), SID, "left_semi")
+    return rolled.join(sessions.select(SID), SID, "left_semi")
 
 
 def landings(pageviews: DataFrame, where: Column | None = None) -> DataFrame:
@@ -59,9 +59,11 @@ def landings(pageviews: DataFrame, where: Column | None = None) -> DataFrame:
     the Parquet scan.
     """
     views = pageviews if where is None else pageviews.where(where)
-    return views.groupBy(SID).agg(
-        F.min(VID).alias("first_pageview_id"),
-        F.min_by(URL, VID).alias("landing_page"),
+    # The lowest id per URL first: picking a string straight from the views would sort them all.
+    by_url = views.groupBy(SID, URL).agg(F.min(VID).alias("_first"))
+    return by_url.groupBy(SID).agg(
+        F.min("_first").alias("first_pageview_id"),
+        F.min_by(URL, "_first").alias("landing_page"),
     )
 
 
@@ -79,19 +81,21 @@ def session_rollup(
     landing_time: bool = False,
     view_count: bool = False,
     url_count: bool = False,
+    one_view: bool = False,
     flags: Mapping[str, str | Iterable[str]] | None = None,
 ) -> DataFrame:
     """One row per session seen in ``pageviews``.
 
-    Without counts this is a single aggregation per session. Counting
-    distinct URLs or views adds a first level per (session, URL) or per view
-    that holds only ids, counts and times, so the level over every view is a
-    hash aggregation; repeated view rows are dropped first when both are
-    counted, so no two exact distinct counts (an ``Expand``) are planned.
+    A first level per (session, URL), or per view when only views are counted,
+    holds only ids, counts and times, so the level over every view is a hash
+    aggregation; repeated view rows are dropped first when URLs and views are
+    both counted, so no two exact distinct counts (an ``Expand``) are planned.
 
     Columns: ``website_session_id, first_pageview_id, landing_page`` and on
     request ``landing_at`` (the landing view's ``created_at``),
-    ``last_pageview_id``, ``pageviews`` (distinct view ids),
+    ``last_pageview_id``, ``pageviews`` (distinct view ids), ``one_view``
+    (whether the lowest and highest view id are the same, which repeated rows
+    cannot change and which needs no count),
     ``distinct_urls`` and one 0/1 column per entry of ``flags`` (whether any
     view hit one of its URLs, in any order).
 
@@ -100,22 +104,10 @@ def session_rollup(
     the session; sessions without a passing view get a NULL
     ``first_pageview_id``, for the caller to drop.
     """
-    if url_count:
-        return _rollup_by_url(pageviews, landing_where, last_id, landing_time, view_count, flags or {})
-    if view_count:
+    if view_count and not url_count and not one_view:
         return _rollup_by_view(pageviews, landing_where, last_id, landing_time, flags or {})
-    order_key = F.col(VID) if landing_where is None else F.when(landing_where, F.col(VID))
-    aggs = [
-        F.min(order_key).alias("first_pageview_id"),
-        F.min_by(URL, order_key).alias("landing_page"),
-    ]
-    if landing_time:
-        aggs.append(F.min_by("created_at", order_key).alias("landing_at"))
-    if last_id:
-        aggs.append(F.max(VID).alias("last_pageview_id"))
-    for name, urls in (flags or {}).items():
-        aggs.append(F.max(step_flag(urls)).cast("int").alias(name))
-    return pageviews.groupBy(SID).agg(*aggs)
+    rolled = _rollup_by_url(pageviews, landing_where, last_id, landing_time, view_count, one_view, flags or {})
+    return rolled if url_count else rolled.drop("distinct_urls")
 
 
 def _rollup_by_url(
@@ -124,9 +116,10 @@ def _rollup_by_url(
     last_id: bool,
     landing_time: bool,
     view_count: bool,
+    one_view: bool,
     flags: Mapping[str, str | Iterable[str]],
 ) -> DataFrame:
-    """``session_rollup`` when distinct URLs are counted: first per (session, URL), then per session.
+    """``session_rollup`` in two levels: first per (session, URL), then per session.
 
     The first level holds only fixed-width values (ids, counts, a time), so
     it is a hash aggregation over every view, reduced map-side; the landing
@@ -148,8 +141,10 @@ def _rollup_by_url(
     per_url = [F.min(order_key).alias("_first")]
     if landing_time:
         per_url.append(F.min_by("created_at", order_key).alias("_first_at"))
-    if last_id:
+    if last_id or one_view:
         per_url.append(F.max(VID).alias("_last"))
+    if one_view:
+        per_url.append(F.min(VID).alias("_lowest"))
     if view_count:
         per_url.append(F.count(F.lit(1)).alias("_views"))
     by_url = source.groupBy(SID, URL).agg(*per_url)
@@ -158,6 +153,8 @@ def _rollup_by_url(
         aggs.append(F.min_by("_first_at", "_first").alias("landing_at"))
     if last_id:
         aggs.append(F.max("_last").alias("last_pageview_id"))
+    if one_view:
+        aggs.append((F.min("_lowest") == F.max("_last")).alias("one_view"))
     if view_count:
         aggs.append(F.sum("_views").alias("pageviews"))
     aggs.append(F.count(URL).alias("distinct_urls"))

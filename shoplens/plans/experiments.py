@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions import LANDING_TEST_PAGES, at, gsearch_nonbrand, safe_ratio, url_in
-from shoplens.operators import first_view_id, landings, left_join_skew_safe, lift_report, orders_per_session, views_of
+from shoplens.operators import first_view_id, landings, left_join_skew_safe, lift_report, of_sessions, orders_per_session
 
 SID = "website_session_id"
 VID = "website_pageview_id"
@@ -61,7 +61,7 @@ def landing_test_sessions(
     """
     cutoff = first_view_id(pageviews, test_page)
     members = _gn_before(sessions, before, cohort).select(SID)
-    landed = landings(views_of(pageviews, members), F.col(VID) >= cutoff)
+    landed = of_sessions(landings(pageviews, F.col(VID) >= cutoff), members)
     return landed.where(url_in("landing_page", pages)).select(SID, "landing_page")
 
 

@@ -26,11 +26,10 @@ from shoplens.functions import (
 )
 from shoplens.operators import (
     distinct_views,
-    left_join_skew_safe,
     orders_per_session,
     session_rollup,
     step_flag,
-    views_of,
+    of_sessions,
 )
 from shoplens.operators import session_step_flags as per_session_flags
 
@@ -95,12 +94,15 @@ def pageview_step_flags(
     """Every distinct view of the cohort's sessions with a 0/1 column per page.
 
     A cohort session without views keeps one all-zero row with NULL view
-    columns. Views are first cut down to the cohort with a semi-join (a skewed
-    session is split by adaptive execution), then de-duplicated by view id.
+    columns. Views are de-duplicated first, by a shuffle that no session can
+    skew; nothing after the semi-join needs a session's views together, so
+    adaptive execution can split a hot session there.
     """
     members = _window_cohort(sessions, after, before, cohort)
-    views = distinct_views(views_of(pageviews, members), (SID, URL))
-    return left_join_skew_safe(members, views, SID).select(
+    views = of_sessions(distinct_views(pageviews, (SID, URL)), members).select(SID, VID, URL)
+    silent = members.join(pageviews.select(SID).distinct(), SID, "left_anti")
+    missing = [F.lit(None).cast(views.schema[name].dataType).alias(name) for name in (VID, URL)]
+    return views.unionByName(silent.select(SID, *missing)).select(
         SID, VID, URL, *[step_flag(urls).alias(name) for name, urls in flags.items()]
     )
 
@@ -121,7 +123,7 @@ def session_step_flags(
 
 def _flags_for(members: DataFrame, pageviews: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     """Cohort sessions with their flags; sessions without views get all zeros."""
-    joined = members.join(per_session_flags(views_of(pageviews, members), flags), SID, "left")
+    joined = members.join(of_sessions(per_session_flags(pageviews, flags), members), SID, "left")
     return joined.select(SID, *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in flags])
 
 
@@ -143,7 +145,7 @@ def funnel_clickthrough(
 ) -> DataFrame:
     """One row of step-to-step clickthrough rates for cohort sessions that have views."""
     members = _window_cohort(sessions, after, before, cohort)
-    seen = per_session_flags(views_of(pageviews, members), _STEP_FLAGS)
+    seen = of_sessions(per_session_flags(pageviews, _STEP_FLAGS), members)
     counts = seen.agg(F.count(F.lit(1)).alias("n0"), *[F.sum(n).alias(n) for n in STEP_COUNTS])
     return counts.select(*_rates({n: n for n in STEP_COUNTS}, "n0"))
 

@@ -27,7 +27,7 @@ from shoplens.functions import (
     sunday_week,
     url_in,
 )
-from shoplens.operators import distinct_views, first_view_id, landings, session_rollup, views_of
+from shoplens.operators import distinct_views, first_view_id, landings, of_sessions, session_rollup
 
 SID = "website_session_id"
 VID = "website_pageview_id"
@@ -118,13 +118,13 @@ def landing_bounce_test(
     """
     cutoff = first_view_id(pageviews, test_page)
     members = sessions.where(_before(before) & (gsearch_nonbrand() if cohort is None else cohort)).select(SID)
-    rolled = session_rollup(views_of(pageviews, members), landing_where=F.col(VID) > cutoff, view_count=True)
+    rolled = of_sessions(session_rollup(pageviews, landing_where=F.col(VID) > cutoff, one_view=True), members)
     landed = rolled.where(url_in("landing_page", pages))
     return (
         landed.groupBy("landing_page")
         .agg(
             F.count(F.lit(1)).alias("total_sessions"),
-            F.count_if(F.col("pageviews") == 1).alias("bounce_sessions"),
+            F.count_if(F.col("one_view")).alias("bounce_sessions"),
         )
         .withColumn("bounce_rate", safe_ratio("bounce_sessions", "total_sessions"))
         .orderBy("landing_page")
@@ -148,7 +148,7 @@ def weekly_landing_trend(
     control, variant = pages
     window = (F.col("created_at") >= at(start)) & (F.col("created_at") < at(end))
     members = sessions.where(window & (gsearch_nonbrand() if cohort is None else cohort)).select(SID)
-    landed = session_rollup(views_of(pageviews, members), landing_time=True, view_count=True).where(
+    landed = of_sessions(session_rollup(pageviews, landing_time=True, one_view=True), members).where(
         url_in("landing_page", pages)
     )
     return (
@@ -157,7 +157,7 @@ def weekly_landing_trend(
             F.min(F.to_date("landing_at")).alias("week_start_date"),
             F.count_if(F.col("landing_page") == control).alias("home_sessions"),
             F.count_if(F.col("landing_page") == variant).alias("lander_sessions"),
-            safe_ratio(F.count_if(F.col("pageviews") == 1), F.count(F.lit(1))).alias("bounce_rate"),
+            safe_ratio(F.count_if(F.col("one_view")), F.count(F.lit(1))).alias("bounce_rate"),
         )
         .orderBy("yr", "wk")
         .drop("yr", "wk")
@@ -166,12 +166,12 @@ def weekly_landing_trend(
 
 def monthly_landing_bounce(pageviews: DataFrame) -> DataFrame:
     """Monthly landings and one-pageview bounce rate per landing URL, over all views."""
-    landed = session_rollup(pageviews, landing_time=True, view_count=True)
+    landed = session_rollup(pageviews, landing_time=True, one_view=True)
     return (
         landed.groupBy(calendar_year("landing_at").alias("yr"), calendar_month("landing_at").alias("mo"), "landing_page")
         .agg(
             F.count(F.lit(1)).alias("sessions"),
-            F.count_if(F.col("pageviews") == 1).alias("bounced_sessions"),
+            F.count_if(F.col("one_view")).alias("bounced_sessions"),
         )
         .withColumn("bounce_rate", safe_ratio("bounced_sessions", "sessions"))
         .orderBy("yr", "mo", "landing_page")
@@ -186,7 +186,7 @@ def _landing_bounce_by(sessions: DataFrame, pageviews: DataFrame, segment: Colum
     side. Views of a session missing from ``website_sessions`` keep a NULL
     segment, so the landings add up to those of ``monthly_landing_bounce``.
     """
-    landed = session_rollup(pageviews, view_count=True)
+    landed = session_rollup(pageviews, one_view=True)
     segments = sessions.select(SID, segment)
     key = segments.columns[1]
     return (
@@ -194,7 +194,7 @@ def _landing_bounce_by(sessions: DataFrame, pageviews: DataFrame, segment: Colum
         .groupBy("landing_page", key)
         .agg(
             F.count(F.lit(1)).alias("sessions"),
-            F.count_if(F.col("pageviews") == 1).alias("bounced_sessions"),
+            F.count_if(F.col("one_view")).alias("bounced_sessions"),
         )
         .withColumn("bounce_rate", safe_ratio("bounced_sessions", "sessions"))
         .orderBy("landing_page", key)

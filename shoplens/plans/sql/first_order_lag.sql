@@ -1,8 +1,8 @@
 -- Visitors by the channel label of their first session, how many ever order and the calendar days to the first order.
 WITH tagged AS (
     SELECT user_id, CAST(created_at AS DATE) AS day,
-           CASE WHEN lower(trim(utm_campaign)) = 'nonbrand' THEN 'paid_nonbrand'
-                WHEN lower(trim(utm_campaign)) = 'brand' THEN 'paid_brand'
+           CASE WHEN utm_source IS NOT NULL AND lower(trim(utm_campaign)) = 'nonbrand' THEN 'paid_nonbrand'
+                WHEN utm_source IS NOT NULL AND lower(trim(utm_campaign)) = 'brand' THEN 'paid_brand'
                 WHEN utm_source IS NOT NULL THEN 'paid_other'
                 WHEN http_referer IS NOT NULL THEN 'organic_search'
                 ELSE 'direct_type_in' END AS channel,

@@ -15,8 +15,8 @@ WITH first_view AS (
 )
 SELECT d.landing_page,
        CASE WHEN s.website_session_id IS NULL THEN NULL
-            WHEN lower(trim(s.utm_campaign)) = 'nonbrand' THEN 'paid_nonbrand'
-            WHEN lower(trim(s.utm_campaign)) = 'brand' THEN 'paid_brand'
+            WHEN s.utm_source IS NOT NULL AND lower(trim(s.utm_campaign)) = 'nonbrand' THEN 'paid_nonbrand'
+            WHEN s.utm_source IS NOT NULL AND lower(trim(s.utm_campaign)) = 'brand' THEN 'paid_brand'
             WHEN s.utm_source IS NOT NULL THEN 'paid_other'
             WHEN s.http_referer IS NOT NULL THEN 'organic_search'
             ELSE 'direct_type_in' END AS channel,

@@ -1,15 +1,14 @@
 """Writing result tables.
 
 Each write goes to a new folder ``<root>/<name>/run=<run id>`` and the
-catalog table ``<database>.<name>`` is then pointed at it. A rerun therefore
+catalog view ``<database>.<name>`` is then replaced by one over it. A rerun therefore
 replaces what the table shows without appending to it, and without deleting
 or overwriting files in place: a reader of the previous version is never cut
 off mid-read, and a failed run leaves the previous table intact. Old run
 folders are left for the storage's retention policy.
 
 The default root is the folder the cluster names in ``spark.checkpoint.dir``,
-the shared storage every executor can reach (the SQL warehouse folder if that
-is unset).
+the shared storage every executor can reach.
 """
 
 from __future__ import annotations
@@ -24,12 +23,8 @@ from pyspark.sql import functions as F
 
 
 def shared_root(spark: SparkSession) -> str:
-    """The cluster's shared folder: ``spark.checkpoint.dir``, else the SQL warehouse folder."""
-    folder = (
-        spark.conf.get("spark.checkpoint.dir", None)
-        or spark.sparkContext.getCheckpointDir()
-        or spark.conf.get("spark.sql.warehouse.dir", None)
-    )
+    """The cluster's shared folder, ``spark.checkpoint.dir``."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError("spark.checkpoint.dir is not set: name a folder shared by the cluster")
     return folder.rstrip("/")
@@ -53,18 +48,18 @@ class ResultStore:
         return f"{self.root}/{name}/run={self.run_id}"
 
     def write(self, df: DataFrame, name: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as result ``name`` of this run and point the table ``<database>.<name>`` at it."""
+        """Write ``df`` as result ``name`` of this run and point the view ``<database>.<name>`` at it.
+
+        The view is replaced in one statement: readers see the previous result or the new one.
+        """
         location = self.location(name)
         writer = df.write.format("parquet").mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(location)
-        table = f"{self.database}.{name}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {table}")
-        self.spark.catalog.createTable(table, path=location, source="parquet")
-        if partition_by:
-            self.spark.sql(f"MSCK REPAIR TABLE {table}")
-        return self.spark.table(table)
+        view = f"{self.database}.{name}"
+        self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{location}`")
+        return self.spark.table(view)
 
     def write_all(self, results: Mapping[str, DataFrame], *, parallel_jobs: int = 4) -> dict[str, DataFrame]:
         """Write several independent results, submitting up to ``parallel_jobs`` Spark jobs at once.
