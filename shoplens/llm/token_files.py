@@ -16,6 +16,7 @@ Every block decodes on its own. A null text counts as empty and holds the end id
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,14 +31,14 @@ from shoplens.llm.byte_bpe import byte_bpe
 from shoplens.llm.huffman import Coder, code_lengths
 from shoplens.llm.storage import stored
 
-BLOCK_BYTES = 1 << 20  # of 32-bit ids; a longer document is a block of its own
+BLOCK_BYTES = 1 << 20  # of ids on the way there; a longer document is a block of its own
 
 
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
     """How often each id occurs in a task's rows."""
     counts = np.zeros(0, np.int64)
     for batch in slices(batches, "ids", 1 << 23):
-        more = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), "<u4"), minlength=len(counts))
+        more = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(counts))
         more[: len(counts)] += counts
         counts = more
     found = np.flatnonzero(counts)
@@ -47,17 +48,20 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, *, end_id: int = 0) -> None:
     """Encode each text with the tokenizer file, add ``end_id`` and write the corpus to the new folder ``path``."""
     doc_id = docs.schema["doc_id"]
+    # Two bytes hold an id of most vocabularies: half of what is written and shuffled on the way.
+    kind = "<u2" if max(end_id + 1, byte_bpe(tokenizer).tokenizer.get_vocab_size()) <= 1 << 16 else "<u4"
     with_ids = StructType([doc_id, StructField("ids", BinaryType())])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end = np.array([end_id], "<u4").tobytes()
         for batch in slices(batches):
-            ids = [ids + end for ids in byte_bpe(tokenizer).encode(texts(batch))]
+            encoded = byte_bpe(tokenizer).encode(texts(batch))
+            ids = [np.frombuffer(ids + end, "<u4").astype(kind).tobytes() for ids in encoded]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
     tokens = stored(id_and_text(docs).mapInArrow(encode, with_ids), "tokens")
     # As many rows as the vocabulary has ids, whatever the corpus.
-    counts = tokens.mapInArrow(_count, "token long, count long").groupBy("token").agg(F.sum("count").alias("count")).collect()
+    counts = tokens.mapInArrow(partial(_count, kind=kind), "token long, count long").groupBy("token").agg(F.sum("count").alias("count")).collect()
     by_token = np.zeros(max((row["token"] for row in counts), default=0) + 1, np.int64)
     for row in counts:
         by_token[row["token"]] = row["count"]
@@ -72,8 +76,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, path: str, *, end_id: int = 0)
         part, coder, first = TaskContext.get().partitionId(), Coder(lengths), 0
         for block, batch in enumerate(slices(batches, "ids", BLOCK_BYTES)):
             ids = batch.column("ids").to_pylist()
-            sizes = [len(raw) // 4 for raw in ids]
-            bits, stretches = coder.encode(np.frombuffer(b"".join(ids), "<u4"))
+            sizes = [len(raw) // np.dtype(kind).itemsize for raw in ids]
+            bits, stretches = coder.encode(np.frombuffer(b"".join(ids), kind))
             row = [part], [block], [first], [batch.column("doc_id").to_pylist()], [sizes], [stretches], [bits]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(value, field.type) for value, field in zip(row, to_arrow_schema(schema))],
