@@ -52,9 +52,10 @@ def _strip(sql: str) -> str:
 
 
 def reference_sql_names() -> list[str]:
-    """Names of all analyses that have a SQL statement."""
+    """Names of all analyses that have a SQL statement; a study has one if all its results do."""
     from shoplens.plans.studies import RESULT_NAMES
 
     folder = resources.files(__package__).joinpath("sql")
     files = [p.name[: -len(".sql")] for p in folder.iterdir() if p.name.endswith(".sql")]
-    return sorted([*files, *RESULT_NAMES])
+    with_statement = {*files, *_VARIANTS}
+    return sorted([*files, *(study for study, results in RESULT_NAMES.items() if with_statement.issuperset(results))])

@@ -65,3 +65,9 @@ def test_results_derived_from_written_tables_equal_the_standalone_reports(spark,
         written = spark.table(f"derived.{name}")
         assert written.columns == standalone.columns, name
         assert _sorted_rows(written) == _sorted_rows(standalone), name
+
+
+def test_page_study_lists_every_result(spark, data_dir):
+    manifest = _rows(jobs.page_funnel_study(spark, f"{data_dir}/sf0.001"))
+    assert set(manifest) == set(studies.RESULT_NAMES["page_funnel_study"])
+    assert manifest["bounce_rate"] == manifest["funnel_clickthrough"] == 1
