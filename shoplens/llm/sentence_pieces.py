@@ -2,19 +2,22 @@
 
 The encoder keeps an agenda of adjacent symbol pairs that form a piece of the
 vocabulary and always joins the pair with the best score, the leftmost first.
-No piece of such a vocabulary goes on after a word into the next space, so
-words are encoded on their own and remembered. Each Arrow batch is checked
-against the ``sentencepiece`` library: should a text ever differ, the library's
-ids stand and the row says so.
+No piece of such a vocabulary goes on from a word into the punctuation or space
+after it, so words are encoded on their own and remembered. The new words of a
+batch are merged side by side; very long ones, those after several spaces and
+those with characters beyond the vocabulary are merged alone. Each Arrow batch is checked against the
+``sentencepiece`` library: should a text ever differ, the library's ids stand and
+the row says so.
 """
 
 from __future__ import annotations
 
 import heapq
 import re
+import sys
+from collections import ChainMap
 from collections.abc import Iterator
 from functools import lru_cache, partial
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +29,12 @@ from sentencepiece import SentencePieceProcessor
 from shoplens.llm.batches import id_and_text, slices, texts
 
 SPACE = "▁"
-WORD = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+#: Spaces and a plain word, or punctuation, or else all up to the next space.
+WORD = re.compile(rf"{SPACE}*[{LETTERS}]++(?!\w)|{SPACE}*(?:[^\w{SPACE}]|_)++|{SPACE}*[^{SPACE}]+|{SPACE}+")
+#: Where ``WORD`` may cut a text: no piece may hold such a place.
+CUT = re.compile(rf"[^{SPACE}]{SPACE}|[{LETTERS}]\W|(?:[^\w{SPACE}]|_)[^\W_]")
+LONGEST = 24  # characters of a word that is merged beside others
 
 
 class MergeEncoder:
@@ -39,22 +47,89 @@ class MergeEncoder:
             if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))
         ]
         self.pieces = {model.id_to_piece(i): (-model.get_score(i), i) for i in plain}
-        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces):
+        if any(map(CUT.search, self.pieces)):
             raise ValueError("pieces of this vocabulary reach across words")
         self.bytes = {i: model.piece_to_id(f"<0x{i:02X}>") for i in range(256)}
-        self.cache: dict[str, tuple[int, ...]] = {}
+        self.cache: dict[str, bytes] = {}
         self.cache_size = cache_size
-
-    def encode(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self._remembered, WORD.findall(self.library.normalize(text)))))
-
-    def _remembered(self, word: str) -> tuple[int, ...]:
-        ids = self.cache.get(word)
-        if ids is None:
-            ids = tuple(self.merge(word))
-            if len(self.cache) < self.cache_size:
-                self.cache[word] = ids
-        return ids
+        self._rank_pieces()
+
+    def _rank_pieces(self) -> None:
+        """Number the pieces by score, and list which two make which: ``makes`` for the sorted keys ``pairs``."""
+        ranked = sorted(self.pieces, key=self.pieces.__getitem__)
+        rank = {piece: i for i, piece in enumerate(ranked)}
+        self.none = len(ranked)
+        self.known = {piece for piece in ranked if len(piece) == 1}
+        self.ids = np.array([self.pieces[piece][1] for piece in ranked], "<i4")
+        self.rank_of_character = np.full(sys.maxunicode + 1, self.none)
+        for character in self.known:
+            self.rank_of_character[ord(character)] = rank[character]
+        pairs = {
+            rank[piece[:i]] * (self.none + 1) + rank[piece[i:]]: rank[piece]
+            for piece in ranked
+            for i in range(1, len(piece))
+            if piece[:i] in rank and piece[i:] in rank
+        }
+        self.pairs = np.array([*sorted(pairs), (self.none + 1) ** 2])
+        self.makes = np.array([*(pairs[pair] for pair in sorted(pairs)), self.none])
+        # Among equal scores the leftmost pair comes first, which ranks cannot tell. Runs of spaces have such scores.
+        scores = [self.pieces[piece][0] for piece in ranked if len(piece) > 1 and 2 * SPACE not in piece]
+        self.side_by_side = len(set(scores)) == len(scores)
+
+    def encode(self, rows: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian 32-bit integers."""
+        cut = [WORD.findall(self.library.normalize(text)) for text in rows]
+        new = self._merge_words(set().union(*cut).difference(self.cache))
+        if len(self.cache) < self.cache_size:
+            self.cache.update(new)
+            find = self.cache.__getitem__
+        else:
+            find = ChainMap(new, self.cache).__getitem__ if new else self.cache.__getitem__
+        return [b"".join(map(find, words)) for words in cut]
+
+    def _merge_words(self, words: set[str]) -> dict[str, bytes]:
+        out, plain = {}, []
+        for word in words:
+            if self.side_by_side and len(word) <= LONGEST and 2 * SPACE not in word and self.known.issuperset(word):
+                plain.append(word)
+            else:
+                out[word] = np.fromiter(self.merge(word), "<i4").tobytes()
+        plain.sort(key=len)
+        for i in range(0, len(plain), 4096):
+            out |= self.merge_side_by_side(plain[i : i + 4096])
+        return out
+
+    def _made_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        pair = left * (self.none + 1) + right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.makes[at], self.none)
+
+    def merge_side_by_side(self, words: list[str]) -> dict[str, bytes]:
+        """Join the best pair of each word, then the next best, in all words at once.
+
+        Every word has a row of symbols with an empty place at both ends. The agenda holds, for each
+        symbol, the piece that it makes with the one after it.
+        """
+        letters = np.array(words).view(np.uint32).reshape(len(words), -1)
+        symbols = np.pad(self.rank_of_character[letters], ((0, 0), (1, 1)), constant_values=self.none).ravel()
+        width, place = letters.shape[1] + 2, np.arange(len(symbols))
+        before, after = place - 1, place + 1
+        agenda = np.append(self._made_of(symbols[:-1], symbols[1:]), self.none)
+        open_ = np.arange(len(words))
+        while len(open_):
+            left = open_ * width + agenda.reshape(-1, width)[open_].argmin(axis=1)
+            more = agenda[left] < self.none
+            open_, left = open_[more], left[more]
+            right = after[left]
+            symbols[left], symbols[right], agenda[right] = agenda[left], self.none, self.none
+            after[left] = after[right]
+            before[after[left]] = left
+            agenda[left] = self._made_of(symbols[left], symbols[after[left]])
+            agenda[before[left]] = self._made_of(symbols[before[left]], symbols[left])
+        used = symbols < self.none
+        ids = self.ids[symbols[used]].tobytes()
+        ends = 4 * np.cumsum(used.reshape(-1, width).sum(axis=1))
+        return {word: ids[a:b] for word, a, b in zip(words, [0, *ends.tolist()], ends.tolist())}
 
     def merge(self, word: str) -> Iterator[int]:
         """Join pairs in the order of their scores until no two neighbours form a piece."""
@@ -97,11 +172,13 @@ def _encode(batches: Iterator[pa.RecordBatch], model: str, schema: StructType) -
     encoder = merge_encoder(model)
     for batch in slices(batches, size=1 << 20):
         rows = texts(batch)
-        own, expected = [encoder.encode(text) for text in rows], encoder.library.encode(rows, num_threads=1)
+        own = encoder.encode(rows)
+        expected = [np.array(ids, "<i4").tobytes() for ids in encoder.library.encode(rows, num_threads=1)]
         differs = [a != b for a, b in zip(own, expected)]
-        offsets = np.cumsum([0, *map(len, expected)])
-        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(list(chain.from_iterable(expected if any(differs) else own)), pa.int32()))
-        decoded = pa.array(encoder.library.decode(expected if any(differs) else own, num_threads=1), pa.string())
+        chosen = [np.frombuffer(b if differ else a, "<i4") for a, b, differ in zip(own, expected, differs)]
+        offsets = np.cumsum([0, *map(len, chosen)])
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(chosen)))
+        decoded = pa.array(encoder.library.decode([ids.tolist() for ids in chosen], num_threads=1), pa.string())
         columns = [batch.column("doc_id"), ids, decoded, pa.array(differs)]
         arrow = to_arrow_schema(schema)
         yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)
