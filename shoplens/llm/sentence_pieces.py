@@ -31,9 +31,9 @@ from shoplens.llm.batches import id_and_text, slices, texts
 SPACE = "▁"
 LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: Spaces and a plain word, or punctuation, or else all up to the next space.
-WORD = re.compile(rf"{SPACE}*[{LETTERS}]++(?!\w)|{SPACE}*(?:[^\w{SPACE}]|_)++|{SPACE}*[^{SPACE}]+|{SPACE}+")
+WORD = re.compile(rf"{SPACE}*+(?:[{LETTERS}]++(?!\w)|[^\w{SPACE}]++(?!_)|[^{SPACE}]+)|{SPACE}+")
 #: Where ``WORD`` may cut a text: no piece may hold such a place.
-CUT = re.compile(rf"[^{SPACE}]{SPACE}|[{LETTERS}]\W|(?:[^\w{SPACE}]|_)[^\W_]")
+CUT = re.compile(rf"[^{SPACE}]{SPACE}|[{LETTERS}]\W|[^\w{SPACE}][^\W_]")
 LONGEST = 24  # characters of a word that is merged beside others
 
 
@@ -172,13 +172,14 @@ def _encode(batches: Iterator[pa.RecordBatch], model: str, schema: StructType) -
     encoder = merge_encoder(model)
     for batch in slices(batches, size=1 << 20):
         rows = texts(batch)
-        own = encoder.encode(rows)
-        expected = [np.array(ids, "<i4").tobytes() for ids in encoder.library.encode(rows, num_threads=1)]
-        differs = [a != b for a, b in zip(own, expected)]
-        chosen = [np.frombuffer(b if differ else a, "<i4") for a, b, differ in zip(own, expected, differs)]
-        offsets = np.cumsum([0, *map(len, chosen)])
-        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.concatenate(chosen)))
-        decoded = pa.array(encoder.library.decode([ids.tolist() for ids in chosen], num_threads=1), pa.string())
+        raw, expected = encoder.encode(rows), encoder.library.encode(rows, num_threads=1)
+        found = [np.frombuffer(ids, "<i4").tolist() for ids in raw]
+        differs = [a != b for a, b in zip(found, expected)]
+        for i in np.flatnonzero(differs).tolist():
+            found[i], raw[i] = expected[i], np.array(expected[i], "<i4").tobytes()
+        offsets = np.cumsum([0, *map(len, found)])
+        ids = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(raw), "<i4")))
+        decoded = pa.array(encoder.library.decode(found, num_threads=1), pa.string())
         columns = [batch.column("doc_id"), ids, decoded, pa.array(differs)]
         arrow = to_arrow_schema(schema)
         yield pa.RecordBatch.from_arrays([c.cast(f.type) for c, f in zip(columns, arrow)], schema=arrow)
