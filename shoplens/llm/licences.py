@@ -115,10 +115,10 @@ class LicenceClassifier:
     def classify(self, paragraph: str) -> tuple[str, float, float] | None:
         """Family, probability and similarity to its closest statement; None for no known licence.
 
-        A long paragraph is judged by the stretches around its telling words.
+        A paragraph of more than 25 words is judged by the stretches around its telling words.
         """
         words, best = WORD.findall(paragraph.lower()), None
-        places = [0] if len(words) <= 40 else [i for i, word in enumerate(words) if ANCHOR.match(word) or word == "public"]
+        places = [0] if len(words) <= 25 else [i for i, word in enumerate(words) if ANCHOR.match(word) or word == "public"]
         for place in places:
             stretch = words[max(0, place - 15) : place + 25]
             share = self.probabilities(stretch)

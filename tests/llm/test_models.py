@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from shoplens.llm import quality, toxicity
 from shoplens.llm.labelled import held_out
-from shoplens.llm.licences import licences_of
+from shoplens.llm.licences import licence_classifier, licences_of
 from shoplens.llm.vector_search import nearest_vectors, quantised
 
 
@@ -63,6 +64,12 @@ def test_licences(spark):
     assert found[2] == found[3] == []
 
 
+@pytest.mark.parametrize("before", [0, 20, 26, 30, 35, 36, 60])
+def test_licence_after_other_words(before):
+    found = licence_classifier().classify("river " * before + "Released under the MIT License")
+    assert found and found[0] == "MIT"
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     random = np.random.default_rng(2)
     matrix = np.round(random.normal(size=(9000, 6)), 1)
