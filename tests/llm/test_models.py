@@ -67,7 +67,24 @@ def test_licences(spark):
 @pytest.mark.parametrize("before", [0, 20, 26, 30, 35, 36, 60])
 def test_licence_after_other_words(before):
     found = licence_classifier().classify("river " * before + "Released under the MIT License")
-    assert found and found[0] == "MIT"
+    assert [row[0] for row in found] == ["MIT"]
+
+
+@pytest.mark.parametrize(
+    ("text", "families"),
+    [
+        ("Licensed under the Apache License, Version 2.0, or released under the MIT License.", ["Apache-2.0", "MIT"]),
+        ("Licensed under the Apache License, Version 2.0 or the MIT license, at your option.", ["Apache-2.0", "MIT"]),
+        ("SPDX-License-Identifier: (MIT OR Apache-2.0)", ["MIT", "Apache-2.0"]),
+        ("Released under the River License, SPDX-License-Identifier: River-2.0-only", []),
+        ("you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License", ["LGPL"]),
+        ("Released under the MIT License. " + "river " * 50 + "Licensed under CC BY-SA 4.0. " * 2, ["MIT", "CC-BY-SA", "CC-BY-SA"]),
+    ],
+)
+def test_all_licences_of_a_line(text, families):
+    found = licence_classifier().classify(text)
+    assert [row[0] for row in found] == families
+    assert len({row[1:3] for row in found}) == len(families)
 
 
 def test_nearest_vectors_equal_brute_force(spark):
