@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.llm import golay
-from shoplens.llm.batches import id_and_text, slices
+from shoplens.llm.batches import id_and_text, slices, texts
 from shoplens.llm.components import connected_components
-from shoplens.llm.fingerprints import add_fingerprints
+from shoplens.llm.fingerprints import add_fingerprints, fingerprint
 from shoplens.llm.storage import stored
 
 BLOCK = 1024  # fingerprints
@@ -109,6 +109,15 @@ def links_between(prints: DataFrame, distance: int, block: int = BLOCK) -> DataF
     )
 
 
+def _with_fingerprints(batches: Iterator[pa.RecordBatch], words: int, seed: int) -> Iterator[pa.RecordBatch]:
+    """Each whole ``row`` and the ``fingerprint`` of its text."""
+    for batch in batches:
+        rows = pa.RecordBatch.from_struct_array(batch.column("row"))
+        for part in slices([rows]):
+            prints = pa.array([fingerprint(text, words, seed) for text in texts(part)], pa.int64())
+            yield pa.RecordBatch.from_arrays([part.to_struct_array(), prints], ["row", "fingerprint"])
+
+
 def near_duplicates(docs: DataFrame, *, words: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
     """``doc_id, fingerprint, component_id`` of each document.
 
@@ -140,5 +149,11 @@ def one_of_each_group(docs: DataFrame, *, words: int = 4, distance: int = 4, see
     Rows that share that id all stay, and so does a row without an id if no other in its group has one.
     """
     groups = stored(near_duplicates(docs, words=words, distance=distance, seed=seed), "near_duplicates")
-    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("dropped"))
-    return docs.join(others.distinct(), docs["doc_id"].eqNullSafe(others["dropped"]), "left_anti")
+    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    dropped = others.select(F.col("doc_id").alias("dropped"), F.col("fingerprint").alias("dropped_print")).distinct()
+    # Ids may repeat or be missing, so a row is known by its id and its fingerprint together.
+    row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
+    schema = StructType([StructField("row", docs.schema), StructField("fingerprint", LongType())])
+    marked = docs.select(row).mapInArrow(partial(_with_fingerprints, words=words, seed=seed), schema)
+    same = F.col("row.doc_id").eqNullSafe(F.col("dropped")) & (F.col("fingerprint") == F.col("dropped_print"))
+    return marked.join(dropped, same, "left_anti").select("row.*")
