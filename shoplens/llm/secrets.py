@@ -4,7 +4,9 @@ Three patterns find what looks like a secret wherever it stands: a telling name
 followed by a long value, an access key, a long hexadecimal run. Beyond them, the
 text is read as source or configuration syntax: each assignment gives a name and
 literals, directly or through constants assigned before, and a literal that ends
-up under a sensitive name is a secret too, whatever it looks like.
+up under a sensitive name is a secret too if it looks like one. In quotes under the
+most telling names, such as ``password``, it is one whatever it looks like, but for
+stand-ins.
 
 Spans count characters (code points), the end excluded. A null or empty text has
 none.
@@ -64,10 +66,15 @@ def name_score(name: str) -> float:
     return max((SENSITIVE.get(word, 0.0) for word in [*words, *map("".join, zip(words, words[1:]))]), default=0.0)
 
 
-def literal_score(value: str) -> float:
-    """How much a value looks like a secret and not like prose, a number or a stand-in."""
-    if len(value) < 6 or " " in value or PLACEHOLDER.search(value):
+def literal_score(value: str, quoted: bool) -> float:
+    """How much a value looks like a secret and not like prose, a number or a stand-in.
+
+    Short values and those with spaces count in quotes only, and just enough for the most telling names.
+    """
+    if not value.strip() or PLACEHOLDER.search(value):
         return 0.0
+    if len(value) < 6 or " " in value:
+        return 0.48 if quoted else 0.0
     kinds = sum(bool(re.search(kind, value)) for kind in ("[a-z]", "[A-Z]", "[0-9]", "[^A-Za-z0-9]"))
     return min(1.0, 0.25 + 0.25 * kinds + 0.02 * min(len(value), 20) - 0.15)
 
@@ -106,7 +113,8 @@ def find_secrets(text: str) -> list[Span]:
     for name, spans in assigned_literals(text):
         telling = name_score(name)
         for start, end in spans if telling else ():
-            score = telling * literal_score(text[start:end])
+            quoted = text[start - 1 : start] in {'"', "'"} and text[start - 1] == text[end : end + 1]
+            score = telling * literal_score(text[start:end], quoted)
             if score >= THRESHOLD:
                 literals[start, end] = max(score, literals.get((start, end), 0.0))
     found += [
