@@ -85,8 +85,10 @@ STATEMENTS = {
 }
 FAMILIES = ("", *STATEMENTS)  # the empty one is no licence
 
-GAP = re.compile(r"\n+")
-WORD = re.compile(r"([a-z0-9]+)", re.ASCII | re.IGNORECASE)
+#: Between paragraphs: lines that are empty or hold only comment marks.
+GAP = re.compile(r"\n[\W_]*\n")
+#: A word, but for those that mark a comment at the start of a line.
+WORD = re.compile(r"^[ \t@]*(?:dnl|rem)\b|([a-z0-9]+)", re.ASCII | re.IGNORECASE | re.MULTILINE)
 #: What a statement calls its licence.
 NAME = re.compile(r".*\b(?:identifier|under|terms of)(?: the| a)? (.+)")
 JOINING = {"or", "and", "the", "a", "later", "either", "under", "of"}
@@ -101,7 +103,7 @@ def words_of(text: str) -> list[str]:
 
 
 def paragraphs(text: str) -> Iterator[tuple[int, int]]:
-    """Start and end of each paragraph."""
+    """Start and end of each paragraph; a statement may go over its line breaks."""
     start = 0
     for gap in GAP.finditer(text):
         yield start, gap.start()

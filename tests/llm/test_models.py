@@ -87,6 +87,25 @@ def test_all_licences_of_a_line(text, families):
     assert len({row[1:3] for row in found}) == len(families)
 
 
+BSD = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions are met:
+#
+# 1. Keep this list."""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at http://mozilla.org/MPL/2.0/. */"""
+GPL = """dnl This program is free software: you can redistribute it and/or modify
+dnl it under the terms of the GNU General Public License as published by
+dnl the Free Software Foundation, either version 3 of the License, or
+dnl (at your option) any later version."""
+
+
+@pytest.mark.parametrize(("family", "notice"), [("BSD", BSD), ("MPL-2.0", MPL), ("GPL", GPL)])
+def test_licence_notices_with_line_breaks(spark, family, notice):
+    docs = spark.createDataFrame([(1, f"A file.\n\n{notice}\n\nMore.")], "doc_id long, text string")
+    assert [found["family"] for found in licences_of(docs).first()["licences"]] == [family]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     random = np.random.default_rng(2)
     matrix = np.round(random.normal(size=(9000, 6)), 1)
