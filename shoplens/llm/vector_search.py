@@ -9,8 +9,9 @@ its neighbours are, and carries that k-th score to all other shards.
 
 Equal scores go to the smaller id. Vectors that are null, hold a null or a
 non-finite component, or differ in size from most take no part, nor do rows
-without an id. Repeated rows are candidates each. A query with fewer candidates
-gets them all; an empty table gives no rows.
+without an id. Repeated rows are candidates each, but one query; rows that share
+an id and differ in their vectors are a query each, with ranks of its own. A query
+with fewer candidates gets them all; an empty table gives no rows.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from pyspark.sql import functions as F
 from shoplens.llm.storage import stored
 
 SHARD, BLOCK, PIVOTS = 8192, 128, 64
-FOUND = "query_id: long, vec_id: long, score: long"
-FOUND_ARROW = pa.struct([(name, pa.int64()) for name in ("query_id", "vec_id", "score")])
+FOUND = "query: long, query_id: long, vec_id: long, score: long"
+FOUND_ARROW = pa.struct([(name, pa.int64()) for name in ("query", "query_id", "vec_id", "score")])
 
 
 def quantised(vectors: DataFrame, vector: str = "embedding", scale: int = 256) -> DataFrame:
@@ -74,11 +75,13 @@ class Shard:
         return scores, ids
 
 
-def _rows(query_ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+def _rows(home: int, query_ids: np.ndarray, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    """What the queries of shard ``home`` found; ``query`` numbers them over all shards."""
     counts = [len(ids) for _, ids in found]
     scores, ids = ([np.zeros(0), *column] for column in zip(*found)) if found else ([np.zeros(0)],) * 2
-    columns = [np.repeat(query_ids, counts), np.concatenate(ids), np.concatenate(scores)]
-    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], ["query_id", "vec_id", "score"])
+    queries = home * SHARD + np.arange(len(query_ids))
+    columns = [np.repeat(queries, counts), np.repeat(query_ids, counts), np.concatenate(ids), np.concatenate(scores)]
+    return pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], FOUND_ARROW.names)
 
 
 def nearest_vectors(vectors: DataFrame, is_query: Callable[[Column], Column], k: int = 5) -> DataFrame:
@@ -101,11 +104,15 @@ def nearest_vectors(vectors: DataFrame, is_query: Callable[[Column], Column], k:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Shards of rows in order, each with its queries."""
-        part, held, number = TaskContext.get().partitionId(), [], 0
+        part, held, number, last = TaskContext.get().partitionId(), [], 0, None
 
         def shard(rows: pa.Table) -> pa.RecordBatch:
-            ids, asks = rows.column("vec_id").to_numpy(), np.asarray(rows.column("asks"), bool)
-            raw = rows.column("vector").to_pylist()
+            nonlocal last
+            ids, raw = rows.column("vec_id").to_numpy(), rows.column("vector").to_pylist()
+            keys = [last, *zip(ids.tolist(), raw)]
+            last = keys[-1]
+            # Repeated rows follow one another; the first asks for all.
+            asks = np.asarray(rows.column("asks"), bool) & np.array([a != b for a, b in zip(keys, keys[1:])], bool)
             queries = b"".join(v for v, a in zip(raw, asks) if a)
             row = [[part << 32 | number], [ids.tobytes()], [b"".join(raw)], [ids[asks].tobytes()], [queries]]
             return pa.RecordBatch.from_arrays([pa.array(c) for c in row], ["shard", "ids", "vectors", "query_ids", "queries"])
@@ -123,7 +130,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Callable[[Column], Column], k:
     placed = rows.mapInArrow(place, "vec_id long, asks boolean, near long, vector binary")
     shards = stored(
         placed.repartitionByRange("near", "vec_id")
-        .sortWithinPartitions("near", "vec_id")
+        .sortWithinPartitions("near", "vec_id", "vector")
         .mapInArrow(cut, "shard long, ids binary, vectors binary, query_ids binary, queries binary"),
         "vector_shards",
     )
@@ -143,7 +150,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Callable[[Column], Column], k:
                     floors = np.array([scores[-1] if len(scores) == k else -np.inf for scores, _ in found])
                     columns = [pa.array([row[name]]) for name in ("shard", "query_ids", "queries")]
                     columns.append(pa.array([floors.tobytes()]))
-                    columns.append(pa.array([_rows(query_ids, found).to_pylist()], pa.list_(FOUND_ARROW)))
+                    columns.append(pa.array([_rows(row["shard"], query_ids, found).to_pylist()], pa.list_(FOUND_ARROW)))
                     yield pa.RecordBatch.from_arrays(columns, ["home", "asking", "queries", "floors", "found"])
 
     asked = stored(
@@ -160,10 +167,10 @@ def nearest_vectors(vectors: DataFrame, is_query: Callable[[Column], Column], k:
                 shard = Shard(ids, np.frombuffer(row["vectors"], np.int64).reshape(len(ids), -1))
                 queries = np.frombuffer(row["queries"], np.int64).reshape(len(asking), -1).astype(float)
                 found = [shard.search(q, i, k, floor) for q, i, floor in zip(queries, asking.tolist(), floors.tolist())]
-                yield _rows(asking, found)
+                yield _rows(row["home"], asking, found)
 
     # Every block of queries meets every shard: as many rows as pairs of shards, not of vectors.
     pairs = asked.drop("found").crossJoin(shards.select("shard", "ids", "vectors")).where("home != shard")
     found = asked.selectExpr("inline(found)").unionAll(pairs.mapInArrow(search_others, FOUND))
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
+    rank = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -122,3 +122,11 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert {tuple(row) for row in found} == expected
     nothing = quantised(spark.createDataFrame([], "vec_id long, embedding array<float>"))
     assert nearest_vectors(nothing, lambda vec_id: vec_id % 500 == 0).count() == 0
+
+
+def test_repeated_query_rows_are_one_query(spark):
+    rows = [(0, [1.0, 0.0])] * 3 + [(0, [0.0, 1.0])] + [(i, [float(i), float(-i)]) for i in range(1, 8)]
+    vectors = quantised(spark.createDataFrame(rows, "vec_id long, embedding array<float>"), scale=1)
+    found = nearest_vectors(vectors, lambda vec_id: vec_id == 0, k=5).collect()
+    best = [(0, rank, 8 - rank, 8 - rank) for rank in range(1, 6)]
+    assert sorted(tuple(row) for row in found) == sorted(best + [(0, rank, rank, -rank) for rank in range(1, 6)])
