@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import quality, toxicity
+from shoplens.llm.collocations import collocations
 from shoplens.llm.exact_duplicates import exact_duplicates
 from shoplens.llm.labelled import held_out
 from shoplens.llm.licences import licences_of
@@ -22,6 +23,7 @@ from shoplens.llm.secrets import secrets_of
 from shoplens.llm.sentence_pieces import encode_and_decode
 from shoplens.llm.storage import new_folder
 from shoplens.llm.token_files import read_tokens, write_tokens
+from shoplens.llm.url_rules import ALLOW, BLOCK, Rule, judge_urls
 from shoplens.llm.vector_search import nearest_vectors, quantised
 
 
@@ -121,3 +123,22 @@ def licence_statements(spark: SparkSession, root: str) -> DataFrame:
     """The licence families that each document names, with the place and the evidence of each statement."""
     found = licences_of(_documents(spark, root))
     return found.select("doc_id", F.array_sort(F.array_distinct("licences.family")).alias("families"), "licences")
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The 2,000 phrases of each language that stand out most from their parts."""
+    return collocations(_documents(spark, root), minimum=30, covered=80, top=2000)
+
+
+URL_RULES = (
+    Rule(ALLOW, "com", "/"),
+    Rule(BLOCK, "example.com", "/en/"),
+    Rule(ALLOW, "www.example.com", "/en/"),
+    Rule(BLOCK, "net", "/es/"),
+    Rule(BLOCK, "net", "/fr/"),
+)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether to crawl each page, by a short list of rules and by what these imply for other URLs."""
+    return judge_urls(spark.read.parquet(f"{root}/pages.parquet"), URL_RULES)
