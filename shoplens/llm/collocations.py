@@ -1,10 +1,10 @@
 """Phrases that occur far more often than their parts lead one to expect.
 
 Every task counts the phrases of its rows in a trie (:mod:`shoplens.llm.phrase_trie`)
-and lets go of sorted runs. Runs meet by the prefix of their phrases, so each partition
-merges its own share of the phrase space. Only phrases at or above the minimum count go
-on from there: they are cut in two, scored, and dropped where a longer phrase says
-the same.
+and lets go of sorted runs, which compress to a few bytes a phrase. Runs meet by the
+prefix of their phrases, so each partition merges its own share of the phrase space.
+Only phrases at or above the minimum count go on from there: they are cut in two,
+scored, and dropped where a longer phrase says the same.
 
 A null text has no words, and a null language counts as ``und``. Repeated rows count
 each time. An empty table gives an empty result, and columns beside ``lang`` and
@@ -15,7 +15,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
@@ -27,19 +29,30 @@ from shoplens.llm.storage import stored
 
 HELD_PHRASES = 3_000_000  # in the tries of a task
 HELD_WORD_BYTES = 1 << 26
-LONGEST = 4  # words of a phrase
+PACKED_PHRASES = 1 << 16
+#: Part of a sorted run: its phrases as lines and their counts, both compressed.
+RUN = "bucket long, lang string, first string, line_bytes long, size long, phrases binary, counts binary"
 
 
-def _count_phrases(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[pa.RecordBatch]:
-    """Sorted runs of ``lang, phrase, count``. The empty phrase stands for all words of a language."""
+def _count_phrases(batches: Iterator[pa.RecordBatch], buckets: int, held: int) -> Iterator[pa.RecordBatch]:
+    """Sorted runs, cut by bucket and packed. The empty phrase stands for all words of a language."""
     tries: dict[str, PhraseTrie] = {}
 
-    def runs(lang: str, keep: int = 0) -> Iterator[pa.RecordBatch]:
-        for phrases, counts in tries[lang].spill(keep):
-            for start in range(0, len(phrases), 1 << 16):
-                phrase, count = phrases[start : start + (1 << 16)], counts[start : start + (1 << 16)]
-                langs = pa.array([lang]).take(pa.array([0] * len(phrase)))
-                yield pa.RecordBatch.from_arrays([langs, phrase.cast(pa.string()), count], ["lang", "phrase", "count"])
+    def packed(lang: str, run: pa.Table) -> Iterator[pa.RecordBatch]:
+        ends = np.flatnonzero(np.diff(run["bucket"].to_numpy(), append=-1)) + 1
+        parts = [range(a, b, PACKED_PHRASES) for a, b in zip([0, *ends.tolist()], ends.tolist())]
+        starts = [*chain(*parts), len(run)]
+        rows = []
+        for start, end in zip(starts, starts[1:]):
+            phrases, counts = (run[name].chunk(0)[start:end] for name in ("phrase", "count"))
+            lines = pc.binary_join(pa.ListArray.from_arrays([0, len(phrases)], phrases), "\n")[0].as_buffer()
+            data = [pa.compress(raw, "zstd", asbytes=True) for raw in (lines, counts.to_numpy().tobytes())]
+            rows.append((run["bucket"][start].as_py(), lang, phrases[0].as_py(), lines.size, len(phrases), *data))
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], [field.split()[0] for field in RUN.split(", ")])
+
+    def let_go(lang: str, keep: int = 0) -> Iterator[pa.RecordBatch]:
+        for run in tries[lang].spill(buckets, keep):
+            yield from packed(lang, run)
 
     for batch in slices(batches):
         for lang in batch.column("lang").unique().to_pylist():
@@ -48,26 +61,57 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], held: int) -> Iterator[pa.
             for text in stretches(b"\n".join(rows.to_pylist()).lower().translate(PLAIN)):
                 trie.add(text)
                 if trie.word_bytes > HELD_WORD_BYTES:
-                    yield from runs(lang)
+                    yield from let_go(lang)
                 while sum(each.size for each in tries.values()) > held:
                     largest = max(tries, key=lambda each: tries[each].size)
-                    yield from runs(largest, keep=tries[largest].size // 2)
+                    yield from let_go(largest, keep=tries[largest].size // 2)
     for lang, trie in tries.items():
-        yield from runs(lang)
-        yield pa.RecordBatch.from_arrays([[lang], [""], [trie.words]], ["lang", "phrase", "count"])
+        yield from let_go(lang)
+        yield from packed(lang, pa.table({"bucket": [0], "phrase": [""], "count": [trie.words]}))
 
 
-def phrase_counts(docs: DataFrame, *, held: int = HELD_PHRASES) -> DataFrame:
-    """``lang, phrase, count`` of every phrase of one to four words; the empty phrase counts all words.
+def _merge(batches: Iterator[pa.RecordBatch], minimum: int) -> Iterator[pa.RecordBatch]:
+    """Add up the runs of each bucket and language, which come in the order of their first phrases.
 
-    A task holds up to ``held`` phrases before it lets some go.
+    What sorts before the next run is complete and leaves, so only runs that overlap are held.
     """
+    held: list[pa.Table] = []
+    place, size, limit = None, 0, HELD_PHRASES
+
+    def complete(lang: str, before: str | None) -> pa.RecordBatch:
+        merged = pa.concat_tables(held).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+        merged = merged.rename_columns(["phrase", "count"])
+        done = merged if before is None else merged.filter(pc.less(merged["phrase"], before))
+        held[:] = [] if before is None else [merged.filter(pc.greater_equal(merged["phrase"], before))]
+        found = done.filter(pc.or_(pc.greater_equal(done["count"], minimum), pc.equal(done["phrase"], "")))
+        found = found.add_column(0, "lang", pa.array([lang] * len(found), pa.string())).combine_chunks()
+        return pa.RecordBatch.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
+
+    for batch in slices(batches, "phrases"):
+        for bucket, lang, first, line_bytes, phrases, lines, counts in zip(*(column.to_pylist() for column in batch.columns)):
+            if held and (place != (bucket, lang) or size > limit):
+                yield complete(place[1], first if place == (bucket, lang) else None)
+                size = sum(map(len, held))
+                limit = HELD_PHRASES + 2 * size
+            place, size = (bucket, lang), size + phrases
+            text = pa.decompress(lines, line_bytes, "zstd", asbytes=True).decode()
+            count = np.frombuffer(pa.decompress(counts, 8 * phrases, "zstd"), np.int64)
+            held.append(pa.table({"phrase": pa.array(text.split("\n"), pa.string()), "count": count}))
+    if held:
+        yield complete(place[1], None)
+
+
+def phrase_counts(docs: DataFrame, minimum: int, *, held: int = HELD_PHRASES) -> DataFrame:
+    """``lang, phrase, count`` of the phrases of one to four words that occur ``minimum`` times.
+
+    The empty phrase counts all words. A task holds up to ``held`` phrases before it lets some go.
+    """
+    # Several buckets for each partition, so that partitions come out even.
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-    runs = rows.mapInArrow(partial(_count_phrases, held=held), "lang string, phrase string, count long")
-    # The first three words: phrases that share them are few, and neighbours in a run stay neighbours.
-    prefix = F.xxhash64("lang", F.substring_index("phrase", " ", LONGEST - 1)).alias("prefix")
-    merged = runs.select(prefix, "*").repartition("prefix").groupBy("prefix", "lang", "phrase")
-    return merged.agg(F.sum("count").alias("count")).drop("prefix")
+    runs = rows.mapInArrow(partial(_count_phrases, buckets=buckets, held=held), RUN)
+    ordered = runs.repartition("bucket").sortWithinPartitions("bucket", "lang", "first")
+    return ordered.mapInArrow(partial(_merge, minimum=minimum), "lang string, phrase string, count long")
 
 
 def _joined(words: str, start: Column, length: Column) -> Column:
@@ -110,9 +154,8 @@ def collocations(docs: DataFrame, *, minimum: int = 30, covered: int = 80, top:
     ``r`` the two parts that explain it best. The score is 2,000,000 * a / (l + r), rounded down. A phrase
     goes if a longer one around it has at least ``covered`` percent of its occurrences.
     """
-    counts = phrase_counts(docs).where((F.col("count") >= minimum) | (F.col("phrase") == ""))
-    frequent = stored(counts, "phrase_counts")
-    phrases = _scored(frequent.where((F.col("phrase") != "") & (F.col("count") >= minimum)))
+    frequent = stored(phrase_counts(docs, minimum), "phrase_counts")
+    phrases = _scored(frequent.where("phrase != ''"))
     kept = phrases.join(_within_longer(phrases.select("lang", "phrase", "a")), ["lang", "phrase"], "left").where(
         F.expr(f"longer IS NULL OR cast(longer AS decimal(20)) * 100 < cast(a AS decimal(20)) * {covered}")
     )

@@ -9,6 +9,7 @@ sorted by phrase, to be merged with those of other tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -125,21 +126,24 @@ class PhraseTrie:
         head, tail = np.concatenate(heads), np.concatenate(tails)
         self.root.add(pa.table({"head": head, "tail": tail, "count": np.ones(len(head), np.int64)}))
 
-    def spill(self, keep: int = 0) -> Iterator[tuple[pa.Array, pa.Array]]:
-        """Sorted runs ``(phrase, count)`` of the largest subtrees, until at most ``keep`` phrases are left."""
-        vocabulary = pa.array([b"", *self.ids], pa.large_binary())
+    def spill(self, buckets: int, keep: int = 0) -> Iterator[pa.Table]:
+        """Sorted runs of the largest subtrees, one each, until at most ``keep`` phrases are left.
+
+        A run has ``bucket, phrase, count`` in that order. The bucket comes from the first two words,
+        so that it is the same in every task.
+        """
+        vocabulary = pa.array([b"", *self.ids], pa.binary())
+        hashes = np.fromiter(map(crc32, [b"", *self.ids]), np.int64, len(self.ids) + 1)
         subtrees = sorted(self.root.children or [self.root], key=lambda subtree: subtree.size)
         while self.root.size > keep:
             subtree = subtrees.pop()
             self.root.size -= subtree.size
-            for phrases in subtree.take_all():
-                yield self._run(phrases, vocabulary)
+            phrases = pa.concat_tables(subtree.take_all())
+            ids = [phrases[name].to_numpy() >> shift & (1 << 32) - 1 for name in ("head", "tail") for shift in (32, 0)]
+            words = [vocabulary.take(pa.array(column, mask=column == 0)) for column in ids]
+            phrase = pc.binary_join_element_wise(*words, b" ", null_handling="skip").cast(pa.string())
+            bucket = (hashes[ids[0]] + 31 * hashes[ids[1]]) % buckets
+            run = pa.table({"bucket": bucket, "phrase": phrase, "count": phrases["count"]})
+            yield run.sort_by([("bucket", "ascending"), ("phrase", "ascending")]).combine_chunks()
         if not self.root.size:
             self.ids, self.word_bytes, self.root = {}, 0, Container()
-
-    def _run(self, phrases: pa.Table, vocabulary: pa.Array) -> tuple[pa.Array, pa.Array]:
-        ids = [phrases[name].to_numpy() >> shift & (1 << 32) - 1 for name in ("head", "tail") for shift in (32, 0)]
-        words = [vocabulary.take(pa.array(column, mask=column == 0)) for column in ids]
-        phrase = pc.binary_join_element_wise(*words, pa.scalar(b" ", pa.large_binary()), null_handling="skip")
-        order = pc.sort_indices(phrase)
-        return phrase.take(order).cast(pa.large_string()), phrases["count"].combine_chunks().take(order)

@@ -56,7 +56,7 @@ def test_equals_plain_counting(spark):
 
 def test_tasks_that_let_go_early_count_the_same(spark):
     docs = spark.createDataFrame([("en", "a b c a b. " * n) for n in range(9)] + [("de", "a b c")] * 5, "lang string, text string")
-    found, expected = (sorted(map(tuple, collocations.phrase_counts(docs, held=held).collect())) for held in (3, 10**6))
+    found, expected = (sorted(map(tuple, collocations.phrase_counts(docs, 1, held=held).collect())) for held in (3, 10**6))
     assert found == expected and len(found) > 10
 
 
@@ -65,12 +65,13 @@ def test_a_spilled_trie_loses_no_phrase(monkeypatch):
     trie = phrase_trie.PhraseTrie()
     words = [f"w{i % 97}" for i in range(5000)]
     trie.add(" ".join(words).encode())
-    runs = [run for keep in (3000, 500, 0) for run in trie.spill(keep)]
+    runs = [run.to_pylist() for keep in (200, 50, 0) for run in trie.spill(7, keep)]
+    assert len(runs) > 3
     found = Counter()
-    for phrases, counts in runs:
-        assert phrases.to_pylist() == sorted(phrases.to_pylist())
-        for phrase, count in zip(phrases.to_pylist(), counts.to_pylist()):
-            found[phrase] += count
+    for run in runs:
+        assert run == sorted(run, key=lambda row: (row["bucket"], row["phrase"]))
+        for row in run:
+            found[row["phrase"]] += row["count"]
     assert found == Counter(" ".join(words[i : i + n]) for n in range(1, 5) for i in range(len(words) - n + 1))
 
 
