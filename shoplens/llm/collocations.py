@@ -13,9 +13,9 @@ each time. An empty table gives an empty result, and columns beside ``lang`` and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from functools import partial
-from itertools import chain
+from collections.abc import Iterable, Iterator
+from functools import lru_cache, partial
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -29,30 +29,28 @@ from shoplens.llm.storage import stored
 
 HELD_PHRASES = 3_000_000  # in the tries of a task
 HELD_WORD_BYTES = 1 << 26
-PACKED_PHRASES = 1 << 16
-#: Part of a sorted run: its phrases as lines and their counts, both compressed.
-RUN = "bucket long, lang string, first string, line_bytes long, size long, phrases binary, counts binary"
+ZSTD = pa.Codec("zstd")
+#: Part of a sorted run: the counts of its ``phrases`` and these as lines, compressed from ``bytes``.
+RUN = "bucket long, lang string, phrases long, bytes long, packed binary"
+RUN_COLUMNS = ["bucket", "lang", "phrases", "bytes", "packed"]
+BASE = 0x9E3779B97F4A7C15  # odd, so that it has an inverse
 
 
 def _count_phrases(batches: Iterator[pa.RecordBatch], buckets: int, held: int) -> Iterator[pa.RecordBatch]:
     """Sorted runs, cut by bucket and packed. The empty phrase stands for all words of a language."""
     tries: dict[str, PhraseTrie] = {}
 
-    def packed(lang: str, run: pa.Table) -> Iterator[pa.RecordBatch]:
-        ends = np.flatnonzero(np.diff(run["bucket"].to_numpy(), append=-1)) + 1
-        parts = [range(a, b, PACKED_PHRASES) for a, b in zip([0, *ends.tolist()], ends.tolist())]
-        starts = [*chain(*parts), len(run)]
+    def packed(lang: str, run: Iterable[tuple[int, pa.Array, np.ndarray]]) -> Iterator[pa.RecordBatch]:
         rows = []
-        for start, end in zip(starts, starts[1:]):
-            phrases, counts = (run[name].chunk(0)[start:end] for name in ("phrase", "count"))
-            lines = pc.binary_join(pa.ListArray.from_arrays([0, len(phrases)], phrases), "\n")[0].as_buffer()
-            data = [pa.compress(raw, "zstd", asbytes=True) for raw in (lines, counts.to_numpy().tobytes())]
-            rows.append((run["bucket"][start].as_py(), lang, phrases[0].as_py(), lines.size, len(phrases), *data))
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], [field.split()[0] for field in RUN.split(", ")])
+        for bucket, phrases, counts in run:
+            lines = pc.binary_join(pa.ListArray.from_arrays([0, len(phrases)], phrases), b"\n")[0].as_py() + b"\n"
+            data = ZSTD.compress(counts.tobytes() + lines, asbytes=True)
+            rows.append((bucket, lang, len(phrases), 8 * len(phrases) + len(lines), data))
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in zip(*rows)], RUN_COLUMNS)
 
     def let_go(lang: str, keep: int = 0) -> Iterator[pa.RecordBatch]:
-        for run in tries[lang].spill(buckets, keep):
-            yield from packed(lang, run)
+        yield from packed(lang, tries[lang].spill(buckets, keep))
 
     for batch in slices(batches):
         for lang in batch.column("lang").unique().to_pylist():
@@ -64,53 +62,71 @@ def _count_phrases(batches: Iterator[pa.RecordBatch], buckets: int, held: int) -
                     yield from let_go(lang)
                 while sum(each.size for each in tries.values()) > held:
                     largest = max(tries, key=lambda each: tries[each].size)
-                    yield from let_go(largest, keep=tries[largest].size // 2)
+                    yield from let_go(largest, keep=tries[largest].size // 4)
     for lang, trie in tries.items():
         yield from let_go(lang)
-        yield from packed(lang, pa.table({"bucket": [0], "phrase": [""], "count": [trie.words]}))
+        yield from packed(lang, [(0, pa.array([b""]), np.array([trie.words]))])
+
+
+@lru_cache(maxsize=4)
+def _powers(base: int, count: int) -> np.ndarray:
+    return np.cumprod(np.full(count, base, np.uint64))
+
+
+def _hashes(lines: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """32 bits for each line, the same for equal lines: the top of a polynomial of its bytes modulo 2 ** 64."""
+    size = 1 << len(lines).bit_length()
+    sums = np.add.reduceat(lines * _powers(BASE, size)[: len(lines)], starts)
+    return (sums * _powers(pow(BASE, -1, 1 << 64), size)[starts] >> np.uint64(32)).astype(np.uint32)
 
 
 def _merge(batches: Iterator[pa.RecordBatch], minimum: int) -> Iterator[pa.RecordBatch]:
-    """Add up the runs of each bucket and language, which come in the order of their first phrases.
+    """Add up the runs of each bucket and language.
 
-    What sorts before the next run is complete and leaves, so only runs that overlap are held.
+    First come counts by a hash of the phrase. Only phrases whose hash occurs ``minimum`` times are
+    unpacked and counted on their own, so that a bucket stays small in memory.
     """
-    held: list[pa.Table] = []
-    place, size, limit = None, 0, HELD_PHRASES
-
-    def complete(lang: str, before: str | None) -> pa.RecordBatch:
-        merged = pa.concat_tables(held).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
-        merged = merged.rename_columns(["phrase", "count"])
-        done = merged if before is None else merged.filter(pc.less(merged["phrase"], before))
-        held[:] = [] if before is None else [merged.filter(pc.greater_equal(merged["phrase"], before))]
-        found = done.filter(pc.or_(pc.greater_equal(done["count"], minimum), pc.equal(done["phrase"], "")))
-        found = found.add_column(0, "lang", pa.array([lang] * len(found), pa.string())).combine_chunks()
-        return pa.RecordBatch.from_arrays([column.combine_chunks() for column in found.columns], found.column_names)
-
-    for batch in slices(batches, "phrases"):
-        for bucket, lang, first, line_bytes, phrases, lines, counts in zip(*(column.to_pylist() for column in batch.columns)):
-            if held and (place != (bucket, lang) or size > limit):
-                yield complete(place[1], first if place == (bucket, lang) else None)
-                size = sum(map(len, held))
-                limit = HELD_PHRASES + 2 * size
-            place, size = (bucket, lang), size + phrases
-            text = pa.decompress(lines, line_bytes, "zstd", asbytes=True).decode()
-            count = np.frombuffer(pa.decompress(counts, 8 * phrases, "zstd"), np.int64)
-            held.append(pa.table({"phrase": pa.array(text.split("\n"), pa.string()), "count": count}))
-    if held:
-        yield complete(place[1], None)
+
+    def unpacked(data: bytes, phrases: int, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Counts, lines and the starts of lines."""
+        raw = np.frombuffer(ZSTD.decompress(data, size), np.uint8)
+        lines = raw[8 * phrases :]
+        return raw[: 8 * phrases].view(np.int64), lines, np.append(0, np.flatnonzero(lines == 10) + 1)
+
+    rows = (row for batch in slices(batches, "packed") for row in zip(*(column.to_pylist() for column in batch.columns)))
+    for (_, lang), parts in groupby(rows, key=lambda row: row[:2]):
+        parts, hashes, weights = [part[2:] for part in parts], [], []
+        for phrases, size, data in parts:
+            counts, lines, starts = unpacked(data, phrases, size)
+            hashes.append(_hashes(lines, starts[:-1]))
+            weights.append(counts)
+        spare = max(30 - sum(map(len, hashes)).bit_length(), 0)  # leaves four cells or more for each phrase
+        totals = np.bincount(np.concatenate(hashes) >> spare, weights=np.concatenate(weights))
+        found = []
+        for (phrases, size, data), found_by in zip(parts, hashes):
+            often = totals[found_by >> spare] >= minimum
+            if often.any():
+                counts, lines, starts = unpacked(data, phrases, size)
+                text = pa.Array.from_buffers(pa.large_binary(), phrases, [None, pa.py_buffer(starts), pa.py_buffer(lines)])
+                found.append(pa.table({"phrase": text.filter(pa.array(often)), "count": counts[often]}))
+        if found:
+            merged = pa.concat_tables(found).group_by("phrase", use_threads=False).aggregate([("count", "sum")])
+            merged = merged.filter(pc.greater_equal(merged["count_sum"], minimum)).combine_chunks()
+            phrase = pc.binary_slice(merged["phrase"].combine_chunks(), 0, -1).cast(pa.string())
+            langs = pa.array([lang] * len(merged), pa.string())
+            yield pa.RecordBatch.from_arrays([langs, phrase, merged["count_sum"].combine_chunks()], ["lang", "phrase", "count"])
 
 
 def phrase_counts(docs: DataFrame, minimum: int, *, held: int = HELD_PHRASES) -> DataFrame:
     """``lang, phrase, count`` of the phrases of one to four words that occur ``minimum`` times.
 
-    The empty phrase counts all words. A task holds up to ``held`` phrases before it lets some go.
+    The empty phrase counts all words. A task holds up to ``held`` phrases before it lets some go. Merging
+    holds the packed runs of one bucket, of which each shuffle partition has two.
     """
-    # Several buckets for each partition, so that partitions come out even.
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    buckets = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     runs = rows.mapInArrow(partial(_count_phrases, buckets=buckets, held=held), RUN)
-    ordered = runs.repartition("bucket").sortWithinPartitions("bucket", "lang", "first")
+    ordered = runs.repartition("bucket").sortWithinPartitions("bucket", "lang")
     return ordered.mapInArrow(partial(_merge, minimum=minimum), "lang string, phrase string, count long")
 
 

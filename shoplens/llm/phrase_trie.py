@@ -8,6 +8,7 @@ sorted by phrase, to be merged with those of other tasks.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -21,6 +22,8 @@ PLAIN = bytes.maketrans(BREAKS + b"\t", b"\n" * len(BREAKS) + b" ")
 DIGIT = 4  # bits of a word id that one level of the trie looks at
 DEPTH = 3
 BURST = 1 << 18  # phrases in a container
+PART = 1 << 16  # phrases in a part of a run
+LOW = (1 << 32) - 1
 
 
 def stretches(text: bytes, size: int = 1 << 20) -> Iterator[bytes]:
@@ -56,15 +59,15 @@ class Container:
         """Take in phrases: ``head`` holds the ids of the first two words, ``tail`` of the others."""
         if self.children:
             self._pass_on(phrases)
-        else:
-            self.parts.append(phrases)
-            self.size += len(phrases)
-            if self.size > BURST:
-                self._combine()
-        if not self.children and self.size > BURST // 2 and self.depth < DEPTH:
-            self.children = [Container(self.depth + 1) for _ in range(1 << DIGIT)]
-            self._pass_on(self.parts[0])
-            self.parts = []
+            return
+        self.parts.append(phrases)
+        self.size += len(phrases)
+        if self.size > BURST:
+            self._combine()
+            if self.size > BURST // 2 and self.depth < DEPTH:
+                whole, self.parts = self.parts[0], []
+                self.children = [Container(self.depth + 1) for _ in range(1 << DIGIT)]
+                self._pass_on(whole)
 
     def _combine(self) -> None:
         together = pa.concat_tables(self.parts).group_by(["head", "tail"], use_threads=False)
@@ -96,6 +99,7 @@ class PhraseTrie:
 
     def __init__(self) -> None:
         self.ids: dict[bytes, int] = {}
+        self.hashes = array("q", [0])
         self.root = Container()
         self.words = self.word_bytes = 0
 
@@ -110,11 +114,12 @@ class PhraseTrie:
             return
         self.words += len(words)
         coded = words.dictionary_encode()
-        new = coded.dictionary.to_pylist()
-        known = len(self.ids)
-        ids = np.array([self.ids.setdefault(word, len(self.ids) + 1) for word in new])
-        if len(self.ids) > known:
-            self.word_bytes += coded.dictionary.nbytes
+        distinct = coded.dictionary.to_pylist()
+        new = [word for word in distinct if word not in self.ids]
+        self.ids.update(zip(new, range(len(self.ids) + 1, len(self.ids) + len(new) + 1)))
+        self.hashes.extend(map(crc32, new))
+        self.word_bytes += sum(map(len, new))
+        ids = np.fromiter(map(self.ids.__getitem__, distinct), np.int64, len(distinct))
         word = np.append(ids[coded.indices.to_numpy()], [0, 0, 0])
         piece = np.append(piece, [-1, -1, -1])
         count = len(words)
@@ -126,24 +131,36 @@ class PhraseTrie:
         head, tail = np.concatenate(heads), np.concatenate(tails)
         self.root.add(pa.table({"head": head, "tail": tail, "count": np.ones(len(head), np.int64)}))
 
-    def spill(self, buckets: int, keep: int = 0) -> Iterator[pa.Table]:
-        """Sorted runs of the largest subtrees, one each, until at most ``keep`` phrases are left.
+    def spill(self, buckets: int, keep: int = 0) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+        """A run of the largest subtrees, so that at most ``keep`` phrases are left.
 
-        A run has ``bucket, phrase, count`` in that order. The bucket comes from the first two words,
-        so that it is the same in every task.
+        The run is sorted by bucket and then by the ids of the first words, which lets it compress well.
+        It comes in parts of one bucket each: its number, phrases and their counts. The bucket follows
+        from the first two words, so that it is the same in every task.
         """
         vocabulary = pa.array([b"", *self.ids], pa.binary())
-        hashes = np.fromiter(map(crc32, [b"", *self.ids]), np.int64, len(self.ids) + 1)
+        hashes = np.array(self.hashes)
         subtrees = sorted(self.root.children or [self.root], key=lambda subtree: subtree.size)
+        taken = []
         while self.root.size > keep:
             subtree = subtrees.pop()
             self.root.size -= subtree.size
-            phrases = pa.concat_tables(subtree.take_all())
-            ids = [phrases[name].to_numpy() >> shift & (1 << 32) - 1 for name in ("head", "tail") for shift in (32, 0)]
-            words = [vocabulary.take(pa.array(column, mask=column == 0)) for column in ids]
-            phrase = pc.binary_join_element_wise(*words, b" ", null_handling="skip").cast(pa.string())
-            bucket = (hashes[ids[0]] + 31 * hashes[ids[1]]) % buckets
-            run = pa.table({"bucket": bucket, "phrase": phrase, "count": phrases["count"]})
-            yield run.sort_by([("bucket", "ascending"), ("phrase", "ascending")]).combine_chunks()
+            taken += subtree.take_all()
         if not self.root.size:
-            self.ids, self.word_bytes, self.root = {}, 0, Container()
+            self.ids, self.hashes, self.word_bytes, self.root = {}, array("q", [0]), 0, Container()
+        if not taken:
+            return
+        head, tail, count = (column.to_numpy() for column in pa.concat_tables(taken).columns)
+        ids = np.array([head >> 32, head & LOW, tail >> 32, tail & LOW])
+        bucket = (hashes[ids[0]] + 31 * hashes[ids[1]]) % buckets
+        width = len(vocabulary).bit_length()
+        spare = 63 - buckets.bit_length() - 2 * width  # bits for the third word
+        order = np.argsort(((bucket << width | ids[0]) << width | ids[1]) << spare | ids[2] >> max(width - spare, 0))
+        ids, count, bucket = ids[:, order], count[order], bucket[order]
+        ends = (np.flatnonzero(np.diff(bucket, append=-1)) + 1).tolist()
+        for start, end in zip([0, *ends], ends):
+            for at in range(start, end, PART):
+                part = slice(at, min(at + PART, end))
+                words = [vocabulary.take(pa.array(column, mask=column == 0)) for column in ids[:, part]]
+                phrases = pc.binary_join_element_wise(*words, b" ", null_handling="skip")
+                yield int(bucket[at]), phrases, count[part]

@@ -64,15 +64,21 @@ def test_a_spilled_trie_loses_no_phrase(monkeypatch):
     monkeypatch.setattr(phrase_trie, "BURST", 50)
     trie = phrase_trie.PhraseTrie()
     words = [f"w{i % 97}" for i in range(5000)]
-    trie.add(" ".join(words).encode())
-    runs = [run.to_pylist() for keep in (200, 50, 0) for run in trie.spill(7, keep)]
-    assert len(runs) > 3
+    for start in range(0, 5000, 40):
+        trie.add(" ".join(words[start : start + 40]).encode())
     found = Counter()
-    for run in runs:
-        assert run == sorted(run, key=lambda row: (row["bucket"], row["phrase"]))
-        for row in run:
-            found[row["phrase"]] += row["count"]
-    assert found == Counter(" ".join(words[i : i + n]) for n in range(1, 5) for i in range(len(words) - n + 1))
+    for keep in (200, 50, 0):
+        run = list(trie.spill(7, keep))
+        assert run and trie.size <= keep
+        assert [bucket for bucket, _, _ in run] == sorted({bucket for bucket, _, _ in run})
+        for _, phrases, counts in run:
+            for phrase, count in zip(phrases.to_pylist(), counts.tolist()):
+                found[phrase.decode()] += count
+    expected = Counter()
+    for start in range(0, 5000, 40):
+        part = words[start : start + 40]
+        expected.update(" ".join(part[i : i + n]) for n in range(1, 5) for i in range(41 - n))
+    assert found == expected
 
 
 def test_empty_table(spark):
