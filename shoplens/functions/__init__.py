@@ -22,6 +22,7 @@ from shoplens.functions.columns import (
     safe_ratio,
     sunday_week,
     tag_is,
+    touch_channel,
     url_in,
 )
 
@@ -42,5 +43,6 @@ __all__ = [
     "safe_ratio",
     "sunday_week",
     "tag_is",
+    "touch_channel",
     "url_in",
 ]

@@ -124,6 +124,12 @@ def channel_label() -> Column:
     )
 
 
+def touch_channel() -> Column:
+    """One channel per session by its source: the cleaned ``utm_source``, else organic search or direct type-in."""
+    unpaid = F.when(F.col("http_referer").isNotNull(), F.lit("organic_search")).otherwise(F.lit("direct_type_in"))
+    return F.coalesce(clean_tag("utm_source"), unpaid)
+
+
 def calendar_year(c: str | Column = "created_at") -> Column:
     return F.year(col_of(c))
 

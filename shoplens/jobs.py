@@ -14,8 +14,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import experiments, facts, funnels, pages, products, studies, traffic
-from shoplens.sources import ShopTables
+from shoplens.plans import ads, experiments, facts, flows, funnels, pages, products, studies, traffic, visitors
+from shoplens.sources import AD_SPEND, REFUNDS, ShopTables, read_table
 from shoplens.sources.clean import load_clickstream_tables as load_tables
 from shoplens.sources.sinks import ResultStore, shared_root
 
@@ -139,6 +139,21 @@ def approx_monthly_visitors(spark: SparkSession, root: str) -> DataFrame:
     return traffic.approx_monthly_visitors(_tables(spark, root).sessions)
 
 
+def channel_return_on_spend(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return ads.channel_return_on_spend(read_table(spark, root, AD_SPEND), t.sessions, t.orders)
+
+
+def order_attribution(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return visitors.order_attribution(t.sessions, t.orders)
+
+
+def visitor_cohort_value(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return visitors.visitor_cohort_value(t.sessions, t.orders)
+
+
 # Pages, landings and bounces.
 
 
@@ -198,9 +213,17 @@ def session_journey(spark: SparkSession, root: str) -> DataFrame:
     return pages.session_journey(_tables(spark, root).pageviews)
 
 
+def page_flow(spark: SparkSession, root: str) -> DataFrame:
+    return flows.page_flow(_tables(spark, root).pageviews)
+
+
 # Funnels.
 
 
+def ordered_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return flows.ordered_funnel(_tables(spark, root).pageviews)
+
+
 def pageview_step_flags(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return funnels.pageview_step_flags(t.sessions, t.pageviews)
@@ -267,6 +290,16 @@ def incremental_orders(spark: SparkSession, root: str) -> DataFrame:
     return experiments.incremental_orders(t.sessions, t.pageviews, t.orders)
 
 
+def incremental_revenue(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return experiments.incremental_revenue(t.sessions, t.pageviews, t.orders)
+
+
+def billing_cohort_test(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return experiments.billing_cohort_test(t.sessions, t.pageviews)
+
+
 def billing_pageview_pairs(spark: SparkSession, root: str) -> DataFrame:
     return experiments.billing_pageview_pairs(_tables(spark, root).pageviews)
 
@@ -296,6 +329,10 @@ def monthly_product_revenue(spark: SparkSession, root: str) -> DataFrame:
     return products.monthly_product_revenue(_tables(spark, root).items)
 
 
+def product_refund_report(spark: SparkSession, root: str) -> DataFrame:
+    return products.product_refund_report(_tables(spark, root).items, read_table(spark, root, REFUNDS))
+
+
 def cross_sell_pairs(spark: SparkSession, root: str) -> DataFrame:
     t = _tables(spark, root)
     return products.cross_sell_pairs(t.orders, t.items)

@@ -17,6 +17,7 @@ from shoplens.operators.sessions import (
     session_orders,
     with_orders,
 )
+from shoplens.operators.slices import slice_of
 
 __all__ = [
     "count_orders",
@@ -30,6 +31,7 @@ __all__ = [
     "session_orders",
     "session_rollup",
     "session_step_flags",
+    "slice_of",
     "step_flag",
     "of_sessions",
     "with_orders",

@@ -20,8 +20,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions import LANDING_TEST_PAGES, at, gsearch_nonbrand, safe_ratio, url_in
-from shoplens.operators import first_view_id, landings, left_join_skew_safe, lift_report, of_sessions, orders_per_session
+from shoplens.functions import LANDING_TEST_PAGES, at, gsearch_nonbrand, safe_ratio, tag_is, url_in
+from shoplens.operators import (
+    first_view_id,
+    landings,
+    left_join_skew_safe,
+    lift_report,
+    of_sessions,
+    orders_per_session,
+    with_orders,
+)
 
 SID = "website_session_id"
 VID = "website_pageview_id"
@@ -168,6 +176,26 @@ def incremental_orders(
     )
 
 
+def incremental_revenue(
+    sessions: DataFrame,
+    pageviews: DataFrame,
+    orders: DataFrame,
+    *,
+    pages: Sequence[str] = LANDING_TEST_PAGES,
+    test_before: str = "2012-07-28",
+    since_before: str = "2012-11-27",
+) -> DataFrame:
+    """One row: the landing test's lift, the sessions since, what an order of theirs brings in, and the product."""
+    value = incremental_orders(sessions, pageviews, orders, pages=pages, test_before=test_before, since_before=since_before)
+    last = last_session_on_page(sessions, pageviews, page=pages[0], before=since_before).scalar()
+    later = _gn_before(sessions, since_before, None).where(F.col(SID) > last)
+    per_order = with_orders(later, orders, (SID,)).agg(safe_ratio(F.sum("revenue"), F.sum("n_orders"))).scalar()
+    with_revenue = value.withColumn("revenue_per_order", per_order)
+    return with_revenue.withColumn("incremental_revenue", F.col("incremental_orders") * F.col("revenue_per_order")).drop(
+        "incremental_orders"
+    )
+
+
 def _billing_anchors(
     pageviews: DataFrame, before: str, pages: Sequence[str], test_page: str
 ) -> DataFrame:
@@ -215,17 +243,20 @@ def billing_conversion_test(
     pages: Sequence[str] = BILLING_PAGES,
     test_page: str = "/billing-2",
     goal: str = THANK_YOU,
+    members: DataFrame | None = None,
 ) -> DataFrame:
     """Per billing page: sessions, (anchor, thank-you view) pairs counted as orders, and their ratio.
 
     Pairs are counted as anchors-per-session times goal-views-per-session,
-    never materialised.
+    never materialised. With ``members`` only their sessions count.
     """
     anchors = (
         _billing_anchors(pageviews, before, pages, test_page)
         .groupBy(SID, URL)
         .agg(F.count(F.lit(1)).alias("n_anchors"))
     )
+    if members is not None:
+        anchors = of_sessions(anchors, members)
     goals = pageviews.where(F.col(URL) == goal).groupBy(SID).agg(F.count_distinct(VID).alias("n_goals"))
     joined = anchors.join(goals, SID, "left")
     return (
@@ -241,6 +272,14 @@ def billing_conversion_test(
     )
 
 
+def billing_cohort_test(
+    sessions: DataFrame, pageviews: DataFrame, *, utm_source: str = "gsearch", utm_campaign: str = "nonbrand", **test
+) -> DataFrame:
+    """``billing_conversion_test`` for the sessions of one source and campaign; the test starts for all at once."""
+    members = sessions.where(tag_is("utm_source", utm_source) & tag_is("utm_campaign", utm_campaign))
+    return billing_conversion_test(pageviews, members=members, **test)
+
+
 def billing_revenue_test(
     pageviews: DataFrame,
     orders: DataFrame,
@@ -249,16 +288,19 @@ def billing_revenue_test(
     before: str = "2012-11-10",
     pages: Sequence[str] = BILLING_PAGES,
 ) -> DataFrame:
-    """Revenue per session that saw each billing page version in the window; no traffic filter."""
+    """Revenue per session that saw each billing page version in the window; no traffic filter.
+
+    It is NULL for a version whose sessions have no order at all.
+    """
     window = (F.col("created_at") > at(after)) & (F.col("created_at") < at(before)) & url_in(URL, pages)
     seen = pageviews.where(window).groupBy(SID, URL).agg(F.count_distinct(VID).alias("n_views"))
     joined = seen.join(orders_per_session(orders), SID, "left")
     return (
         joined.groupBy(F.col(URL).alias("billing_version_seen"))
         .agg(
-            safe_ratio(
-                F.coalesce(F.sum(F.col("n_views") * F.col("revenue")), F.lit(0)), F.count(F.lit(1))
-            ).alias("revenue_per_billing_page_seen"),
+            safe_ratio(F.sum(F.col("n_views") * F.col("revenue")), F.count(F.lit(1))).alias(
+                "revenue_per_billing_page_seen"
+            ),
             F.count(F.lit(1)).alias("sessions"),
         )
         .select("billing_version_seen", "sessions", "revenue_per_billing_page_seen")

@@ -177,3 +177,41 @@ def product_launch_sales(items: DataFrame, products: DataFrame) -> DataFrame:
         )
         .orderBy("product_id", "months_since_launch")
     )
+
+
+def product_refund_report(items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """Monthly items per product with their refund rate, and revenue and margin net of refunds.
+
+    A refund counts in the month its item was sold. An item may have several refunds, which are summed to
+    one row per item before the join; repeated rows of items and refunds count once.
+    """
+    per_item = (
+        refunds.select("order_item_refund_id", "order_item_id", "refund_amount_usd")
+        .distinct()
+        .groupBy("order_item_id")
+        .agg(F.sum("refund_amount_usd").alias("refund"))
+    )
+    sold = items.select("order_item_id", "created_at", "product_id", "price_usd", "cogs_usd").distinct()
+    sums = (
+        sold.join(per_item, "order_item_id", "left")
+        .groupBy(calendar_year().alias("yr"), calendar_month().alias("mo"), "product_id")
+        .agg(
+            F.count(F.lit(1)).alias("items"),
+            F.count("refund").alias("refunded_items"),
+            F.sum("price_usd").cast(MONEY_SUM).alias("revenue"),
+            F.coalesce(F.sum("refund"), F.lit(0)).cast(MONEY_SUM).alias("refunded"),
+            F.sum(F.col("price_usd") - F.col("cogs_usd")).cast(MONEY_SUM).alias("margin"),
+        )
+    )
+    return sums.select(
+        "yr",
+        "mo",
+        "product_id",
+        "items",
+        "refunded_items",
+        safe_ratio("refunded_items", "items").alias("refund_rate"),
+        "revenue",
+        "refunded",
+        (F.col("revenue") - F.col("refunded")).cast(MONEY_SUM).alias("net_revenue"),
+        (F.col("margin") - F.col("refunded")).cast(MONEY_SUM).alias("net_margin"),
+    ).orderBy("yr", "mo", "product_id")

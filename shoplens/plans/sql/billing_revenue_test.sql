@@ -9,7 +9,7 @@ WITH views AS (
 ), by_version AS (
     SELECT v.pageview_url AS billing_version_seen,
            count(DISTINCT v.website_session_id) AS sessions,
-           CAST(coalesce(sum(r.revenue), 0) AS DOUBLE) / NULLIF(count(DISTINCT v.website_session_id), 0) AS revenue_per_billing_page_seen
+           CAST(sum(r.revenue) AS DOUBLE) / NULLIF(count(DISTINCT v.website_session_id), 0) AS revenue_per_billing_page_seen
     FROM views v
     LEFT JOIN session_revenue r ON r.website_session_id = v.website_session_id
     GROUP BY 1

@@ -1,10 +1,12 @@
 """Reading the shop tables, validating them and writing result tables."""
 
 from shoplens.sources.tables import (
+    AD_SPEND,
     ITEMS,
     ORDERS,
     PAGEVIEWS,
     PRODUCTS,
+    REFUNDS,
     SCHEMAS,
     SESSIONS,
     ShopTables,
@@ -13,10 +15,12 @@ from shoplens.sources.tables import (
 )
 
 __all__ = [
+    "AD_SPEND",
     "ITEMS",
     "ORDERS",
     "PAGEVIEWS",
     "PRODUCTS",
+    "REFUNDS",
     "SCHEMAS",
     "SESSIONS",
     "ShopTables",

@@ -26,6 +26,8 @@ PAGEVIEWS = "website_pageviews"
 ORDERS = "shop_orders"
 ITEMS = "order_items"
 PRODUCTS = "products"
+REFUNDS = "order_item_refunds"
+AD_SPEND = "ad_spend"
 
 MONEY = DecimalType(12, 2)
 
@@ -81,6 +83,24 @@ SCHEMAS: dict[str, StructType] = {
             StructField("product_name", StringType()),
         ]
     ),
+    REFUNDS: StructType(
+        [
+            StructField("order_item_refund_id", LongType()),
+            StructField("created_at", TimestampNTZType()),
+            StructField("order_item_id", LongType()),
+            StructField("refund_amount_usd", MONEY),
+        ]
+    ),
+    AD_SPEND: StructType(
+        [
+            StructField("ad_spend_id", LongType()),
+            StructField("created_at", TimestampNTZType()),
+            StructField("utm_source", StringType()),
+            StructField("utm_campaign", StringType()),
+            StructField("device_type", StringType()),
+            StructField("cost_usd", MONEY),
+        ]
+    ),
 }
 
 # Columns that may legitimately be NULL; every other declared column is required.
@@ -90,6 +110,8 @@ NULLABLE = {
     ORDERS: (),
     ITEMS: (),
     PRODUCTS: (),
+    REFUNDS: (),
+    AD_SPEND: (),
 }
 
 # Each table's key is its first column; parents that child rows refer to.

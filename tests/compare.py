@@ -9,7 +9,7 @@ from decimal import Decimal
 import duckdb
 from pyspark.sql import DataFrame
 
-SHOP_TABLES = ("website_sessions", "website_pageviews", "shop_orders", "order_items", "products")
+SHOP_TABLES = ("website_sessions", "website_pageviews", "shop_orders", "order_items", "products", "order_item_refunds", "ad_spend")
 
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:

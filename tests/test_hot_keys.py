@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from shoplens import jobs
 from shoplens.plans import reference_sql
-from shoplens.sources import ITEMS, ORDERS, PAGEVIEWS, PRODUCTS, SESSIONS, read_table, table_path
+from shoplens.sources import AD_SPEND, ITEMS, ORDERS, PAGEVIEWS, PRODUCTS, REFUNDS, SESSIONS, read_table, table_path
 from shoplens.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
 
@@ -50,7 +50,18 @@ def hot_root(spark, data_dir, scratch):
     hot_items = items.withColumn(
         "order_id", F.when(F.col("order_item_id") % 3 == 0, F.lit(hot_order)).otherwise(F.col("order_id"))
     ).withColumn("is_primary_item", F.when(F.col("order_item_id") % 3 == 0, F.lit(0)).otherwise(F.col("is_primary_item")))
+    refunds = read_table(spark, source, REFUNDS)
+    hot_item = refunds.agg(F.min("order_item_id")).first()[0]
+    hot_refunds = refunds.withColumn(
+        "order_item_id", F.when(F.col("order_item_refund_id") % 3 == 0, F.lit(hot_item)).otherwise(F.col("order_item_id"))
+    )
+    # Orders follow their visitor, so that the hot one has many orders too.
+    orders = orders.withColumn(
+        "user_id", F.when(F.col("website_session_id") % 3 == 0, F.lit(hot_user)).otherwise(F.col("user_id"))
+    )
     tables = {
+        REFUNDS: hot_refunds,
+        AD_SPEND: read_table(spark, source, AD_SPEND),
         SESSIONS: sessions,
         PAGEVIEWS: moved.unionByName(repeats),
         ORDERS: orders,
@@ -94,6 +105,13 @@ HOT_QUERIES = [
     "landing_bounce_by_device",
     "landing_bounce_by_channel",
     "cross_sell_margin",
+    "page_flow",
+    "ordered_funnel",
+    "order_attribution",
+    "visitor_cohort_value",
+    "channel_return_on_spend",
+    "product_refund_report",
+    "billing_cohort_test",
 ]
 
 
