@@ -25,6 +25,7 @@ PIECE = re.compile(
 
 #: A word that the tokenizer's split pattern leaves whole.
 PLAIN_WORD = re.compile(r" ?[A-Za-zÀ-ÖØ-öø-ÿ]+")
+LONGEST = 64  # characters of a piece that is remembered
 
 
 def byte_characters() -> dict[int, int]:
@@ -35,26 +36,30 @@ def byte_characters() -> dict[int, int]:
 
 
 class ByteBpe:
-    """Encodes texts to little-endian unsigned 32-bit ids, without special tokens around them."""
+    """Encodes texts to ids of the NumPy type ``kind``, without special tokens around them.
 
-    def __init__(self, path: str, cache_size: int = 400_000):
+    The cache holds up to ``cache_size`` pieces of at most ``LONGEST`` characters.
+    """
+
+    def __init__(self, path: str, kind: str, cache_size: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark's tasks already use every core
         self.tokenizer = Tokenizer.from_file(path)
         self.merge = self.tokenizer.model.tokenize
         self.characters = byte_characters()
-        self.cache_size = cache_size
+        self.kind, self.cache_size = kind, cache_size
         self.cache: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text. What the cache lacks goes to the library, each piece once."""
         cut = [PIECE.findall(text) for text in texts]
         lacking = set().union(*cut).difference(self.cache)
-        new = self._encode_pieces(lacking) if lacking else {}
-        if len(self.cache) < self.cache_size:
-            self.cache.update(new)
-            new = {}
-        find = self.cache.__getitem__ if not new else lambda piece: self.cache.get(piece) or new[piece]
-        return [b"".join(map(find, pieces)) for pieces in cut]
+        room = self.cache_size - len(self.cache)
+        self.cache.update(self._encode_pieces(lacking))
+        encoded = [b"".join(map(self.cache.__getitem__, pieces)) for pieces in cut]
+        for place, piece in enumerate(lacking):
+            if place >= room or len(piece) > LONGEST:
+                del self.cache[piece]
+        return encoded
 
     def _encode_pieces(self, pieces: set[str]) -> dict[str, bytes]:
         """Plain words need no splitting and go straight to the tokenizer's merges."""
@@ -62,14 +67,14 @@ class ByteBpe:
         for piece in pieces:
             if PLAIN_WORD.fullmatch(piece):
                 tokens = self.merge(piece.encode().decode("latin-1").translate(self.characters))
-                out[piece] = np.array([token.id for token in tokens], "<u4").tobytes()
+                out[piece] = np.array([token.id for token in tokens], self.kind).tobytes()
             else:
                 others.append(piece)
         encoded = self.tokenizer.encode_batch(others, add_special_tokens=False)
-        return out | {piece: np.array(e.ids, "<u4").tobytes() for piece, e in zip(others, encoded)}
+        return out | {piece: np.array(e.ids, self.kind).tobytes() for piece, e in zip(others, encoded)}
 
 
 @lru_cache(maxsize=1)
-def byte_bpe(path: str) -> ByteBpe:
+def byte_bpe(path: str, kind: str = "<u4") -> ByteBpe:
     """The encoder of a Python worker, loaded once."""
-    return ByteBpe(path)
+    return ByteBpe(path, kind)

@@ -16,7 +16,6 @@ Every block decodes on its own. A null text counts as empty and holds the end id
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from tokenizers import Tokenizer
 
 from shoplens.llm.batches import id_and_text, slices, texts
 from shoplens.llm.byte_bpe import byte_bpe
@@ -34,34 +34,31 @@ from shoplens.llm.storage import stored
 BLOCK_BYTES = 1 << 20  # of ids on the way there; a longer document is a block of its own
 
 
-def _count(batches: Iterator[pa.RecordBatch], kind: str) -> Iterator[pa.RecordBatch]:
-    """How often each id occurs in a task's rows."""
-    counts = np.zeros(0, np.int64)
-    for batch in slices(batches, "ids", 1 << 23):
-        more = np.bincount(np.frombuffer(b"".join(batch.column("ids").to_pylist()), kind), minlength=len(counts))
-        more[: len(counts)] += counts
-        counts = more
-    found = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts[found])], ["token", "count"])
-
-
 def write_tokens(docs: DataFrame, tokenizer: str, path: str, *, end_id: int = 0) -> None:
     """Encode each text with the tokenizer file, add ``end_id`` and write the corpus to the new folder ``path``."""
     doc_id = docs.schema["doc_id"]
     # Two bytes hold an id of most vocabularies: half of what is written and shuffled on the way.
-    kind = "<u2" if max(end_id + 1, byte_bpe(tokenizer).tokenizer.get_vocab_size()) <= 1 << 16 else "<u4"
-    with_ids = StructType([doc_id, StructField("ids", BinaryType())])
+    kind = "<u2" if max(end_id + 1, Tokenizer.from_file(tokenizer).get_vocab_size()) <= 1 << 16 else "<u4"
+    with_ids = StructType([doc_id, StructField("ids", BinaryType()), StructField("counts", ArrayType(LongType()))])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        end = np.array([end_id], "<u4").tobytes()
+        """The ids of each document, and in a row of its own how often a task has seen each id."""
+        bpe, end, counts = byte_bpe(tokenizer, kind), np.array([end_id], kind).tobytes(), np.zeros(0, np.int64)
+        arrow = to_arrow_schema(with_ids)
         for batch in slices(batches):
-            encoded = byte_bpe(tokenizer).encode(texts(batch))
-            ids = [np.frombuffer(ids + end, "<u4").astype(kind).tobytes() for ids in encoded]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    tokens = stored(id_and_text(docs).mapInArrow(encode, with_ids), "tokens")
+            ids = [ids + end for ids in bpe.encode(texts(batch))]
+            more = np.bincount(np.frombuffer(b"".join(ids), kind), minlength=len(counts))
+            more[: len(counts)] += counts
+            counts = more
+            columns = [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.nulls(len(ids), arrow.field("counts").type)]
+            yield pa.RecordBatch.from_arrays(columns, schema=arrow)
+        yield pa.RecordBatch.from_arrays([pa.array([value], field.type) for value, field in zip((None, None, counts), arrow)], schema=arrow)
+
+    encoded = stored(id_and_text(docs).mapInArrow(encode, with_ids), "tokens")
+    tokens = encoded.where("ids IS NOT NULL").select("doc_id", "ids")
     # As many rows as the vocabulary has ids, whatever the corpus.
-    counts = tokens.mapInArrow(partial(_count, kind=kind), "token long, count long").groupBy("token").agg(F.sum("count").alias("count")).collect()
+    seen = encoded.where("counts IS NOT NULL").select(F.posexplode("counts").alias("token", "count")).where("count > 0")
+    counts = seen.groupBy("token").agg(F.sum("count").alias("count")).collect()
     by_token = np.zeros(max((row["token"] for row in counts), default=0) + 1, np.int64)
     for row in counts:
         by_token[row["token"]] = row["count"]
