@@ -20,13 +20,14 @@ from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from shoplens.llm import golay
-from shoplens.llm.batches import id_and_text, slices, texts
+from shoplens.llm.batches import id_and_text, slices
 from shoplens.llm.components import connected_components
 from shoplens.llm.fingerprints import add_fingerprints, fingerprint
 from shoplens.llm.storage import stored
@@ -90,7 +91,9 @@ def _compare(batches: Iterator[pa.RecordBatch], distance: int, rows: int = 1 <<
 
 def links_between(prints: DataFrame, distance: int, block: int = BLOCK) -> DataFrame:
     """``a, b``: links that connect all fingerprints at most ``distance`` bits apart. ``prints`` are distinct."""
-    keyed = prints.mapInArrow(partial(_add_keys, distance=distance), "key long, fingerprint long")
+    # Few bytes become many keys, so the work is dealt out by number of rows, not by size.
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = prints.repartition(partitions, "fingerprint").mapInArrow(partial(_add_keys, distance=distance), "key long, fingerprint long")
     sizes = keyed.groupBy("key").agg(F.count("*").alias("size")).where("size > 1")
     blocks = F.ceil(F.col("size") / block).cast("long")
     own = F.pmod(F.xxhash64("fingerprint"), blocks)
@@ -109,13 +112,14 @@ def links_between(prints: DataFrame, distance: int, block: int = BLOCK) -> DataF
     )
 
 
-def _with_fingerprints(batches: Iterator[pa.RecordBatch], words: int, seed: int) -> Iterator[pa.RecordBatch]:
-    """Each whole ``row`` and the ``fingerprint`` of its text."""
-    for batch in batches:
-        rows = pa.RecordBatch.from_struct_array(batch.column("row"))
-        for part in slices([rows]):
-            prints = pa.array([fingerprint(text, words, seed) for text in texts(part)], pa.int64())
-            yield pa.RecordBatch.from_arrays([part.to_struct_array(), prints], ["row", "fingerprint"])
+def _fingerprint_of(text: Column, words: int, seed: int) -> Column:
+    """Only the text goes to Python, whatever other columns its row has."""
+
+    @F.pandas_udf("long")
+    def fingerprints(values: pd.Series) -> pd.Series:
+        return values.map(lambda value: fingerprint(value, words, seed)).astype("int64")
+
+    return fingerprints(F.coalesce(text, F.lit("")))
 
 
 def near_duplicates(docs: DataFrame, *, words: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
@@ -148,12 +152,11 @@ def one_of_each_group(docs: DataFrame, *, words: int = 4, distance: int = 4, see
 
     Rows that share that id all stay, and so does a row without an id if no other in its group has one.
     """
-    groups = stored(near_duplicates(docs, words=words, distance=distance, seed=seed), "near_duplicates")
-    others = groups.where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
-    dropped = others.select(F.col("doc_id").alias("dropped"), F.col("fingerprint").alias("dropped_print")).distinct()
     # Ids may repeat or be missing, so a row is known by its id and its fingerprint together.
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
-    schema = StructType([StructField("row", docs.schema), StructField("fingerprint", LongType())])
-    marked = docs.select(row).mapInArrow(partial(_with_fingerprints, words=words, seed=seed), schema)
+    marked = stored(docs.select(row, _fingerprint_of(docs["text"], words, seed).alias("fingerprint")), "marked_documents")
+    prints = marked.select("row.doc_id", "fingerprint")
+    others = prints.join(components_of(prints, distance), "fingerprint").where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    dropped = others.select(F.col("doc_id").alias("dropped"), F.col("fingerprint").alias("dropped_print")).distinct()
     same = F.col("row.doc_id").eqNullSafe(F.col("dropped")) & (F.col("fingerprint") == F.col("dropped_print"))
     return marked.join(dropped, same, "left_anti").select("row.*")
