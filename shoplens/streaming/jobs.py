@@ -1,6 +1,6 @@
 """Streaming jobs: process every file available under ``root`` and return the kept table.
 
-Each job keeps its checkpoint and change log under the cluster's shared folder
+Each job keeps its checkpoint and tables under the cluster's shared folder
 (``spark.checkpoint.dir``), in a folder named after the job, the input root
 and the layout of the stream's rows. Running a job again on the same root
 resumes from its checkpoint: new files are processed, already processed ones
@@ -22,7 +22,7 @@ Builder = Callable[..., pipelines.Pipeline]
 
 
 def state_folder(spark: SparkSession, name: str, root: str, pipeline: pipelines.Pipeline) -> str:
-    layout = f"{root.rstrip('/')}|{pipeline.stream.schema.json()}|{','.join(pipeline.result.keys)}"
+    layout = f"{root.rstrip('/')}|{pipeline.stream.schema.json()}|{','.join(pipeline.keys)}|{pipeline.result}"
     digest = hashlib.sha1(layout.encode()).hexdigest()[:16]
     return f"{shared_root(spark)}/shoplens/streams/{name}/{digest}"
 
@@ -33,7 +33,7 @@ def run_until_caught_up(
     """Run the pipeline over all available input, then return its current table."""
     pipeline = build(spark, root, max_files_per_trigger=max_files_per_trigger)
     folder = folder or state_folder(spark, name, root, pipeline)
-    sink = f"{folder}/changes"
+    sink = f"{folder}/tables"
     query = pipelines.start(pipeline, sink=sink, checkpoint=f"{folder}/checkpoint")
     query.awaitTermination()
     return pipelines.current_table(spark, pipeline, sink)

@@ -5,17 +5,16 @@ first), de-duplicates repeated rows by their key with Spark's streaming
 ``dropDuplicates`` and keeps its aggregate in the checkpointed state store.
 No watermark is used: a row counts however late it arrives, so the
 de-duplication state keeps every key seen (use the RocksDB state store
-provider for large state). Results go to an append-only change log (see
-``changelog``); a restart resumes from the checkpoint without losing or
+provider for large state). Results go to kept tables (see
+``kept``); a restart resumes from the checkpoint without losing or
 double-counting rows.
 
-Every aggregate runs in *update* mode: each batch appends only the keys it
-changed, so a batch costs what arrived in it, not the size of the state. The
-kept table is the latest row per key. Reports with a second level (landing
-bounce per page, conversion per month) keep the per-session aggregate this
-way and summarise it when the table is read, since a late row can move a
-session from one landing page or month to another: the summary of the
-latest per-session rows is always exact.
+Every aggregate runs in *update* mode: each batch writes only the keys it
+changed, so a batch costs what arrived in it, not the size of the state.
+Reports with a second level are brought up to date in the same batch, because
+a late row can move a session from one landing page or month to another:
+``revise_totals`` takes back what the changed sessions counted before and adds
+what they count now, and ``recompute`` rolls up anew the groups that changed.
 
 Every streaming aggregation is planned with partial aggregation before its
 shuffle, so a hot session is reduced map-side in each micro-batch.
@@ -23,16 +22,18 @@ shuffle, so a hot session is reduced map-side in each micro-batch.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from shoplens.functions import calendar_month, calendar_year, safe_ratio
 from shoplens.sources.tables import ITEMS, ORDERS, PAGEVIEWS, SCHEMAS, SESSIONS, table_path
-from shoplens.streaming import changelog
+from shoplens.streaming.kept import KeptTable
 
 SID = "website_session_id"
 VID = "website_pageview_id"
@@ -47,29 +48,55 @@ def read_stream(spark: SparkSession, root: str, name: str, *, max_files_per_trig
     return reader.parquet(table_path(root, name) + "*")
 
 
-@dataclass(frozen=True)
-class StreamResult:
-    """How a pipeline's change log becomes the visible table: latest row per ``keys``, then ``finish``."""
-
-    keys: tuple[str, ...]
-    finish: Callable[[DataFrame], DataFrame]
+# Rows for the result table: from the changed rows, the table they were written to, the result so far and the batch.
+Derive = Callable[[DataFrame, KeptTable, KeptTable, int], DataFrame]
 
 
 @dataclass(frozen=True)
 class Pipeline:
+    """A stream of changed rows per ``keys`` and, with ``derive``, the result table made from them.
+
+    ``result`` is the layout of that table (as DDL) and ``result_keys`` its
+    key; ``finish`` is applied whenever the result is read.
+    """
+
     stream: DataFrame
-    result: StreamResult
+    keys: tuple[str, ...]
+    derive: Derive | None = None
+    result: str = ""
+    result_keys: tuple[str, ...] = ()
+    finish: Callable[[DataFrame], DataFrame] = lambda table: table
+
+
+def revise_totals(summarise: Callable[[DataFrame], DataFrame]) -> Derive:
+    """Keep sums per result key: ``summarise`` turns rows into keys and sums, which are added or taken back."""
+
+    def derive(changed: DataFrame, kept: KeptTable, result: KeptTable, batch_id: int) -> DataFrame:
+        before = kept.read(batch_id - 1, matching=changed.select(*kept.keys))
+        sums = [name for name in result.schema.names if name not in result.keys]
+        taken_back = summarise(before).select(*result.keys, *[(-F.col(name)).alias(name) for name in sums])
+        moved = summarise(changed).unionByName(taken_back).withColumn("_moved", F.lit(True))
+        rows = moved.unionByName(result.read(batch_id - 1).withColumn("_moved", F.lit(False)))
+        totals = rows.groupBy(*result.keys).agg(*[F.sum(name).alias(name) for name in sums], F.bool_or("_moved").alias("_moved"))
+        return totals.where("_moved")
+
+    return derive
+
+
+def recompute(roll_up: Callable[[DataFrame], DataFrame]) -> Derive:
+    """Roll up all kept rows of every result key that has a changed row."""
 
+    def derive(changed: DataFrame, kept: KeptTable, result: KeptTable, batch_id: int) -> DataFrame:
+        return roll_up(kept.read(batch_id, matching=changed.select(*result.keys)))
 
-def _identity(df: DataFrame) -> DataFrame:
-    return df
+    return derive
 
 
 def top_pages(spark: SparkSession, root: str, **read) -> Pipeline:
     """Distinct views per exact URL over the whole pageview stream."""
     views = read_stream(spark, root, PAGEVIEWS, **read).dropDuplicates([VID])
     counts = views.groupBy(URL).agg(F.count(F.lit(1)).alias("pageviews"))
-    return Pipeline(counts, StreamResult((URL,), _identity))
+    return Pipeline(counts, (URL,))
 
 
 def product_revenue(spark: SparkSession, root: str, **read) -> Pipeline:
@@ -80,32 +107,33 @@ def product_revenue(spark: SparkSession, root: str, **read) -> Pipeline:
         F.sum("price_usd").cast("decimal(22,2)").alias("revenue"),
         F.sum(F.col("price_usd") - F.col("cogs_usd")).cast("decimal(22,2)").alias("margin"),
     )
-    return Pipeline(sums, StreamResult(("yr", "mo", "product_id"), _identity))
+    return Pipeline(sums, ("yr", "mo", "product_id"))
 
 
 def landing_bounce(spark: SparkSession, root: str, **read) -> Pipeline:
     """Landings per landing URL and the one-view bounce rate, revised as late views arrive.
 
-    The stream keeps each session's landing page and view count; the
-    per-page figures are summed from the latest per-session rows on read.
+    A session has one view if its lowest and highest view id are the same,
+    which repeated rows cannot change: no view ids need to be remembered.
     """
-    views = read_stream(spark, root, PAGEVIEWS, **read).dropDuplicates([VID])
-    per_session = views.groupBy(SID).agg(
+    per_session = read_stream(spark, root, PAGEVIEWS, **read).groupBy(SID).agg(
         F.min_by(URL, VID).alias("landing_page"),
-        F.count(F.lit(1)).alias("n_views"),
+        (F.min(VID) == F.max(VID)).alias("one_view"),
     )
 
     def per_page(sessions: DataFrame) -> DataFrame:
-        return (
-            sessions.groupBy("landing_page")
-            .agg(
-                F.count(F.lit(1)).alias("sessions"),
-                F.count_if(F.col("n_views") == 1).alias("bounced_sessions"),
-            )
-            .withColumn("bounce_rate", safe_ratio("bounced_sessions", "sessions"))
+        return sessions.groupBy("landing_page").agg(
+            F.count(F.lit(1)).alias("sessions"), F.count_if("one_view").alias("bounced_sessions")
         )
 
-    return Pipeline(per_session, StreamResult((SID,), per_page))
+    return Pipeline(
+        per_session,
+        (SID,),
+        revise_totals(per_page),
+        "landing_page string, sessions bigint, bounced_sessions bigint",
+        ("landing_page",),
+        lambda table: table.where("sessions > 0").withColumn("bounce_rate", safe_ratio("bounced_sessions", "sessions")),
+    )
 
 
 def _tagged(df: DataFrame, kind: str, key: str) -> DataFrame:
@@ -115,9 +143,8 @@ def _tagged(df: DataFrame, kind: str, key: str) -> DataFrame:
 def monthly_conversion(spark: SparkSession, root: str, **read) -> Pipeline:
     """Monthly sessions, orders and conversion; an order may arrive before its session.
 
-    The stream keeps each session's start time and order count; the monthly
-    figures are summed from the latest per-session rows on read, leaving out
-    sessions whose session row has not arrived yet.
+    The stream keeps each session's start time and order count. A session
+    counts in its month once its own row has arrived.
     """
     sessions = _tagged(read_stream(spark, root, SESSIONS, **read), "s", SID).select(
         SID, "kind", "rec_key", F.col("created_at").alias("session_at")
@@ -134,16 +161,18 @@ def monthly_conversion(spark: SparkSession, root: str, **read) -> Pipeline:
 
     def per_month(state: DataFrame) -> DataFrame:
         known = state.where(F.col("session_at").isNotNull())
-        return (
-            known.groupBy(calendar_year("session_at").alias("yr"), calendar_month("session_at").alias("mo"))
-            .agg(
-                F.count(F.lit(1)).alias("sessions"),
-                F.sum("n_orders").cast("bigint").alias("orders"),
-            )
-            .withColumn("conversion_rate", safe_ratio("orders", "sessions"))
+        return known.groupBy(calendar_year("session_at").alias("yr"), calendar_month("session_at").alias("mo")).agg(
+            F.count(F.lit(1)).alias("sessions"), F.sum("n_orders").alias("orders")
         )
 
-    return Pipeline(per_session, StreamResult((SID,), per_month))
+    return Pipeline(
+        per_session,
+        (SID,),
+        revise_totals(per_month),
+        "yr int, mo int, sessions bigint, orders bigint",
+        ("yr", "mo"),
+        lambda table: table.where("sessions > 0").withColumn("conversion_rate", safe_ratio("orders", "sessions")),
+    )
 
 
 _SESSION_TAGS = ("created_at", "device_type", "utm_source", "utm_campaign", "http_referer")
@@ -175,12 +204,13 @@ def session_facts(spark: SparkSession, root: str, **read) -> Pipeline:
     """The session facts table, upserted per changed session from the three streams.
 
     Sessions, views and orders are tagged and unioned and aggregated per
-    session in one stateful aggregation. Views and orders are de-duplicated
-    by (kind, key) first; session rows feed only maxima, which a repeated row
-    cannot change, so they need no de-duplication state.
-    Distinct URLs are a set per session (a session views few distinct pages),
-    so no per-(session, URL) de-duplication state is needed.
+    session and URL in one stateful aggregation (session and order rows have
+    no URL), so that no state row grows with the pages of a session. Views
+    and orders are de-duplicated by (kind, key) first; session rows feed only
+    maxima, which a repeated row cannot change, so they need no
+    de-duplication state.
     """
+
     def tagged_rows(df: DataFrame, kind: str, key: str, **values: str) -> DataFrame:
         """One common row shape for all three streams; columns a stream lacks are typed NULLs."""
         cols = [
@@ -194,47 +224,74 @@ def session_facts(spark: SparkSession, root: str, **read) -> Pipeline:
     orders = tagged_rows(read_stream(spark, root, ORDERS, **read), "o", "order_id", price_usd="price_usd")
     rows = sessions.unionByName(views.unionByName(orders).dropDuplicates(["kind", "rec_key"]))
     is_view, is_order = F.col("kind") == "v", F.col("kind") == "o"
-    facts = rows.groupBy(SID).agg(
+    parts = rows.groupBy(SID, URL).agg(
         F.max(F.col("kind") == "s").alias("has_session"),
         *[F.max(c).alias(c) for c in _SESSION_TAGS],
         F.min("view_id").alias("first_pageview_id"),
-        F.min_by(URL, "view_id").alias("landing_page"),
         F.max("view_id").alias("last_pageview_id"),
         F.count_if(is_view).alias("pageviews"),
-        F.size(F.collect_set(URL)).cast("bigint").alias("distinct_urls"),
         F.count_if(is_order).alias("n_orders"),
         F.sum("price_usd").cast("decimal(22,2)").alias("revenue"),
     )
 
-    def finish(df: DataFrame) -> DataFrame:
-        return df.where(F.col("has_session")).select(*FACT_COLUMNS)
+    def per_session(parts: DataFrame) -> DataFrame:
+        return parts.groupBy(SID).agg(
+            F.max("has_session").alias("has_session"),
+            *[F.max(c).alias(c) for c in _SESSION_TAGS],
+            F.min("first_pageview_id").alias("first_pageview_id"),
+            F.min_by(URL, "first_pageview_id").alias("landing_page"),
+            F.max("last_pageview_id").alias("last_pageview_id"),
+            F.sum("pageviews").alias("pageviews"),
+            F.count(URL).alias("distinct_urls"),
+            F.sum("n_orders").alias("n_orders"),
+            F.sum("revenue").alias("revenue"),
+        )
+
+    return Pipeline(
+        parts,
+        (SID, URL),
+        recompute(per_session),
+        "website_session_id bigint, has_session boolean, created_at timestamp_ntz, device_type string, utm_source string, "
+        "utm_campaign string, http_referer string, first_pageview_id bigint, landing_page string, last_pageview_id bigint, "
+        "pageviews bigint, distinct_urls bigint, n_orders bigint, revenue decimal(22,2)",
+        (SID,),
+        lambda table: table.where("has_session").select(*FACT_COLUMNS),
+    )
+
+
+def kept_tables(spark: SparkSession, pipeline: Pipeline, sink: str) -> tuple[KeptTable, KeptTable]:
+    """The table of the stream's own rows and the result table, which are the same without a second level."""
+    rows = KeptTable(spark, f"{sink}/rows", pipeline.stream.schema, pipeline.keys)
+    if pipeline.derive is None:
+        return rows, rows
+    return rows, KeptTable(spark, f"{sink}/result", StructType.fromDDL(pipeline.result), pipeline.result_keys)
 
-    return Pipeline(facts, StreamResult((SID,), finish))
+
+def write_batch(pipeline: Pipeline, sink: str, batch: DataFrame, batch_id: int) -> None:
+    """Bring the kept tables up to date with a batch; running it again changes nothing."""
+    rows, result = kept_tables(batch.sparkSession, pipeline, sink)
+    changed = rows.upsert(batch, batch_id)
+    rows.compact(batch_id)
+    if pipeline.derive is not None:
+        result.upsert(pipeline.derive(changed, rows, result, batch_id), batch_id)
+        result.compact(batch_id)
 
 
 def start(pipeline: Pipeline, *, sink: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Start ``pipeline``, appending each batch's result to the change log at ``sink``.
+    """Start ``pipeline``, keeping its tables under ``sink``.
 
     ``trigger`` is passed to ``DataStreamWriter.trigger``; the default
     processes everything available and stops.
     """
-    stream = pipeline.stream
-    changelog.create_log(stream.sparkSession, sink, stream.schema)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changelog.append_batch(batch, sink, batch_id)
-
     return (
-        stream.writeStream.outputMode("update")
+        pipeline.stream.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
+        .foreachBatch(partial(write_batch, pipeline, sink))
         .trigger(**(trigger or {"availableNow": True}))
         .start()
     )
 
 
 def current_table(spark: SparkSession, pipeline: Pipeline, sink: str) -> DataFrame:
-    """The visible result table read from the change log at ``sink``."""
-    log = changelog.read_log(spark, sink, pipeline.stream.schema)
-    keys: Sequence[str] = pipeline.result.keys
-    return pipeline.result.finish(changelog.latest_per_key(log, keys))
+    """The result table under ``sink`` after the newest whole batch."""
+    return pipeline.finish(kept_tables(spark, pipeline, sink)[1].read())

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 from decimal import Decimal
 
 import duckdb
@@ -14,7 +15,7 @@ SHOP_TABLES = ("website_sessions", "website_pageviews", "shop_orders", "order_it
 
 def duckdb_rows(sql: str, root: str) -> tuple[list[str], list[tuple]]:
     con = duckdb.connect()
-    for name in SHOP_TABLES:
+    for name in filter(lambda table: os.path.exists(f"{root}/{table}.parquet"), SHOP_TABLES):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{root}/{name}.parquet')")
     cur = con.execute(sql)
     columns = [d[0] for d in cur.description]
