@@ -14,7 +14,20 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.plans import ads, experiments, facts, flows, funnels, pages, products, studies, traffic, visitors
+from shoplens.plans import (
+    ads,
+    audiences,
+    experiments,
+    facts,
+    flows,
+    funnels,
+    pages,
+    products,
+    reconciliation,
+    studies,
+    traffic,
+    visitors,
+)
 from shoplens.sources import AD_SPEND, REFUNDS, ShopTables, read_table
 from shoplens.sources.clean import load_clickstream_tables as load_tables
 from shoplens.sources.sinks import ResultStore, shared_root
@@ -217,6 +230,17 @@ def page_flow(spark: SparkSession, root: str) -> DataFrame:
     return flows.page_flow(_tables(spark, root).pageviews)
 
 
+def inactivity_visits(spark: SparkSession, root: str) -> DataFrame:
+    return flows.inactivity_visits(_tables(spark, root).pageviews)
+
+
+def page_audiences(spark: SparkSession, root: str, *, first: str | None = None, last: str | None = None) -> DataFrame:
+    """Write the summary of visitors per day and page, and answer from it."""
+    t = _tables(spark, root)
+    summaries = _store(spark, "facts").write(audiences.daily_page_visitors(t.sessions, t.pageviews), "daily_page_visitors")
+    return audiences.page_audiences(summaries, first=first, last=last)
+
+
 # Funnels.
 
 
@@ -322,6 +346,11 @@ def billing_test_value(spark: SparkSession, root: str) -> DataFrame:
     return experiments.billing_test_value(t.pageviews, t.orders)
 
 
+def page_test_confidence(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return experiments.page_test_confidence(t.sessions, t.pageviews, t.orders)
+
+
 # Products and cross-selling.
 
 
@@ -372,6 +401,18 @@ def build_session_facts(spark: SparkSession, root: str) -> DataFrame:
     return _store(spark, "facts").write(facts.session_facts(t.sessions, t.pageviews, t.orders), "session_facts")
 
 
+def build_visitor_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Write the visitor facts table; returns the written table."""
+    t = _tables(spark, root)
+    table = visitors.visitor_facts(t.sessions, t.orders, t.items, read_table(spark, root, REFUNDS))
+    return _store(spark, "facts").write(table, "visitor_facts")
+
+
+def order_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return reconciliation.order_reconciliation(t.orders, t.items, t.sessions, t.pageviews)
+
+
 def traffic_source_study(spark: SparkSession, root: str) -> DataFrame:
     return studies.run_study(studies.traffic_source_results, _tables(spark, root), _store(spark, "results"))
 

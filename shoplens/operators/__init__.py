@@ -7,8 +7,9 @@ from shoplens.operators.journeys import (
     session_step_flags,
     step_flag,
     of_sessions,
+    roll_up_cohort,
 )
-from shoplens.operators.lift import first_view_id, lift_report
+from shoplens.operators.lift import first_view_id, lift_report, lift_with_interval
 from shoplens.operators.sessions import (
     count_orders,
     count_sessions,
@@ -27,6 +28,7 @@ __all__ = [
     "landings",
     "left_join_skew_safe",
     "lift_report",
+    "lift_with_interval",
     "orders_per_session",
     "session_orders",
     "session_rollup",
@@ -34,5 +36,6 @@ __all__ = [
     "slice_of",
     "step_flag",
     "of_sessions",
+    "roll_up_cohort",
     "with_orders",
 ]

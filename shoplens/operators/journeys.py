@@ -14,7 +14,7 @@ never earliest ``created_at``: some views are recorded late.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +40,25 @@ def distinct_views(pageviews: DataFrame, columns: Sequence[str | Column] = (SID,
 
 
 def of_sessions(rolled: DataFrame, sessions: DataFrame) -> DataFrame:
-    """The rows of ``rolled`` that belong to the given sessions.
+    """The rows of ``rolled``, which has few rows per session, that belong to the given sessions."""
+    return rolled.join(sessions.select(SID), SID, "left_semi")
+
 
-    Meant for views that are already rolled up per session: a hot session then
-    reaches the join as one row. Joining the views first and rolling them up
-    after would bring all views of a session to one task, because adaptive
-    execution splits no join whose partitioning a later aggregation needs. The
-    price is a roll-up of all sessions even for a small cohort.
+def roll_up_cohort(pageviews: DataFrame, sessions: DataFrame, roll_up: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``roll_up(pageviews)`` for the given sessions only, reading and shuffling little beyond their views.
+
+    Session ids rise over time, so the lowest and highest id of a cohort from
+    a few weeks already leave out most views before the shuffle. The join then
+    keeps the cohort's own. ``roll_up`` sees the session id wrapped in a
+    struct: grouping by it needs an exchange after the join, before which
+    each task aggregates its part, so that adaptive execution may split a
+    session with very many views. With the plain id Spark would reuse the
+    join's partitioning and bring all views of a session to one task.
     """
-    return rolled.join(sessions.select(SID), SID, "left_semi")
+    span = sessions.agg(F.min(SID).alias("low"), F.max(SID).alias("high"))
+    near = pageviews.where(F.col(SID).between(span.select("low").scalar(), span.select("high").scalar()))
+    views = near.join(sessions.select(SID), SID, "left_semi").withColumn(SID, F.struct(SID))
+    return roll_up(views).withColumn(SID, F.col(SID)[SID])
 
 
 def landings(pageviews: DataFrame, where: Column | None = None) -> DataFrame:

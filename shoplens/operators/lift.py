@@ -9,9 +9,13 @@ through the Python driver, and no join is needed to attach the value.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions import safe_ratio
+
 VID = "website_pageview_id"
 
 
@@ -47,3 +51,33 @@ def lift_report(
         (F.col(variant_name) - F.col(control_name)).alias(lift_name),
         volume.alias(volume_name),
     ).withColumn(product_name, F.col(lift_name) * F.col(volume_name))
+
+
+def lift_with_interval(sessions: DataFrame, *, key: str, pages: Sequence[str], z: float = 1.96) -> DataFrame:
+    """One row: sessions and mean worth of the control and the variant page, their lift and its confidence interval.
+
+    ``sessions`` has one row per session and page (``key``) with the session's
+    ``worth``; NULL counts as 0, but a page with nothing else has no value.
+    The interval is that of a difference of two means, ``z`` standard errors
+    to each side, which needs some tens of sessions with orders per page.
+    """
+    figures = []
+    for role, page in zip(("control", "variant"), pages):
+        here = F.col(key) == page
+        worth = F.when(here, F.col("worth"))
+        figures += [
+            F.count_if(here).alias(f"{role}_sessions"),
+            safe_ratio(F.sum(worth), F.count_if(here)).alias(f"{role}_value"),
+            F.var_pop(F.when(here, F.coalesce(F.col("worth"), F.lit(0)))).alias(f"{role}_variance"),
+        ]
+    error = F.sqrt(sum(safe_ratio(f"{role}_variance", f"{role}_sessions") for role in ("control", "variant")))
+    lift = F.col("variant_value") - F.col("control_value")
+    return sessions.agg(*figures).select(
+        "control_sessions",
+        "variant_sessions",
+        "control_value",
+        "variant_value",
+        lift.alias("lift"),
+        (lift - z * error).alias("lift_low"),
+        (lift + z * error).alias("lift_high"),
+    )

@@ -4,7 +4,7 @@ Each test's cut-offs (the first view id of the new page, the last session id
 that still saw the old one) are computed in the same plan as scalar
 subqueries, never typed in. The reports compare raw rates and turn the
 difference into a value (extra orders, extra revenue) by multiplying with a
-volume; no significance test is made.
+volume. ``page_test_confidence`` tells whether a difference is more than chance.
 
 Billing reports count per billing view: a session viewing a billing
 page twice counts its thank-you view (or its revenue) twice, and a session
@@ -16,6 +16,7 @@ per-session counts, so the pairs themselves are only built by
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,8 +27,10 @@ from shoplens.operators import (
     landings,
     left_join_skew_safe,
     lift_report,
+    lift_with_interval,
     of_sessions,
     orders_per_session,
+    roll_up_cohort,
     with_orders,
 )
 
@@ -69,7 +72,7 @@ def landing_test_sessions(
     """
     cutoff = first_view_id(pageviews, test_page)
     members = _gn_before(sessions, before, cohort).select(SID)
-    landed = of_sessions(landings(pageviews, F.col(VID) >= cutoff), members)
+    landed = roll_up_cohort(pageviews, members, partial(landings, where=F.col(VID) >= cutoff))
     return landed.where(url_in("landing_page", pages)).select(SID, "landing_page")
 
 
@@ -280,6 +283,13 @@ def billing_cohort_test(
     return billing_conversion_test(pageviews, members=members, **test)
 
 
+def _billing_worth(pageviews: DataFrame, orders: DataFrame, after: str, before: str, pages: Sequence[str]) -> DataFrame:
+    """Per session and billing page seen in the window: its views times the session's revenue, NULL without orders."""
+    window = (F.col("created_at") > at(after)) & (F.col("created_at") < at(before)) & url_in(URL, pages)
+    seen = pageviews.where(window).groupBy(SID, URL).agg(F.count_distinct(VID).alias("n_views"))
+    return seen.join(orders_per_session(orders), SID, "left").select(SID, URL, (F.col("n_views") * F.col("revenue")).alias("worth"))
+
+
 def billing_revenue_test(
     pageviews: DataFrame,
     orders: DataFrame,
@@ -292,15 +302,11 @@ def billing_revenue_test(
 
     It is NULL for a version whose sessions have no order at all.
     """
-    window = (F.col("created_at") > at(after)) & (F.col("created_at") < at(before)) & url_in(URL, pages)
-    seen = pageviews.where(window).groupBy(SID, URL).agg(F.count_distinct(VID).alias("n_views"))
-    joined = seen.join(orders_per_session(orders), SID, "left")
     return (
-        joined.groupBy(F.col(URL).alias("billing_version_seen"))
+        _billing_worth(pageviews, orders, after, before, pages)
+        .groupBy(F.col(URL).alias("billing_version_seen"))
         .agg(
-            safe_ratio(F.sum(F.col("n_views") * F.col("revenue")), F.count(F.lit(1))).alias(
-                "revenue_per_billing_page_seen"
-            ),
+            safe_ratio(F.sum("worth"), F.count(F.lit(1))).alias("revenue_per_billing_page_seen"),
             F.count(F.lit(1)).alias("sessions"),
         )
         .select("billing_version_seen", "sessions", "revenue_per_billing_page_seen")
@@ -349,3 +355,31 @@ def billing_test_value(
         volume=volume,
         names=("control_revenue", "variant_revenue", "lift", "billing_sessions_past_month", "test_value"),
     )
+
+
+def page_test_confidence(
+    sessions: DataFrame,
+    pageviews: DataFrame,
+    orders: DataFrame,
+    *,
+    landing_pages: Sequence[str] = LANDING_TEST_PAGES,
+    landing_before: str = "2012-07-28",
+    billing_pages: Sequence[str] = BILLING_PAGES,
+    billing_after: str = "2012-09-10",
+    billing_before: str = "2012-11-10",
+) -> DataFrame:
+    """The lift of the landing and of the billing test, each with its 95% confidence interval.
+
+    An interval that holds 0 means that the pages may well be equally good.
+    The landing test counts orders per session, the billing test revenue per
+    session that saw the page. Both tests always have a row; their values are
+    NULL where a page has no sessions (or, for billing, no orders).
+    """
+    tested = landing_test_sessions(sessions, pageviews, before=landing_before, pages=landing_pages, test_page=landing_pages[1])
+    landed = tested.join(orders_per_session(orders), SID, "left").select(
+        "landing_page", F.coalesce("n_orders", F.lit(0)).alias("worth")
+    )
+    billed = _billing_worth(pageviews, orders, billing_after, billing_before, billing_pages)
+    landing = lift_with_interval(landed, key="landing_page", pages=landing_pages)
+    billing = lift_with_interval(billed, key=URL, pages=billing_pages)
+    return landing.select(F.lit("landing").alias("test"), "*").unionByName(billing.select(F.lit("billing").alias("test"), "*"))

@@ -1,6 +1,6 @@
 """What visitors do after what: the next page, and the checkout steps in their order.
 
-Order means ``website_pageview_id``, never time. A session's views are ordered
+Order means ``website_pageview_id``, not time (but for ``inactivity_visits``). A session's views are ordered
 within slices of the id range (``operators.slices``), and a session with very
 many views spreads over all slices, so that no task has to sort it whole.
 """
@@ -56,6 +56,46 @@ def page_flow(pageviews: DataFrame) -> DataFrame:
     return counts.withColumn("share", safe_ratio("views", of_page)).orderBy("page", "next_page")
 
 
+def inactivity_visits(pageviews: DataFrame, *, minutes: int = 30) -> DataFrame:
+    """Sessions cut into visits wherever more than ``minutes`` passed without a view.
+
+    Here time decides, since a view may be recorded late; ties go by view id.
+    Views are first cut into visits within slices of some days each. Visits
+    that go on over the border of a slice are then joined again, for which
+    only one row per visit and slice is sorted: a crawler's rows are bounded
+    by the time it was seen, not by its number of views. Repeated rows of a
+    view follow each other and count once.
+    """
+    pause = F.make_dt_interval(mins=F.lit(minutes))
+    views = pageviews.select(SID, "created_at", VID, URL, F.datediff("created_at", F.lit("1970-01-01")).alias("day"))
+    in_slice = Window.partitionBy(SID, "slice").orderBy("created_at", VID)
+    steps = views.withColumn("slice", slice_of(views, "day")).select(
+        SID,
+        "slice",
+        F.struct("created_at", VID, URL).alias("view"),
+        F.coalesce(F.col("created_at") > F.lag("created_at").over(in_slice) + pause, F.lit(False)).cast("int").alias("begins"),
+        F.coalesce(F.lag(VID).over(in_slice) != F.col(VID), F.lit(True)).alias("is_new"),
+    )
+    running = Window.partitionBy(SID, "slice").orderBy("view.created_at", f"view.{VID}")
+    span = [F.min("view").alias("first"), F.max("view").alias("last"), F.count_if("is_new").alias("pageviews")]
+    parts = steps.withColumn("part", F.sum("begins").over(running)).groupBy(SID, "slice", "part").agg(*span)
+
+    in_session = Window.partitionBy(SID).orderBy("slice", "part")
+    after_pause = F.col("first.created_at") > F.lag("last.created_at").over(in_session) + pause
+    numbered = parts.withColumn("begins", F.coalesce(after_pause, F.lit(True)).cast("int"))
+    visits = numbered.withColumn("visit_no", F.sum("begins").over(in_session)).groupBy(SID, "visit_no")
+    whole = visits.agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("pageviews").alias("pageviews"))
+    return whole.select(
+        SID,
+        "visit_no",
+        F.col("first.created_at").alias("started_at"),
+        F.col("last.created_at").alias("ended_at"),
+        F.col(f"first.{URL}").alias("landing_page"),
+        F.col(f"last.{URL}").alias("exit_page"),
+        "pageviews",
+    )
+
+
 def _reached_in_slices(pageviews: DataFrame, steps: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
     """Per session and slice, how far a visitor gets who enters it with 0, 1, 2, ... steps done.
 

@@ -11,6 +11,7 @@ back to the cohort so sessions without views keep all-zero flags.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,9 @@ from shoplens.functions import (
 from shoplens.operators import (
     distinct_views,
     orders_per_session,
+    roll_up_cohort,
     session_rollup,
     step_flag,
-    of_sessions,
 )
 from shoplens.operators import session_step_flags as per_session_flags
 
@@ -94,13 +95,12 @@ def pageview_step_flags(
     """Every distinct view of the cohort's sessions with a 0/1 column per page.
 
     A cohort session without views keeps one all-zero row with NULL view
-    columns. Views are de-duplicated first, by a shuffle that no session can
-    skew; nothing after the semi-join needs a session's views together, so
-    adaptive execution can split a hot session there.
+    columns. No step needs all views of a session together.
     """
     members = _window_cohort(sessions, after, before, cohort)
-    views = of_sessions(distinct_views(pageviews, (SID, URL)), members).select(SID, VID, URL)
-    silent = members.join(pageviews.select(SID).distinct(), SID, "left_anti")
+    views = roll_up_cohort(pageviews, members, distinct_views).select(SID, VID, URL)
+    seen = roll_up_cohort(pageviews, members, lambda cohort_views: cohort_views.select(SID).distinct())
+    silent = members.join(seen, SID, "left_anti")
     missing = [F.lit(None).cast(views.schema[name].dataType).alias(name) for name in (VID, URL)]
     return views.unionByName(silent.select(SID, *missing)).select(
         SID, VID, URL, *[step_flag(urls).alias(name) for name, urls in flags.items()]
@@ -123,7 +123,8 @@ def session_step_flags(
 
 def _flags_for(members: DataFrame, pageviews: DataFrame, flags: Mapping[str, str]) -> DataFrame:
     """Cohort sessions with their flags; sessions without views get all zeros."""
-    joined = members.join(of_sessions(per_session_flags(pageviews, flags), members), SID, "left")
+    seen = roll_up_cohort(pageviews, members, partial(per_session_flags, flags=flags))
+    joined = members.join(seen, SID, "left")
     return joined.select(SID, *[F.coalesce(F.col(n), F.lit(0)).alias(n) for n in flags])
 
 
@@ -145,7 +146,7 @@ def funnel_clickthrough(
 ) -> DataFrame:
     """One row of step-to-step clickthrough rates for cohort sessions that have views."""
     members = _window_cohort(sessions, after, before, cohort)
-    seen = of_sessions(per_session_flags(pageviews, _STEP_FLAGS), members)
+    seen = roll_up_cohort(pageviews, members, partial(per_session_flags, flags=_STEP_FLAGS))
     counts = seen.agg(F.count(F.lit(1)).alias("n0"), *[F.sum(n).alias(n) for n in STEP_COUNTS])
     return counts.select(*_rates({n: n for n in STEP_COUNTS}, "n0"))
 

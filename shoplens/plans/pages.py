@@ -11,6 +11,7 @@ for the URL and a third pass for the depth.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from shoplens.functions import (
     sunday_week,
     url_in,
 )
-from shoplens.operators import distinct_views, first_view_id, landings, of_sessions, session_rollup
+from shoplens.operators import distinct_views, first_view_id, landings, roll_up_cohort, session_rollup
 
 SID = "website_session_id"
 VID = "website_pageview_id"
@@ -118,8 +119,8 @@ def landing_bounce_test(
     """
     cutoff = first_view_id(pageviews, test_page)
     members = sessions.where(_before(before) & (gsearch_nonbrand() if cohort is None else cohort)).select(SID)
-    rolled = of_sessions(session_rollup(pageviews, landing_where=F.col(VID) > cutoff, one_view=True), members)
-    landed = rolled.where(url_in("landing_page", pages))
+    roll_up = partial(session_rollup, landing_where=F.col(VID) > cutoff, one_view=True)
+    landed = roll_up_cohort(pageviews, members, roll_up).where(url_in("landing_page", pages))
     return (
         landed.groupBy("landing_page")
         .agg(
@@ -148,9 +149,8 @@ def weekly_landing_trend(
     control, variant = pages
     window = (F.col("created_at") >= at(start)) & (F.col("created_at") < at(end))
     members = sessions.where(window & (gsearch_nonbrand() if cohort is None else cohort)).select(SID)
-    landed = of_sessions(session_rollup(pageviews, landing_time=True, one_view=True), members).where(
-        url_in("landing_page", pages)
-    )
+    roll_up = partial(session_rollup, landing_time=True, one_view=True)
+    landed = roll_up_cohort(pageviews, members, roll_up).where(url_in("landing_page", pages))
     return (
         landed.groupBy(calendar_year("landing_at").alias("yr"), sunday_week("landing_at").alias("wk"))
         .agg(

@@ -179,21 +179,21 @@ def product_launch_sales(items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def refunds_per_item(refunds: DataFrame) -> DataFrame:
+    """``order_item_id, refund``: what was paid back for each item; repeated rows of a refund count once."""
+    each = refunds.select("order_item_refund_id", "order_item_id", "refund_amount_usd").distinct()
+    return each.groupBy("order_item_id").agg(F.sum("refund_amount_usd").alias("refund"))
+
+
 def product_refund_report(items: DataFrame, refunds: DataFrame) -> DataFrame:
     """Monthly items per product with their refund rate, and revenue and margin net of refunds.
 
     A refund counts in the month its item was sold. An item may have several refunds, which are summed to
     one row per item before the join; repeated rows of items and refunds count once.
     """
-    per_item = (
-        refunds.select("order_item_refund_id", "order_item_id", "refund_amount_usd")
-        .distinct()
-        .groupBy("order_item_id")
-        .agg(F.sum("refund_amount_usd").alias("refund"))
-    )
     sold = items.select("order_item_id", "created_at", "product_id", "price_usd", "cogs_usd").distinct()
     sums = (
-        sold.join(per_item, "order_item_id", "left")
+        sold.join(refunds_per_item(refunds), "order_item_id", "left")
         .groupBy(calendar_year().alias("yr"), calendar_month().alias("mo"), "product_id")
         .agg(
             F.count(F.lit(1)).alias("items"),

@@ -466,14 +466,17 @@ def repeat_visit_gap(sessions: DataFrame) -> DataFrame:
     Both sessions come from per-visitor aggregations (``min`` and ``min_by``),
     which Spark reduces map-side before shuffling, and the second one from the
     visitor's sessions after the first, found with an inner join on the
-    visitor. No visitor's sessions are ever gathered in one task, so one
-    visitor owning a large share of the sessions cannot stall the job
-    (adaptive execution splits a skewed join partition).
+    visitor. That join is by the visitor wrapped in a struct, so that neither
+    the aggregation before it nor the one after it shares its partitioning:
+    adaptive execution splits a join for a visitor owning a large share of the
+    sessions only where exchanges surround it.
     """
     tagged = sessions.select(SID, "user_id", F.to_date(CREATED).alias("day"), channel_label().alias("channel"))
     visit = F.struct("day", "channel")
     first = tagged.groupBy("user_id").agg(F.min(SID).alias("first_id"), F.min_by(visit, SID).alias("first"))
-    later = tagged.join(first.select("user_id", "first_id"), "user_id").where(F.col(SID) > F.col("first_id"))
+    visitor = F.struct("user_id").alias("visitor")
+    starts = first.select(visitor, "first_id")
+    later = tagged.select("*", visitor).join(starts, "visitor").where(F.col(SID) > F.col("first_id"))
     second = later.groupBy("user_id").agg(F.min_by(visit, SID).alias("second"))
     gaps = first.join(second, "user_id", "left").select(
         F.col("first.channel").alias("first_channel"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions import safe_ratio, touch_channel
 from shoplens.operators import slice_of, with_orders
+from shoplens.plans.products import refunds_per_item
 
 SID = "website_session_id"
 MONEY_SUM = "decimal(22,2)"
@@ -126,3 +127,44 @@ def visitor_cohort_value(sessions: DataFrame, orders: DataFrame) -> DataFrame:
         "revenue",
         safe_ratio(F.sum("revenue").over(so_far), visitors).alias("revenue_per_visitor_to_date"),
     ).orderBy("cohort_yr", "cohort_mo", "months_since")
+
+
+def visitor_facts(sessions: DataFrame, orders: DataFrame, items: DataFrame, refunds: DataFrame) -> DataFrame:
+    """One row per visitor known from sessions or orders: visits, first channel, orders and revenue net of refunds.
+
+    Refunds are summed per item, then per order, before they meet the orders,
+    and both sides are reduced to a row per visitor before they are joined.
+    """
+    visits = sessions.groupBy("user_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.min("created_at").alias("first_session_at"),
+        F.max("created_at").alias("last_session_at"),
+        F.min_by(touch_channel(), SID).alias("first_channel"),
+    )
+    of_items = items.select("order_item_id", "order_id").distinct().join(refunds_per_item(refunds), "order_item_id")
+    of_orders = of_items.groupBy("order_id").agg(F.sum("refund").alias("refund"))
+    bought = (
+        orders.join(of_orders, "order_id", "left")
+        .groupBy("user_id")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.min("created_at").alias("first_order_at"),
+            F.max("created_at").alias("last_order_at"),
+            F.sum("price_usd").alias("revenue"),
+            F.sum("refund").alias("refunded"),
+        )
+    )
+    facts = visits.join(bought, "user_id", "full").fillna(0, ["sessions", "orders", "revenue", "refunded"])
+    return facts.select(
+        "user_id",
+        "sessions",
+        "first_session_at",
+        "last_session_at",
+        "first_channel",
+        "orders",
+        "first_order_at",
+        "last_order_at",
+        F.col("revenue").cast(MONEY_SUM).alias("revenue"),
+        F.col("refunded").cast(MONEY_SUM).alias("refunded"),
+        (F.col("revenue") - F.col("refunded")).cast(MONEY_SUM).alias("net_revenue"),
+    )

@@ -14,7 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens import jobs
-from shoplens.plans import reference_sql
+from shoplens.plans import pages, reference_sql, traffic
 from shoplens.sources import AD_SPEND, ITEMS, ORDERS, PAGEVIEWS, PRODUCTS, REFUNDS, SESSIONS, read_table, table_path
 from shoplens.streaming import jobs as stream_jobs
 from tests.compare import assert_same_rows
@@ -23,7 +23,7 @@ SKEW_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1KB",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.2",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1KB",
 }
 
@@ -69,7 +69,7 @@ def hot_root(spark, data_dir, scratch):
         PRODUCTS: read_table(spark, source, PRODUCTS),
     }
     for name, df in tables.items():
-        df.coalesce(2).write.parquet(table_path(root, name))
+        df.repartition(8).write.parquet(table_path(root, name))
     return root
 
 
@@ -112,6 +112,11 @@ HOT_QUERIES = [
     "channel_return_on_spend",
     "product_refund_report",
     "billing_cohort_test",
+    "landing_bounce_test",
+    "page_audiences",
+    "inactivity_visits",
+    "order_reconciliation",
+    "build_visitor_facts",
 ]
 
 
@@ -120,6 +125,15 @@ def test_hot_keys_give_exact_results(spark, hot_root, skew_paths, name):
     assert_same_rows(getattr(jobs, name)(spark, hot_root), reference_sql(name), hot_root)
 
 
+def test_joins_of_a_hot_key_are_split(spark, hot_root, skew_paths):
+    """A cohort's hot session and a hot visitor are joined in several tasks, then grouped after an exchange."""
+    sessions, views = (read_table(spark, hot_root, name) for name in (SESSIONS, PAGEVIEWS))
+    everyone = pages.landing_bounce_test(sessions, views, before="2015-12-31", cohort=F.lit(True))
+    for report in (everyone, traffic.repeat_visit_gap(sessions)):
+        report.collect()
+        assert "skew=true" in report._jdf.queryExecution().executedPlan().toString()
+
+
 def test_hot_session_stream(spark, hot_root, skew_paths):
     result = stream_jobs.streaming_landing_bounce(spark, hot_root)
     assert_same_rows(result, reference_sql("streaming_landing_bounce"), hot_root)

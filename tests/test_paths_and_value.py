@@ -1,4 +1,4 @@
-"""Hand-worked rows for page flow, ordered funnel, attribution, cohorts, ad returns, refunds and billing revenue."""
+"""Hand-worked rows for visitor paths, attribution, cohorts, page tests, refunds and the checks of orders."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from shoplens.operators import slice_of
-from shoplens.plans import ads, experiments, flows, products, visitors
+from shoplens.plans import ads, audiences, experiments, flows, products, reconciliation, visitors
 from shoplens.sources import AD_SPEND, ITEMS, ORDERS, PAGEVIEWS, REFUNDS, SCHEMAS, SESSIONS
 
 JAN, FEB, APR = (dt.datetime(2013, month, 5) for month in (1, 2, 4))
@@ -140,3 +140,71 @@ def test_billing_revenue_is_null_without_any_order(spark):
     orders = spark.createDataFrame([order(1, 2, 7, "20.00")], SCHEMAS[ORDERS])
     assert rows(experiments.billing_revenue_test(pageviews, orders)) == [("/billing", 1, None), ("/billing-2", 1, 20.0)]
     assert rows(experiments.billing_test_value(pageviews, orders)) == [(None, 20.0, None, 0, None)]
+
+
+def test_visits_end_after_half_an_hour(spark):
+    late = dt.datetime(2013, 1, 5, 23, 50)
+    minutes = [(1, 0), (2, 30), (3, 61), (9, 62), (4, 62), (5, 93)]  # the visit from minute 61 on crosses no border of a slice
+    pageviews = spark.createDataFrame(
+        [(vid, late + dt.timedelta(minutes=m), 1, f"/{vid}") for vid, m in minutes] + [(6, APR, 2, "/6")], SCHEMAS[PAGEVIEWS]
+    )
+    found = flows.inactivity_visits(pageviews.unionByName(pageviews)).orderBy("website_session_id", "visit_no")
+    assert [(row[0], row[1], *row[4:]) for row in rows(found)] == [
+        (1, 1, "/1", "/2", 2),  # exactly 30 minutes, over midnight
+        (1, 2, "/3", "/9", 3),
+        (1, 3, "/5", "/5", 1),
+        (2, 1, "/6", "/6", 1),
+    ]
+
+
+def test_confidence_of_page_tests(spark):
+    pageviews = views(spark, *[["/billing"]] * 4, *[["/billing-2"]] * 4, start=dt.datetime(2012, 10, 1))
+    sessions = spark.createDataFrame([], SCHEMAS[SESSIONS])
+    orders = spark.createDataFrame([order(i, i, 7, "8.00") for i in (1, 5, 6)], SCHEMAS[ORDERS])
+    landing, billing = rows(experiments.page_test_confidence(sessions, pageviews, orders))
+    assert landing == ("landing", 0, 0, None, None, None, None, None)
+    error = 1.96 * (12 / 4 + 16 / 4) ** 0.5
+    assert billing[:6] == ("billing", 4, 4, 2.0, 4.0, 2.0)
+    assert abs(billing[6] - (2 - error)) < 1e-9 and abs(billing[7] - (2 + error)) < 1e-9
+
+
+def test_audiences_of_some_days(spark):
+    sessions = spark.createDataFrame([session(1, 7), session(2, 7), session(3, 8)], SCHEMAS[SESSIONS])
+    seen = [(1, JAN, 1, "/a?x=1"), (2, FEB, 2, "/b"), (3, JAN, 3, "/a"), (4, JAN, 3, "/b"), (5, JAN, 99, "/c")]
+    summaries = audiences.daily_page_visitors(sessions, spark.createDataFrame(seen, SCHEMAS[PAGEVIEWS]))
+    assert sorted(rows(audiences.page_audiences(summaries))) == [("/a", "/b", 2.0, 0.0), ("/b", "/a", 2.0, 0.0)]
+    january = audiences.page_audiences(summaries, first="2013-01-05", last="2013-01-31")
+    assert sorted(rows(january)) == [("/a", "/b", 2.0, 1.0), ("/b", "/a", 1.0, 0.0)]
+
+
+def test_records_that_disagree(spark):
+    items = [(i, JAN, oid, 2, 1, Decimal(price), Decimal("1.00")) for i, oid, price in ((1, 1, "9.00"), (1, 1, "9.00"), (2, 2, "5.00"), (3, 77, "1.00"))]
+    pageviews = views(spark, ["/home", THANKS], [THANKS], ["/home"], [THANKS])
+    found = reconciliation.order_reconciliation(
+        spark.createDataFrame([order(1, 1, 7, "9.00"), order(2, 2, 7, "7.00"), order(3, 3, 7, "4.00")], SCHEMAS[ORDERS]),
+        spark.createDataFrame(items, SCHEMAS[ITEMS]),
+        spark.createDataFrame([session(1, 7), session(2, 7)], SCHEMAS[SESSIONS]),
+        pageviews,
+    )
+    assert sorted(rows(found), key=lambda row: row[:2]) == [
+        ("cost_differs", 3, Decimal("1.00")),
+        ("item_count_differs", 3, Decimal("1.00")),
+        ("items_without_order", 77, None),
+        ("order_without_session", 3, None),
+        ("order_without_thank_you", 3, None),
+        ("revenue_differs", 2, Decimal("2.00")),
+        ("revenue_differs", 3, Decimal("4.00")),
+        ("thank_you_without_order", 4, None),
+    ]
+
+
+def test_visitors_known_from_one_table_only(spark):
+    sessions = spark.createDataFrame([session(1, 7, referer="r"), session(2, 7, FEB, source="GSearch")], SCHEMAS[SESSIONS])
+    orders = spark.createDataFrame([order(1, 9, 8, "9.00"), order(2, 9, 8, "5.00", FEB)], SCHEMAS[ORDERS])
+    items = spark.createDataFrame([(i, JAN, 1, 2, 1, Decimal("9.00"), Decimal("1.00")) for i in (1, 1)], SCHEMAS[ITEMS])
+    refunds = spark.createDataFrame([(i, FEB, 1, Decimal("2.00")) for i in (1, 1, 2)], SCHEMAS[REFUNDS])
+    zero = Decimal("0.00")
+    assert sorted(rows(visitors.visitor_facts(sessions, orders, items, refunds))) == [
+        (7, 2, JAN, FEB, "organic_search", 0, None, None, zero, zero, zero),
+        (8, 0, None, None, None, 2, JAN, FEB, Decimal("14.00"), Decimal("4.00"), Decimal("10.00")),
+    ]
