@@ -15,8 +15,10 @@ none.
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from functools import partial
+from itertools import accumulate, islice
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -82,16 +84,20 @@ def literal_score(value: str, quoted: bool) -> float:
 def assigned_literals(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
     """Each assigned name with the literals in its value, those of earlier constants included.
 
-    A bare word that no earlier assignment names is itself the literal, as in configuration files.
+    A name that is appended to (``s = s + "x"``) comes with the new literals only. A bare word that no earlier assignment names is itself the literal, as in configuration files.
     """
     constants: dict[str, dict[tuple[int, int], None]] = {}
     for target in TARGET.finditer(text):
         literals: dict[tuple[int, int], None] = {}
+        known = 0
         at = target.end()
         while operand := OPERAND.match(text, at):
             string, name, _ = operand.groups()
             if string:
                 literals[operand.start() + 1, operand.end() - 1] = None
+            elif name == target[1] and name in constants and not literals:
+                literals = constants[name]
+                known = len(literals)
             elif name and name in constants:
                 literals |= constants[name]
             else:
@@ -101,7 +107,7 @@ def assigned_literals(text: str) -> Iterator[tuple[str, list[tuple[int, int]]]]:
                 break
             at = plus.end()
         constants[target[1]] = literals
-        yield target[1], list(literals)
+        yield target[1], list(islice(reversed(literals), len(literals) - known))[::-1]
 
 
 def find_secrets(text: str) -> list[Span]:
@@ -117,10 +123,14 @@ def find_secrets(text: str) -> list[Span]:
             score = telling * literal_score(text[start:end], quoted)
             if score >= THRESHOLD:
                 literals[start, end] = max(score, literals.get((start, end), 0.0))
+    found.sort(key=lambda span: span.start)
+    starts = [span.start for span in found]
+    # The furthest end of all spans up to each one tells whether any of them holds a literal.
+    reach = [-1, *accumulate((span.end for span in found), max)]
     found += [
         Span("literal", start, end, score)
         for (start, end), score in literals.items()
-        if not any(span.start <= start and end <= span.end for span in found)
+        if reach[bisect_right(starts, start)] < end
     ]
     return sorted(found, key=lambda span: (span.start, KINDS.index(span.kind), span.end))
 
