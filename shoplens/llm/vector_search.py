@@ -32,13 +32,17 @@ FOUND_ARROW = pa.struct([(name, pa.int64()) for name in ("query", "query_id", "v
 
 
 def quantised(vectors: DataFrame, vector: str = "embedding", scale: int = 256) -> DataFrame:
-    """``vec_id, vector``: each component times ``scale``, rounded down; faulty vectors are left out."""
+    """``vec_id, vector``: each component times ``scale``, rounded down; faulty and empty vectors are left out.
+
+    Vectors shorter than the longest one are filled up with zeros, which leave every inner product as it is.
+    """
     sound = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
     rows = vectors.where(F.col("vec_id").isNotNull() & (F.size(vector) > 0) & sound).select(
         "vec_id", F.transform(vector, lambda x: F.floor(F.lit(scale) * x.cast("double"))).alias("vector")
     )
-    usual = rows.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), "size").first()
-    return rows.where(F.size("vector") == (usual["size"] if usual else 0))
+    longest = rows.agg(F.max(F.size("vector"))).first()[0] or 0
+    missing = F.array_repeat(F.lit(0).cast("long"), F.lit(longest) - F.size("vector"))
+    return rows.select("vec_id", F.concat("vector", missing).alias("vector"))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:

@@ -110,14 +110,16 @@ def test_nearest_vectors_equal_brute_force(spark):
     random = np.random.default_rng(2)
     matrix = np.round(random.normal(size=(9000, 6)), 1)
     rows = [(i, row.tolist()) for i, row in enumerate(matrix)]
-    odd = [(10001, None), (10002, [None] * 6), (10003, [float("nan")] * 6), (10004, [float("inf")] * 6), (10005, [9.0])]
-    vectors = quantised(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"))
+    odd = [(10001, None), (10002, [None] * 6), (10003, [float("nan")] * 6), (10004, [float("inf")] * 6)]
+    short = [(9000, [9.0])]  # counts as if filled up with zeros
+    vectors = quantised(spark.createDataFrame(rows + short + odd, "vec_id long, embedding array<float>"))
     found = nearest_vectors(vectors, lambda vec_id: vec_id % 500 == 0).collect()
+    matrix = np.vstack([matrix, [9.0] + [0.0] * 5])
     whole = np.floor(256 * matrix.astype(np.float32).astype(float)).astype(np.int64)
     expected = set()
-    for query in range(0, 9000, 500):
+    for query in range(0, 9001, 500):
         scores = whole @ whole[query]
-        best = [i for i in np.lexsort((np.arange(9000), -scores)) if i != query][:5]
+        best = [i for i in np.lexsort((np.arange(9001), -scores)) if i != query][:5]
         expected |= {(query, rank, int(i), int(scores[i])) for rank, i in enumerate(best, 1)}
     assert {tuple(row) for row in found} == expected
     nothing = quantised(spark.createDataFrame([], "vec_id long, embedding array<float>"))
