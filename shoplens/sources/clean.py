@@ -2,7 +2,8 @@
 
 For each table: every declared column is cast to its declared type with
 ``try_cast``; a row is *rejected* (written to a quarantine table) when a
-required column is NULL or a value does not fit its type. Remaining rows are
+required column is NULL or a value does not fit its type, be it that the cast
+would round it or cut off decimals. Remaining rows are
 de-duplicated on the table's key (its first column; copies are identical, so
 which one is kept does not matter). *Orphans* (a pageview or order whose
 session is unknown, an item whose order is unknown) are counted but kept.
@@ -15,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DecimalType, NumericType, StringType
 
 from shoplens.sources.sinks import ResultStore
 from shoplens.sources.tables import (
@@ -34,15 +36,27 @@ LOAD_ORDER = (SESSIONS, PAGEVIEWS, ORDERS, ITEMS, PRODUCTS)
 REJECTED = "_rejected"
 
 
+def _altered(source: Column, found: DataType, value: Column, declared: DataType) -> Column:
+    """Whether the cast changed the value, as from 1.7 to 1."""
+    if not isinstance(found, StringType):
+        return value.cast(found) != source
+    if not isinstance(declared, NumericType):
+        return F.lit(False)
+    exact = DecimalType(38, 10)
+    return value.cast(exact) != source.try_cast(exact)
+
+
 def check_rows(raw: DataFrame, name: str) -> DataFrame:
     """``raw`` with every declared column cast to its type and a ``_rejected`` flag."""
     typed: list[Column] = []
     problems: list[Column] = []
     for field in SCHEMAS[name].fields:
         if field.name in raw.columns:
-            source = F.col(field.name)
-            value = source if raw.schema[field.name].dataType == field.dataType else source.try_cast(field.dataType)
+            source, found = F.col(field.name), raw.schema[field.name].dataType
+            value = source if found == field.dataType else source.try_cast(field.dataType)
             problems.append(source.isNotNull() & value.isNull())
+            if found != field.dataType:
+                problems.append(F.coalesce(_altered(source, found, value, field.dataType), F.lit(False)))
         else:
             value = F.lit(None).cast(field.dataType)
         if field.name not in NULLABLE[name]:

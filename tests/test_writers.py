@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from shoplens import jobs
 from shoplens.plans import facts, studies
-from shoplens.sources import ShopTables
-from shoplens.sources.clean import load_clickstream_tables
+from shoplens.sources import ORDERS, ShopTables
+from shoplens.sources.clean import REJECTED, check_rows, load_clickstream_tables
 from shoplens.sources.sinks import ResultStore
 
 
@@ -71,3 +71,13 @@ def test_page_study_lists_every_result(spark, data_dir):
     manifest = _rows(jobs.page_funnel_study(spark, f"{data_dir}/sf0.001"))
     assert set(manifest) == set(studies.RESULT_NAMES["page_funnel_study"])
     assert manifest["bounce_rate"] == manifest["funnel_clickthrough"] == 1
+
+
+def test_values_that_a_cast_would_change_are_rejected(spark):
+    """Item counts arrive as floating-point numbers and prices as text."""
+    given = [(1.0, "5"), (1.0, "5.10"), (1.7, "5.10"), (1.0, "5.105"), (1.0, "five"), (1e12, "5")]
+    raw = spark.createDataFrame([(i, count, price) for i, (count, price) in enumerate(given)], "order_id long, items_purchased double, price_usd string")
+    rest = {"created_at": F.lit("2013-01-05").cast("timestamp_ntz"), "cogs_usd": F.lit("1.00").cast("decimal(12,2)")}
+    ids = {name: F.lit(1).cast("long") for name in ("website_session_id", "user_id")}
+    checked = check_rows(raw.withColumns(rest | ids | {"primary_product_id": F.lit(1)}), ORDERS)
+    assert [row[REJECTED] for row in checked.orderBy("order_id").collect()] == [False, False, True, True, True, True]
