@@ -43,8 +43,10 @@ def page_audiences(
         days = days.where(F.col("day") <= F.lit(last).cast("date"))
     pages = days.groupBy("page").agg(F.theta_union_agg("visitors", precision).alias("seen"))
     others = pages.select(F.col("page").alias("other_page"), F.col("seen").alias("other"))
-    # Every pair of pages is a row of the result; there is one sketch per page of the site.
-    return pages.join(others, F.col("page") != F.col("other_page")).select(
+    # Every pair of pages is a row of the result: pages meet the names of all others, then fetch their sketches by name.
+    names = days.agg(F.collect_set("page")).scalar()
+    pairs = pages.withColumn("other_page", F.explode(names)).where(F.col("page") != F.col("other_page"))
+    return pairs.join(others, "other_page").select(
         "page",
         "other_page",
         F.theta_sketch_estimate("seen").cast("double").alias("visitors"),
