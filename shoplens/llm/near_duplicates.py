@@ -103,8 +103,9 @@ def links_between(prints: DataFrame, distance: int, block: int = BLOCK) -> DataF
         others,
         lambda other: F.shiftleft("key", 28) + F.shiftleft(F.least(own, other), 14) + F.greatest(own, other),
     )
+    # Both sides are many times larger than the fingerprints that Spark estimates them by: neither may be broadcast.
     return (
-        keyed.join(sizes, "key")
+        keyed.join(sizes.hint("merge"), "key")
         .select(F.explode(groups).alias("group"), "fingerprint")
         .repartition("group")
         .sortWithinPartitions("group")
