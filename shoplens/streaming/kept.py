@@ -23,11 +23,15 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH = "_batch"
 COMPACT_AFTER = 16
+BROADCAST_ROWS = 200_000  # of keys to look up
 CHANGES, SNAPSHOT = "changes", "snapshot"
 
 
 class KeptTable:
-    """One row per ``keys`` under ``folder``; later batches replace the rows of earlier ones."""
+    """One row per ``keys`` under ``folder``; later batches replace the rows of earlier ones.
+
+    If every column is a key, the table is a set of rows, and a batch may repeat them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType, keys: Sequence[str]):
         self.spark = spark
@@ -50,7 +54,7 @@ class KeptTable:
         return self.spark.read.schema(self.schema).parquet(folder)
 
     def upsert(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Write the changed rows of a batch, at most one per key, and return them as written."""
+        """Write the changed rows of a batch, at most one per key but in a set, and return them as written."""
         return self._write(rows, CHANGES, batch_id)
 
     def compact(self, batch_id: int) -> None:
@@ -70,10 +74,18 @@ class KeptTable:
         if snapshots:
             folders.append(snapshots[base])
         tagged = StructType([*self.schema.fields, StructField(BATCH, LongType())])
-        rows = self.spark.read.schema(tagged).parquet(*folders) if folders else self.spark.createDataFrame([], tagged)
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        rows = self.spark.read.schema(tagged).parquet(*folders)
         if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+            # Keys take far more memory than their files, by which Spark would choose to broadcast them.
+            keys = matching if matching.count() <= BROADCAST_ROWS else matching.hint("merge")
+            rows = rows.join(keys, matching.columns, "left_semi")
         values = [field.name for field in self.schema.fields if field.name not in self.keys]
+        if not values:
+            return rows.select(*self.schema.names).distinct()
+        if len(folders) == 1:  # which has each key once
+            return rows.select(*self.schema.names)
         # Grouped by a struct, rows that met in the join above are spread again, should one value have very many.
         latest = rows.groupBy(F.struct(*self.keys).alias("_key")).agg(F.max_by(F.struct(*values), BATCH).alias("_row"))
         return latest.select("_key.*", "_row.*").select(*self.schema.names)

@@ -5,7 +5,8 @@ first), de-duplicates repeated rows by their key with Spark's streaming
 ``dropDuplicates`` and keeps its aggregate in the checkpointed state store.
 No watermark is used: a row counts however late it arrives, so the
 de-duplication state keeps every key seen (use the RocksDB state store
-provider for large state). Results go to kept tables (see
+provider for large state). The session facts need every row of a session and
+keep them in a table instead of the state store. Results go to kept tables (see
 ``kept``); a restart resumes from the checkpoint without losing or
 double-counting rows.
 
@@ -14,7 +15,7 @@ changed, so a batch costs what arrived in it, not the size of the state.
 Reports with a second level are brought up to date in the same batch, because
 a late row can move a session from one landing page or month to another:
 ``revise_totals`` takes back what the changed sessions counted before and adds
-what they count now, and ``recompute`` rolls up anew the groups that changed.
+what they count now.
 
 Every streaming aggregation is planned with partial aggregation before its
 shuffle, so a hot session is reduced map-side in each micro-batch.
@@ -32,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from shoplens.functions import calendar_month, calendar_year, safe_ratio
+from shoplens.plans import facts
 from shoplens.sources.tables import ITEMS, ORDERS, PAGEVIEWS, SCHEMAS, SESSIONS, table_path
 from shoplens.streaming.kept import KeptTable
 
@@ -83,15 +85,6 @@ def revise_totals(summarise: Callable[[DataFrame], DataFrame]) -> Derive:
     return derive
 
 
-def recompute(roll_up: Callable[[DataFrame], DataFrame]) -> Derive:
-    """Roll up all kept rows of every result key that has a changed row."""
-
-    def derive(changed: DataFrame, kept: KeptTable, result: KeptTable, batch_id: int) -> DataFrame:
-        return roll_up(kept.read(batch_id, matching=changed.select(*result.keys)))
-
-    return derive
-
-
 def top_pages(spark: SparkSession, root: str, **read) -> Pipeline:
     """Distinct views per exact URL over the whole pageview stream."""
     views = read_stream(spark, root, PAGEVIEWS, **read).dropDuplicates([VID])
@@ -175,10 +168,8 @@ def monthly_conversion(spark: SparkSession, root: str, **read) -> Pipeline:
     )
 
 
-_SESSION_TAGS = ("created_at", "device_type", "utm_source", "utm_campaign", "http_referer")
-# Columns of the common row shape of the session facts streams, with their types.
+# Columns of the common row shape of the session facts stream, with their types.
 _FACT_INPUTS = {
-    "view_id": "bigint",
     URL: "string",
     "price_usd": "decimal(12,2)",
     "created_at": "timestamp_ntz",
@@ -187,75 +178,45 @@ _FACT_INPUTS = {
     "utm_campaign": "string",
     "http_referer": "string",
 }
-FACT_COLUMNS = (
-    SID,
-    *_SESSION_TAGS,
-    "first_pageview_id",
-    "landing_page",
-    "last_pageview_id",
-    "pageviews",
-    "distinct_urls",
-    "n_orders",
-    "revenue",
-)
 
 
 def session_facts(spark: SparkSession, root: str, **read) -> Pipeline:
     """The session facts table, upserted per changed session from the three streams.
 
-    Sessions, views and orders are tagged and unioned and aggregated per
-    session and URL in one stateful aggregation (session and order rows have
-    no URL), so that no state row grows with the pages of a session. Views
-    and orders are de-duplicated by (kind, key) first; session rows feed only
-    maxima, which a repeated row cannot change, so they need no
-    de-duplication state.
+    Sessions, views and orders are tagged, unioned and kept as they come. The
+    facts of the sessions that a batch touches are computed from all their
+    kept rows, as the batch job computes them, so nothing has to stay in the
+    state store, whose memory would grow with every view ever seen. Kept rows
+    are a set: a repeated row changes nothing.
     """
 
-    def tagged_rows(df: DataFrame, kind: str, key: str, **values: str) -> DataFrame:
+    def tagged_rows(name: str, kind: str, key: str, *columns: str) -> DataFrame:
         """One common row shape for all three streams; columns a stream lacks are typed NULLs."""
         cols = [
-            (F.col(values[name]) if name in values else F.lit(None)).cast(dtype).alias(name)
-            for name, dtype in _FACT_INPUTS.items()
+            (F.col(column) if column in columns else F.lit(None)).cast(dtype).alias(column)
+            for column, dtype in _FACT_INPUTS.items()
         ]
-        return _tagged(df, kind, key).select(SID, "kind", "rec_key", *cols)
-
-    sessions = tagged_rows(read_stream(spark, root, SESSIONS, **read), "s", SID, **{c: c for c in _SESSION_TAGS})
-    views = tagged_rows(read_stream(spark, root, PAGEVIEWS, **read), "v", VID, view_id=VID, pageview_url=URL)
-    orders = tagged_rows(read_stream(spark, root, ORDERS, **read), "o", "order_id", price_usd="price_usd")
-    rows = sessions.unionByName(views.unionByName(orders).dropDuplicates(["kind", "rec_key"]))
-    is_view, is_order = F.col("kind") == "v", F.col("kind") == "o"
-    parts = rows.groupBy(SID, URL).agg(
-        F.max(F.col("kind") == "s").alias("has_session"),
-        *[F.max(c).alias(c) for c in _SESSION_TAGS],
-        F.min("view_id").alias("first_pageview_id"),
-        F.max("view_id").alias("last_pageview_id"),
-        F.count_if(is_view).alias("pageviews"),
-        F.count_if(is_order).alias("n_orders"),
-        F.sum("price_usd").cast("decimal(22,2)").alias("revenue"),
-    )
+        return _tagged(read_stream(spark, root, name, **read), kind, key).select(SID, "kind", "rec_key", *cols)
+
+    sessions = tagged_rows(SESSIONS, "s", SID, *facts.SESSION_COLUMNS)
+    rows = sessions.unionByName(tagged_rows(PAGEVIEWS, "v", VID, URL)).unionByName(tagged_rows(ORDERS, "o", "order_id", "price_usd"))
 
-    def per_session(parts: DataFrame) -> DataFrame:
-        return parts.groupBy(SID).agg(
-            F.max("has_session").alias("has_session"),
-            *[F.max(c).alias(c) for c in _SESSION_TAGS],
-            F.min("first_pageview_id").alias("first_pageview_id"),
-            F.min_by(URL, "first_pageview_id").alias("landing_page"),
-            F.max("last_pageview_id").alias("last_pageview_id"),
-            F.sum("pageviews").alias("pageviews"),
-            F.count(URL).alias("distinct_urls"),
-            F.sum("n_orders").alias("n_orders"),
-            F.sum("revenue").alias("revenue"),
+    def of_changed(changed: DataFrame, kept: KeptTable, result: KeptTable, batch_id: int) -> DataFrame:
+        known = changed.unionByName(kept.read(batch_id - 1, matching=changed.select(SID)))
+        return facts.session_facts(
+            known.where("kind = 's'").select(*facts.SESSION_COLUMNS).distinct(),
+            known.where("kind = 'v'").select(SID, F.col("rec_key").alias(VID), URL),
+            known.where("kind = 'o'").select(SID, "rec_key", "price_usd").distinct(),
         )
 
     return Pipeline(
-        parts,
-        (SID, URL),
-        recompute(per_session),
-        "website_session_id bigint, has_session boolean, created_at timestamp_ntz, device_type string, utm_source string, "
-        "utm_campaign string, http_referer string, first_pageview_id bigint, landing_page string, last_pageview_id bigint, "
-        "pageviews bigint, distinct_urls bigint, n_orders bigint, revenue decimal(22,2)",
+        rows,
+        tuple(rows.columns),
+        of_changed,
+        "website_session_id bigint, created_at timestamp_ntz, device_type string, utm_source string, utm_campaign string, "
+        "http_referer string, first_pageview_id bigint, landing_page string, last_pageview_id bigint, pageviews bigint, "
+        "distinct_urls bigint, n_orders bigint, revenue decimal(22,2)",
         (SID,),
-        lambda table: table.where("has_session").select(*FACT_COLUMNS),
     )
 
 

@@ -56,3 +56,19 @@ def test_reads_stay_small_and_pass_over_unfinished_folders(spark, scratch):
     assert len(table.read().inputFiles()) <= 3 * spark.sparkContext.defaultParallelism
     assert {row.id: row.value for row in table.read(3).collect()} == {0: "3", 1: None, 2: None, 3: None, 4: None}
     assert [row.value for row in table.read(matching=spark.createDataFrame([(0,)], "id bigint")).collect()] == [newest[0]]
+
+
+def test_session_facts_hold_no_state_in_memory(spark, data_dir, scratch):
+    """State stores grow with every view ever seen; the rows of a session are looked up in a table instead."""
+    folder = f"{scratch}/stateless"
+    jobs.run_until_caught_up(spark, "streaming_session_facts", pipelines.session_facts, f"{data_dir}/sf0.001", folder=folder)
+    assert os.path.isdir(f"{folder}/checkpoint/commits") and not os.path.exists(f"{folder}/checkpoint/state")
+
+
+def test_many_keys_to_look_up_are_not_broadcast(spark, scratch, monkeypatch):
+    monkeypatch.setattr(kept, "BROADCAST_ROWS", 10, raising=False)
+    table = kept.KeptTable(spark, f"{scratch}/looked_up", spark.range(1).schema, ["id"])
+    table.upsert(spark.range(50), 0)
+    found = table.read(matching=spark.range(20, 40))
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+    assert found.count() == 20
