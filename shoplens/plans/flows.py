@@ -59,28 +59,24 @@ def page_flow(pageviews: DataFrame) -> DataFrame:
 def inactivity_visits(pageviews: DataFrame, *, minutes: int = 30) -> DataFrame:
     """Sessions cut into visits wherever more than ``minutes`` passed without a view.
 
-    Here time decides, since a view may be recorded late; ties go by view id.
-    Views are first cut into visits within slices of some days each. Visits
-    that go on over the border of a slice are then joined again, for which
-    only one row per visit and slice is sorted: a crawler's rows are bounded
-    by the time it was seen, not by its number of views. Repeated rows of a
-    view follow each other and count once.
+    Here time decides, since a view may be recorded late. Views of a session
+    within the same ``minutes`` on the clock are never cut apart, so they are
+    first made one row. Only these rows are then ordered by session: a
+    crawler's are bounded by the time it was seen, not by its number of views.
+    Repeated rows of a view follow each other and count once.
     """
     pause = F.make_dt_interval(mins=F.lit(minutes))
-    views = pageviews.select(SID, "created_at", VID, URL, F.datediff("created_at", F.lit("1970-01-01")).alias("day"))
-    in_slice = Window.partitionBy(SID, "slice").orderBy("created_at", VID)
-    steps = views.withColumn("slice", slice_of(views, "day")).select(
-        SID,
-        "slice",
-        F.struct("created_at", VID, URL).alias("view"),
-        F.coalesce(F.col("created_at") > F.lag("created_at").over(in_slice) + pause, F.lit(False)).cast("int").alias("begins"),
-        F.coalesce(F.lag(VID).over(in_slice) != F.col(VID), F.lit(True)).alias("is_new"),
-    )
-    running = Window.partitionBy(SID, "slice").orderBy("view.created_at", f"view.{VID}")
-    span = [F.min("view").alias("first"), F.max("view").alias("last"), F.count_if("is_new").alias("pageviews")]
-    parts = steps.withColumn("part", F.sum("begins").over(running)).groupBy(SID, "slice", "part").agg(*span)
-
-    in_session = Window.partitionBy(SID).orderBy("slice", "part")
+    at = F.col("created_at")
+    minute = F.datediff(at, F.lit("1970-01-01")).cast("long") * 1440 + F.hour(at) * 60 + F.minute(at)
+    span = (F.floor(minute / minutes) if minutes > 0 else at).alias("span")
+    # Every step up to the groups shares this one order, so the views are sorted once.
+    in_span = Window.partitionBy(SID, "span").orderBy("created_at", VID)
+    views = pageviews.select(SID, span, "created_at", VID, URL)
+    steps = views.withColumn("is_new", F.coalesce(F.lag(VID).over(in_span) != F.col(VID), F.lit(True)))
+    view = F.struct("created_at", VID, URL)
+    parts = steps.groupBy(SID, "span").agg(F.min(view).alias("first"), F.max(view).alias("last"), F.count_if("is_new").alias("pageviews"))
+
+    in_session = Window.partitionBy(SID).orderBy("span")
     after_pause = F.col("first.created_at") > F.lag("last.created_at").over(in_session) + pause
     numbered = parts.withColumn("begins", F.coalesce(after_pause, F.lit(True)).cast("int"))
     visits = numbered.withColumn("visit_no", F.sum("begins").over(in_session)).groupBy(SID, "visit_no")

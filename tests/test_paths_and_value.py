@@ -157,6 +157,13 @@ def test_visits_end_after_half_an_hour(spark):
     ]
 
 
+def test_views_are_sorted_once_to_find_visits(spark):
+    """Each further order of all views would take the memory of one more copy of them."""
+    plan = flows.inactivity_visits(spark.createDataFrame([], SCHEMAS[PAGEVIEWS]).repartition(2))._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if " Sort [" in line]
+    assert len(sorts) == 3  # the views, the rows they are reduced to, and the visits
+
+
 def test_confidence_of_page_tests(spark):
     pageviews = views(spark, *[["/billing"]] * 4, *[["/billing-2"]] * 4, start=dt.datetime(2012, 10, 1))
     sessions = spark.createDataFrame([], SCHEMAS[SESSIONS])
