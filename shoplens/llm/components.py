@@ -17,13 +17,13 @@ def _neighbours(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Tie each node's larger neighbours to the smallest node around it."""
     both, smallest = _neighbours(edges)
-    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("smallest").alias("b")).distinct()
+    return both.where("b > a").join(smallest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("smallest").alias("b")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Tie each node and its smaller neighbours to the smallest of them. Edges go from larger to smaller."""
     smallest = edges.groupBy("a").agg(F.min("b").alias("smallest"))
-    moved = edges.join(smallest, "a").select(F.col("b").alias("a"), F.col("smallest").alias("b")).where("a != b")
+    moved = edges.join(smallest.hint("merge"), "a").select(F.col("b").alias("a"), F.col("smallest").alias("b")).where("a != b")
     return moved.unionAll(smallest.select("a", F.col("smallest").alias("b"))).distinct()
 
 
@@ -33,6 +33,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Alternates large-star and small-star steps (Kiveris et al., 2014), which keep the components and
     end in one star around each smallest node. The rounds grow with the logarithm of the longest
     path. A node with very many neighbours is reduced to its smallest one before the shuffle.
+    The joins ask for a merge: stars take little space in files, by which Spark would choose a broadcast.
     Roots themselves are listed too; links from a node to itself are ignored.
     """
     edges = stored(

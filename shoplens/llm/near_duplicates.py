@@ -12,6 +12,10 @@ A null text counts as empty; texts without words have fingerprint 0 and link
 like any other. Rows with equal ids each get their row. A row without an id
 belongs to its group but is never its representative; a group without any id
 has a null one. An empty table gives an empty result.
+
+Repeated fingerprints and ids in sequence take little space in files, by which
+Spark judges a table, but their full size in a broadcast. So the joins of
+fingerprints ask for a merge.
 """
 
 from __future__ import annotations
@@ -133,7 +137,8 @@ def near_duplicates(docs: DataFrame, *, words: int = 4, distance: int = 4, seed:
     prints = stored(
         id_and_text(docs).mapInArrow(partial(add_fingerprints, words=words, seed=seed), schema), "fingerprints"
     )
-    return prints.join(components_of(prints, distance), "fingerprint").select("doc_id", "fingerprint", "component_id")
+    components = components_of(prints, distance).hint("merge")
+    return prints.join(components, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def components_of(prints: DataFrame, distance: int) -> DataFrame:
@@ -141,11 +146,11 @@ def components_of(prints: DataFrame, distance: int) -> DataFrame:
     leads = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("lead")), "distinct_fingerprints")
     links = links_between(leads.select("fingerprint"), distance)
     roots = connected_components(links)
-    groups = leads.join(roots, leads["fingerprint"] == roots["node"], "left").select(
+    groups = leads.join(roots.hint("merge"), leads["fingerprint"] == roots["node"], "left").select(
         "fingerprint", "lead", F.coalesce("root", "fingerprint").alias("root")
     )
     smallest = groups.groupBy("root").agg(F.min("lead").alias("component_id"))
-    return groups.join(smallest, "root").select("fingerprint", "component_id")
+    return groups.join(smallest.hint("merge"), "root").select("fingerprint", "component_id")
 
 
 def one_of_each_group(docs: DataFrame, *, words: int = 4, distance: int = 4, seed: int = 42) -> DataFrame:
@@ -157,7 +162,8 @@ def one_of_each_group(docs: DataFrame, *, words: int = 4, distance: int = 4, see
     row = F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("row")
     marked = stored(docs.select(row, _fingerprint_of(docs["text"], words, seed).alias("fingerprint")), "marked_documents")
     prints = marked.select("row.doc_id", "fingerprint")
-    others = prints.join(components_of(prints, distance), "fingerprint").where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
+    components = components_of(prints, distance).hint("merge")
+    others = prints.join(components, "fingerprint").where(~F.col("doc_id").eqNullSafe(F.col("component_id")))
     dropped = others.select(F.col("doc_id").alias("dropped"), F.col("fingerprint").alias("dropped_print")).distinct()
     same = F.col("row.doc_id").eqNullSafe(F.col("dropped")) & (F.col("fingerprint") == F.col("dropped_print"))
     return marked.join(dropped, same, "left_anti").select("row.*")
